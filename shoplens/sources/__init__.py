@@ -13,6 +13,7 @@ from shoplens.sources.writers import (
     load_model,
     overwrite_partition,
     plain_number,
+    read_partition,
     save_model,
     write_delimited,
     write_parquet,
@@ -22,6 +23,6 @@ from shoplens.sources.writers import (
 __all__ = [
     "read_daily_text", "read_delimited", "read_indexed_messages", "read_jdbc",
     "read_labeled", "read_part_files", "read_table", "load_model",
-    "overwrite_partition", "plain_number", "save_model", "write_delimited",
+    "overwrite_partition", "plain_number", "read_partition", "save_model", "write_delimited",
     "write_parquet", "write_table",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +79,10 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
     the day exactly.
     """
     spark = df.sparkSession
+    if df.isEmpty():
+        # No rows: the day's folder is replaced by an empty Parquet file.
+        df.limit(0).drop(column).write.mode("overwrite").parquet(os.path.join(path, f"{column}={value}"))
+        return
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -86,6 +92,13 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def read_partition(spark: SparkSession, path: str, column: str, value: str | None = None) -> DataFrame:
+    """Read a table written by ``overwrite_partition``; the partition column stays text."""
+    df = (spark.read.option("basePath", path).parquet(path)
+          .withColumn(column, F.col(column).cast("string")))
+    return df if value is None else df.filter(F.col(column) == F.lit(value))
+
+
 def save_model(model: DataFrame, path: str) -> None:
     """Store a model table (weights and scaler statistics) as Parquet."""
     model.write.mode("overwrite").parquet(path)
