@@ -148,21 +148,41 @@ def log_loss(p: Column, y: Column, clamp: float = CLAMP) -> Column:
     return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
 
 
+def _partial_gradients(theta: np.ndarray):
+    """Per-partition gradient and loss sums of the logistic loss at ``theta``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        g = np.zeros(len(theta))
+        loss, m = 0.0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            y = pdf["label"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ theta)))
+            g += x.T @ (p - y)
+            with np.errstate(divide="ignore"):
+                loss += float(-(y * np.log(np.maximum(p, 1e-300))
+                                + (1 - y) * np.log(np.maximum(1 - p, 1e-300))).sum())
+            m += len(y)
+        yield pd.DataFrame({"g": [g.tolist()], "loss": [loss], "m": [m]})
+    return run
+
+
 def _gradient_step(df: DataFrame, theta: np.ndarray, alpha: float, lam: float) -> tuple[np.ndarray, float, int]:
-    """One full-batch step; returns new theta, mean loss at the old theta and the row count."""
-    p = sigmoid(margin(theta))
-    err = p - F.col("label")
-    aggs = [F.sum(err * F.col("features")[j]).alias(f"g{j}") for j in range(len(theta))]
-    exact_loss = -(F.col("label") * F.log(F.greatest(p, F.lit(1e-300)))
-                   + (F.lit(1.0) - F.col("label")) * F.log(F.greatest(F.lit(1.0) - p, F.lit(1e-300))))
-    row = df.agg(*aggs, F.sum(exact_loss).alias("loss"), F.count(F.lit(1)).alias("m")).first()
-    m = row["m"]
+    """One full-batch step; returns new theta, mean loss at the old theta and the row count.
+
+    Each partition sums its rows' gradients in Arrow batches; only the
+    per-partition sums (model-sized) are combined on the driver.
+    """
+    parts = df.mapInPandas(_partial_gradients(theta), "g array<double>, loss double, m long").collect()
+    m = sum(r["m"] for r in parts)
     if not m:
         return theta, 0.0, 0
-    g = np.array([row[f"g{j}"] for j in range(len(theta))])
+    g = np.sum([np.array(r["g"]) for r in parts if r["m"]], axis=0)
+    loss = sum(r["loss"] for r in parts)
     penalty = lam * theta
     penalty[0] = 0.0
-    return theta - alpha * (g + penalty) / m, row["loss"] / m, m
+    return theta - alpha * (g + penalty) / m, loss / m, m
 
 
 def train_gd(df: DataFrame, n_weights: int, alpha: float = 0.5, lam: float = 0.0, tol: float = 1e-5,
