@@ -94,10 +94,12 @@ def classify_app_lines(lines: DataFrame, col: str = "value") -> DataFrame:
                         parts["fields"].alias("_fields"))
 
 
-def parse_app_log(lines: DataFrame, col: str = "value") -> tuple[DataFrame, DataFrame]:
+def parse_app_log(lines: DataFrame, col: str = "value",
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split app log lines into (valid typed rows, rejected lines with a reason).
 
-    Valid plus rejected rows are exactly the input lines.
+    Valid plus rejected rows are exactly the input lines.  Columns named in
+    ``keep`` are carried into the valid rows after the parsed ones.
     """
     classified = classify_app_lines(lines, col)
     fields = F.col("_fields")
@@ -115,7 +117,7 @@ def parse_app_log(lines: DataFrame, col: str = "value") -> tuple[DataFrame, Data
         F.element_at(obj, F.lit("task")).alias("task"),
         F.when(payload.isNotNull(), strip_keys(payload)).alias("body"),
         field(6).alias("mac_address"),
-        F.get(fields, 0).alias("request_date"))
+        F.get(fields, 0).alias("request_date"), *keep)
     rejected = classified.filter(F.col("reason").isNotNull()).drop("_payload", "_fields")
     return valid, rejected
 

@@ -109,7 +109,13 @@ def item_similarity(prefs: DataFrame, measure: str) -> DataFrame:
         values = ["cscore"]
     v = values[0]
     stats = p.groupBy("item").agg(F.count(F.lit(1)).alias("n"),
-                                  F.sum(F.col(v) * F.col(v)).alias("norm2"))
+                                  F.sum(F.col(v) * F.col(v)).alias("norm2"),
+                                  F.min("score").alias("_lo"), F.max("score").alias("_hi"))
+    if measure == "pearson":
+        # Equal scores centre to exactly zero; rounding noise must not revive them.
+        spread = F.col("_hi") - F.col("_lo")
+        scale = F.greatest(F.abs("_hi"), F.abs("_lo"), F.lit(1.0))
+        stats = stats.withColumn("norm2", F.when(spread <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(F.col("norm2")))
     pairs = (pairs_within_groups(p, ["user"], "item", values)
              .groupBy("item_a", "item_b")
              .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias("dot")))
