@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ship_code
+
 #: Customer feature columns in model order.
 FEATURES = ["visits_30d", "orders_30d", "spend_30d", "days_since_order", "coupons", "fresh_share",
             "member_level", "is_member"]
@@ -174,6 +176,7 @@ def _gradient_step(df: DataFrame, theta: np.ndarray, alpha: float, lam: float) -
     Each partition sums its rows' gradients in Arrow batches; only the
     per-partition sums (model-sized) are combined on the driver.
     """
+    ship_code(df.sparkSession)
     parts = df.mapInPandas(_partial_gradients(theta), "g array<double>, loss double, m long").collect()
     m = sum(r["m"] for r in parts)
     if not m:
@@ -313,6 +316,7 @@ def _state_frame(shard, st: dict) -> pd.DataFrame:
 
 def train_online(df: DataFrame, n_weights: int, cfg: OnlineConfig) -> np.ndarray:
     """Row-by-row training inside hash shards, averaging shard states each epoch."""
+    ship_code(df.sparkSession)
     data = _sharded(df.select("id", "features", "label"), cfg).persist()
     start = np.ones(n_weights) if cfg.solver != "ftrl" else np.zeros(n_weights)
     state = {"theta": start, "z": np.zeros(n_weights), "n": np.zeros(n_weights)}
@@ -340,6 +344,7 @@ def progressive_scores(df: DataFrame, n_weights: int, cfg: OnlineConfig) -> Data
                 x = np.stack(part["features"].to_numpy())
                 states[s] = online_pass(x, part["label"].to_numpy(dtype=float), st, cfg, 0, scores)
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "probability": scores})
+    ship_code(df.sparkSession)
     return _sharded(df.select("id", "features", "label"), cfg).mapInPandas(run, "id string, probability double")
 
 

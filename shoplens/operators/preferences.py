@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import ensure_checkpoint_dir, ship_code
 
 #: Default action weights: request 0.1, add-to-cart 1.0, completed order 0.5.
 DEFAULT_WEIGHTS = {"request": 0.1, "add": 1.0, "order": 0.5}
@@ -66,6 +66,7 @@ def sigma_bounds(df: DataFrame, col: str = "score", k: float = 3.0,
     so the result is the same whatever the data's size or order.
     """
     by = list(by)
+    ship_code(df.sparkSession)
     x = F.col(col).cast("decimal(20,0)")
     sums = (df.filter(F.col(col).isNotNull()).groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n"), F.sum(x).cast("decimal(38,0)").alias("sx"),

@@ -46,3 +46,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Ship this package to the executors' Python workers (once per context).
+
+    Operators that run Python in tasks (Arrow-batched functions) pickle
+    references to this package; the zip added here makes them importable on
+    every executor, however the application was launched.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="shoplens-code-")
+    archive = shutil.make_archive(os.path.join(staging, "shoplens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
