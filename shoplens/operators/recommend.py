@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.pairs import pairs_within_groups
+from shoplens.session import ensure_checkpoint_dir
 
 MEASURES = ("cooccurrence", "tanimoto", "loglikelihood", "city_block", "cosine", "pearson", "euclidean")
 
 #: Decimal places kept when scores are compared for ranking.
 RANK_PLACES = 9
 
+#: Neighbour tables (at most items x k rows) up to this many rows are broadcast.
+BROADCAST_NEIGHBOURS = 2_000_000
+
 
 def as_prefs(df: DataFrame, user: str, item: str, score: str = "score") -> DataFrame:
     """Rename to the canonical ``user, item, score`` columns."""
@@ -168,10 +172,14 @@ def score_candidates(prefs: DataFrame, used: DataFrame, neighbours: DataFrame,
     score = sum(sim * pref) / sum(|sim|) over the user's used items that are
     neighbours of the candidate, with at least ``min_contrib`` of them; with
     boolean data the score is sum(sim).  Items the user already holds are
-    removed with an anti-join on the full preferences.
+    removed with an anti-join on the full preferences.  The neighbour table
+    holds at most ``items x k`` rows; it is materialised and broadcast when
+    its counted size allows, so the user side is not shuffled for the join.
     """
-    contrib = (used.select("user", F.col("item").alias("neighbour"), "score")
-               .join(neighbours.select("item", "neighbour", "similarity"), "neighbour"))
+    ensure_checkpoint_dir(prefs.sparkSession)
+    nb = neighbours.select("item", "neighbour", "similarity").checkpoint()
+    side = F.broadcast(nb) if nb.count() <= BROADCAST_NEIGHBOURS else nb
+    contrib = used.select("user", F.col("item").alias("neighbour"), "score").join(side, "neighbour")
     agg = (contrib.groupBy("user", "item")
            .agg(F.sum(F.col("similarity") * F.col("score")).alias("_num"),
                 F.sum(F.abs("similarity")).alias("_den"),
