@@ -52,14 +52,16 @@ def pair_value(info: Column, key: str) -> Column:
 
 
 def mask_pairs(info: Column) -> Column:
-    """Mask identity numbers held inside the identity pairs."""
+    """Mask identity numbers held inside the identity pairs.
+
+    One replacement per key, applied in sequence; a key that is absent
+    leaves the text unchanged, so the expression grows linearly with the
+    number of keys.
+    """
     out = info
     for key in ID_KEYS:
-        val = pair_value(info, key)
-        masked = F.concat(F.lit(f"{key}="), mask_id(val))
-        out = F.when(val.isNotNull(),
-                     F.regexp_replace(out, rf"(^\{{|, ){key}=[^,}}]*", F.concat(F.lit("$1"), masked)))\
-            .otherwise(out)
+        masked = F.coalesce(mask_id(pair_value(info, key)), F.lit(""))
+        out = F.regexp_replace(out, rf"(^\{{|, ){key}=[^,}}]+", F.concat(F.lit("$1"), F.lit(f"{key}="), masked))
     return out
 
 

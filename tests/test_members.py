@@ -86,3 +86,17 @@ def test_upsert_day_by_day_equals_all_at_once(spark, sf0001, scratch_dir):
     assert stepwise == at_once
     again = P.merge_member_day(spark, lines.filter(lines.file_name == days[-1]), table)
     assert sorted(map(tuple, again.collect())) == at_once
+
+
+def test_identity_numbers_inside_pairs_are_masked(spark):
+    # An invented member record whose identity pairs also carry the number.
+    fields = ["Test User", "c1", "[]", "null", "[tea,chess]", "2024-01-05 10:00:00", "010", "[mid]",
+              "{sex=F, id_card=000000199001020000, birthday=1990-01-02, address=Testville}",
+              "000000199001020000", "2", "2025-01-05 23:59:59", "null", "null"]
+    df = spark.createDataFrame([("vip_20240105", "\t".join(fields))], "file_name string, value string")
+    from shoplens.operators import members as M
+    row = M.clean_members(df).first()
+    assert row.id_card == "00000019900102****"
+    assert row.id_card_info == "{sex=F, id_card=00000019900102****, birthday=1990-01-02, address=Testville}"
+    assert (row.sex, row.address, row.birthday, row.user_define, row.hobby) == ("女", "Testville", "1990-01-02", None, "tea,chess")
+    assert "000000199001020000" not in "".join(str(v) for v in row)
