@@ -150,39 +150,51 @@ def log_loss(p: Column, y: Column, clamp: float = CLAMP) -> Column:
     return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
 
 
-def _partial_gradients(theta: np.ndarray):
-    """Per-partition gradient and loss sums of the logistic loss at ``theta``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = np.zeros(len(theta))
-        loss, m = 0.0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy())
-            y = pdf["label"].to_numpy(dtype=float)
-            p = 1.0 / (1.0 + np.exp(-(x @ theta)))
-            g += x.T @ (p - y)
-            with np.errstate(divide="ignore"):
-                loss += float(-(y * np.log(np.maximum(p, 1e-300))
-                                + (1 - y) * np.log(np.maximum(1 - p, 1e-300))).sum())
-            m += len(y)
-        yield pd.DataFrame({"g": [g.tolist()], "loss": [loss], "m": [m]})
-    return run
+def _to_block(rows) -> list:
+    """One (features matrix, labels) NumPy block per partition."""
+    rows = list(rows)
+    if not rows:
+        return []
+    return [(np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float))]
 
 
-def _gradient_step(df: DataFrame, theta: np.ndarray, alpha: float, lam: float) -> tuple[np.ndarray, float, int]:
-    """One full-batch step; returns new theta, mean loss at the old theta and the row count.
+def _block_gradient(theta: np.ndarray):
+    def grad(block) -> tuple[np.ndarray, float, int]:
+        x, y = block
+        p = 1.0 / (1.0 + np.exp(-(x @ theta)))
+        with np.errstate(divide="ignore"):
+            loss = float(-(y * np.log(np.maximum(p, 1e-300)) + (1 - y) * np.log(np.maximum(1 - p, 1e-300))).sum())
+        return x.T @ (p - y), loss, len(y)
+    return grad
+
 
-    Each partition sums its rows' gradients in Arrow batches; only the
-    per-partition sums (model-sized) are combined on the driver.
+def _add(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+
+
+def feature_blocks(df: DataFrame):
+    """The rows' features and labels as one cached NumPy block per partition.
+
+    Iterative solvers scan the same rows hundreds of times; the blocks are
+    built once and kept (memory, then disk), and a lost block is rebuilt from
+    its lineage.
     """
+    from pyspark import StorageLevel
     ship_code(df.sparkSession)
-    parts = df.mapInPandas(_partial_gradients(theta), "g array<double>, loss double, m long").collect()
-    m = sum(r["m"] for r in parts)
+    blocks = df.select("features", "label").rdd.map(lambda r: (r[0], r[1])).mapPartitions(_to_block)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _gradient_step(blocks, theta: np.ndarray, alpha: float, lam: float) -> tuple[np.ndarray, float, int]:
+    """One full-batch step; returns new theta, mean loss at the old theta and the row count.
+
+    Every partition sums its block's gradient; the partial sums (model-sized)
+    are combined by a tree reduction.
+    """
+    zero = (np.zeros(len(theta)), 0.0, 0)
+    g, loss, m = blocks.map(_block_gradient(theta)).treeAggregate(zero, _add, _add)
     if not m:
         return theta, 0.0, 0
-    g = np.sum([np.array(r["g"]) for r in parts if r["m"]], axis=0)
-    loss = sum(r["loss"] for r in parts)
     penalty = lam * theta
     penalty[0] = 0.0
     return theta - alpha * (g + penalty) / m, loss / m, m
@@ -191,45 +203,76 @@ def _gradient_step(df: DataFrame, theta: np.ndarray, alpha: float, lam: float) -
 def train_gd(df: DataFrame, n_weights: int, alpha: float = 0.5, lam: float = 0.0, tol: float = 1e-5,
              max_steps: int = 10_000) -> np.ndarray:
     """Full-batch gradient descent from all-ones weights until the loss moves by <= tol."""
-    data = df.select("features", "label").persist()
+    blocks = feature_blocks(df)
     theta = np.ones(n_weights)
     previous = None
     try:
         for _ in range(max_steps):
-            new_theta, loss, _ = _gradient_step(data, theta, alpha, lam)
+            new_theta, loss, _ = _gradient_step(blocks, theta, alpha, lam)
             if previous is not None and abs(previous - loss) <= tol:
                 break
             previous, theta = loss, new_theta
     finally:
-        data.unpersist()
+        blocks.unpersist()
     return theta
 
 
+def _step_partition(step: int) -> int:
+    """Steps are spread over partitions by number (no string hashing involved)."""
+    return int(step)
+
+
+def _stack(rows) -> tuple[np.ndarray, np.ndarray]:
+    rows = list(rows)
+    return np.array([x for x, _ in rows], dtype=float), np.array([y for _, y in rows], dtype=float)
+
+
 def train_mbgd(df: DataFrame, n_weights: int, alpha: float = 0.5, lam: float = 0.0, batch_size: int = 10,
                steps: int = 200, seed: int = 5) -> np.ndarray:
     """Mini-batch descent: each step uses a fresh seeded batch of ``batch_size`` rows.
 
     Rows get a dense random order once (bucketed ranking, no global sort);
-    step ``t`` takes the next ``batch_size`` positions, wrapping around.
+    step ``t`` takes positions ``t * batch_size`` onwards, wrapping around.
+    Each row is tagged with the steps that use it, the batches are cached
+    partitioned by step, and each step runs one task on its batch's
+    partition.
     """
+    from pyspark import StorageLevel
+    ship_code(df.sparkSession)
     keyed = df.select("id", "features", "label").withColumn("_fx", F.to_json("features"))
     h = row_hash(seed, ["id", "_fx", "label"])
     ranked = keyed.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(64)))
     ranked = ranked.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "id", "_fx")))
     sizes = ranked.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    ordered = (ranked.join(F.broadcast(offsets), "_b")
-               .select("features", "label", (F.col("_off") + F.col("_rn") - 1).alias("_pos")).persist())
+    ordered = ranked.join(F.broadcast(offsets), "_b").select(
+        "features", "label", (F.col("_off") + F.col("_rn") - 1).alias("_pos"))
+    n = ordered.count()
+    if n == 0:
+        return np.ones(n_weights)
+    wraps = (steps * batch_size) // n + 1
+    step_of = F.filter(F.transform(F.sequence(F.lit(0), F.lit(wraps)),
+                                   lambda k: F.floor((F.col("_pos") + k * n) / batch_size)),
+                       lambda t: t < steps)
+    tagged = ordered.select(F.explode(step_of).alias("_t"), "features", "label")
+    n_parts = max(1, min(steps, df.sparkSession.sparkContext.defaultParallelism))
+    batches = (tagged.rdd.map(lambda r: (int(r[0]), (r[1], r[2])))
+               .groupByKey(n_parts, _step_partition).mapValues(_stack).persist(StorageLevel.MEMORY_AND_DISK))
+    sc = df.sparkSession.sparkContext
     try:
-        n = ordered.count()
         theta = np.ones(n_weights)
         for t in range(steps):
-            lo = (t * batch_size) % max(n, 1)
-            positions = [(lo + i) % n for i in range(min(batch_size, n))]
-            batch = ordered.filter(F.col("_pos").isin(positions))
-            theta, _, _ = _gradient_step(batch, theta, alpha, lam)
+            part = batches.partitioner(t)
+            grad = _block_gradient(theta)
+            found = sc.runJob(batches, lambda it, t=t, grad=grad: [grad(v) for k, v in it if k == t], [part])
+            if not found:
+                continue
+            g, _, m = found[0]
+            penalty = lam * theta
+            penalty[0] = 0.0
+            theta = theta - alpha * (g + penalty) / m
     finally:
-        ordered.unpersist()
+        batches.unpersist()
     return theta
 
 
