@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 #: Promotional phrases removed from titles.
 PROMO_PHRASES = ["包邮", "特价", "买一送一", "买二送一", "第二件半价", "限时抢购", "热卖", "促销装", "新品", "预售"]
 
@@ -120,9 +122,9 @@ def categorised_products(products: DataFrame) -> DataFrame:
             .agg(F.min("content_name").alias("content_name"), F.min("channel_id").alias("channel_id")))
 
 
-def product_terms(products: DataFrame, dictionary: DataFrame) -> DataFrame:
+def product_terms(products: DataFrame, dictionary: DataFrame, categorised: bool = False) -> DataFrame:
     """(id, channel_id, term) for every categorised product and its distinct terms."""
-    cats = categorised_products(products)
+    cats = products if categorised else categorised_products(products)
     segs = segment_titles(cats, dictionary)
     return (cats.join(segs, "id").select("id", "channel_id", F.explode("terms").alias("term")).distinct())
 
@@ -131,36 +133,52 @@ def _round_dec(x: Column, places: int = 4) -> Column:
     return F.round(x, places).cast("decimal(18,4)")
 
 
-def term_rarity(products: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """idf = round(ln(max(1, N div (1 + m))), 4) per term, integer division."""
-    cats = categorised_products(products)
+def _rarity(cats: DataFrame, pterms: DataFrame) -> DataFrame:
     n = cats.agg(F.count(F.lit(1)).alias("n_products"))
-    m = product_terms(products, dictionary).groupBy("term").agg(F.count_distinct("id").alias("m"))
+    m = pterms.groupBy("term").agg(F.count_distinct("id").alias("m"))
     ratio = F.greatest(F.lit(1), F.floor(F.col("n_products") / (F.lit(1) + F.col("m"))))
     idf = _round_dec(F.log(ratio.cast("double")).cast("decimal(38,18)"))
     return m.crossJoin(F.broadcast(n)).select(F.col("term").alias("tag"), "m", "n_products", idf.alias("idf"))
 
 
+def _counts(pterms: DataFrame) -> DataFrame:
+    return (pterms.groupBy("channel_id", "term").agg(F.count_distinct("id").alias("c"))
+            .select(F.col("channel_id").alias("channelid"), F.col("term").alias("tag"), "c"))
+
+
+def _share(cats: DataFrame, pterms: DataFrame) -> DataFrame:
+    sizes = (cats.groupBy("channel_id").agg(F.count(F.lit(1)).alias("size"))
+             .withColumnRenamed("channel_id", "channelid"))
+    p = _round_dec(F.col("c").cast("decimal(20,0)") / F.col("size").cast("decimal(20,0)"))
+    return _counts(pterms).join(sizes, "channelid").select("channelid", "tag", "c", "size", p.alias("p"))
+
+
+def term_rarity(products: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """idf = round(ln(max(1, N div (1 + m))), 4) per term, integer division."""
+    return _rarity(categorised_products(products), product_terms(products, dictionary))
+
+
 def category_term_counts(products: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Products of each channel holding each term."""
-    return (product_terms(products, dictionary).groupBy("channel_id", "term")
-            .agg(F.count_distinct("id").alias("c"))
-            .select(F.col("channel_id").alias("channelid"), F.col("term").alias("tag"), "c"))
+    return _counts(product_terms(products, dictionary))
 
 
 def category_term_share(products: DataFrame, dictionary: DataFrame) -> DataFrame:
     """p = round(c / channel size, 4); sizes include products without terms."""
-    sizes = (categorised_products(products).groupBy("channel_id").agg(F.count(F.lit(1)).alias("size"))
-             .withColumnRenamed("channel_id", "channelid"))
-    counts = category_term_counts(products, dictionary)
-    p = _round_dec(F.col("c").cast("decimal(20,0)") / F.col("size").cast("decimal(20,0)"))
-    return counts.join(sizes, "channelid").select("channelid", "tag", "c", "size", p.alias("p"))
+    return _share(categorised_products(products), product_terms(products, dictionary))
 
 
 def category_term_weights(products: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """i = round(p * (idf + c), 4) per channel and term, as the job defines it."""
-    share = category_term_share(products, dictionary)
-    rarity = term_rarity(products, dictionary).select("tag", "idf")
+    """i = round(p * (idf + c), 4) per channel and term, as the job defines it.
+
+    The (product, channel, term) table feeds both the shares and the
+    rarities, so it is materialised once.
+    """
+    ensure_checkpoint_dir(products.sparkSession)
+    cats = categorised_products(products).checkpoint()
+    pterms = product_terms(cats, dictionary, categorised=True).checkpoint()
+    share = _share(cats, pterms)
+    rarity = _rarity(cats, pterms).select("tag", "idf")
     # Narrow operands keep the product exact (scale 8) before the final rounding.
     weight = (F.col("idf") + F.col("c").cast("decimal(12,0)")).cast("decimal(20,4)")
     i = _round_dec(F.col("p").cast("decimal(10,4)") * weight)
