@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 4096
+DEFAULT_CHUNK = 1024
 
 
 def pairs_within_groups(rows: DataFrame, group_cols: Sequence[str], item_col: str,

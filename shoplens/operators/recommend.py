@@ -179,7 +179,16 @@ def score_candidates(prefs: DataFrame, used: DataFrame, neighbours: DataFrame,
     ensure_checkpoint_dir(prefs.sparkSession)
     nb = neighbours.select("item", "neighbour", "similarity").checkpoint()
     side = F.broadcast(nb) if nb.count() <= BROADCAST_NEIGHBOURS else nb
-    contrib = used.select("user", F.col("item").alias("neighbour"), "score").join(side, "neighbour")
+    users = used.select("user", F.col("item").alias("neighbour"), "score")
+    if side is not nb:
+        # The joined rows multiply each used preference by the items it neighbours.
+        # A fixed-count shuffle on (user, neighbour) spreads that growth over the
+        # configured partitions; a small used table would otherwise be coalesced
+        # into a few tasks, and a shuffle on user alone would be dropped as
+        # redundant with the ranking window's own.
+        parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        users = users.repartition(parts, "user", "neighbour")
+    contrib = users.join(side, "neighbour")
     agg = (contrib.groupBy("user", "item")
            .agg(F.sum(F.col("similarity") * F.col("score")).alias("_num"),
                 F.sum(F.abs("similarity")).alias("_den"),
