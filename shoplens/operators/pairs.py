@@ -45,9 +45,15 @@ def pairs_within_groups(rows: DataFrame, group_cols: Sequence[str], item_col: st
         *group_cols, F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_p"),
         F.col("_b").alias("_q"),
         F.col(item_col).alias("_item_r"), *[F.col(v).alias(f"_r_{v}") for v in value_cols])
-    joined = left.join(right, [*group_cols, "_p", "_q"])
     # Within one block both orders meet; across blocks each pair meets once.
-    joined = joined.filter((F.col("_p") < F.col("_q")) | (F.col("_item_l") < F.col("_item_r")))
+    # The ordering test is part of the join condition, so discarded orders
+    # are never materialised.
+    keys = [*group_cols, "_p", "_q"]
+    cond = [left[k] == right[k] for k in keys]
+    cond.append((left["_p"] < left["_q"]) | (left["_item_l"] < right["_item_r"]))
+    joined = left.join(right, cond).select(
+        *[left[k] for k in keys], "_item_l", "_item_r",
+        *[f"_l_{v}" for v in value_cols], *[f"_r_{v}" for v in value_cols])
     swap = F.col("_item_l") > F.col("_item_r")
     out = [*[F.col(g) for g in group_cols],
            F.when(swap, F.col("_item_r")).otherwise(F.col("_item_l")).alias("item_a"),
