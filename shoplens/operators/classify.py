@@ -72,7 +72,7 @@ def _unsigned(h: Column) -> Column:
     return h.bitwiseXOR(F.lit(-(2 ** 63)))
 
 
-def exact_hash_pick(df: DataFrame, k: int, seed: int, cols: Sequence[str], buckets: int = 1024) -> DataFrame:
+def exact_hash_pick(df: DataFrame, k: int, seed: int, cols: Sequence[str], buckets: int = 1 << 16) -> DataFrame:
     """Flag (``_pick``) exactly the ``k`` rows with the smallest seeded hash.
 
     Rows fall into hash-range buckets whose sizes (a small table) locate the

@@ -29,7 +29,7 @@ def as_prefs(df: DataFrame, user: str, item: str, score: str = "score") -> DataF
                      F.col(score).cast("double").alias("score"))
 
 
-def encode_ids(prefs: DataFrame, buckets: int = 256) -> tuple[DataFrame, DataFrame, DataFrame]:
+def encode_ids(prefs: DataFrame, buckets: int = 4096) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Dense ids from 1 for users and items, with both dictionaries.
 
     Distinct ids are numbered inside hash buckets; each bucket's offset is
