@@ -220,3 +220,59 @@ def test_word_counts_order(spark, sf001):
     rows = P.search_word_counts(spark, sf001).collect()
     keys = [(-r.n, r.word) for r in rows]
     assert keys == sorted(keys) and rows[0].n >= rows[-1].n
+
+
+def _agent(ua):
+    os_family = next((k for k in ("Android", "iPhone", "iPad") if k in ua), "others")
+    model = None
+    if "Linux" in ua and "Android" in ua:
+        m = re.search(r"\(([^)]*)\)", ua)
+        segs = (m.group(1) if m else "").split(";")
+        built = [s for s in segs if "Build/" in s]
+        if built:
+            model = built[0].split("Build/", 1)[0].strip()
+        elif len(segs) >= 2:
+            model = segs[-2].strip()
+    elif "iPad" in ua:
+        model = "iPad"
+    elif "iPhone" in ua:
+        model = "iPhone"
+    net = re.search(r"NetType/(\S+)", ua)
+    return os_family, model, net.group(1) if net else None
+
+
+def gateway_line(value):
+    """Plain-Python gateway rules; None when the line gives no row."""
+    if L.GATEWAY_MARKER not in value:
+        return None
+    obj = _object(value.split(L.GATEWAY_MARKER, 1)[1].strip())
+    if obj is None or not isinstance(obj.get("header"), dict):
+        return None
+    header = obj["header"]
+    ua = header.get("user-agent")
+    if not isinstance(ua, str) or ua == "":
+        return None
+    ts = re.match(r"^\s*\[([^\]]*)\]", value)
+    ts = ts.group(1) if ts else ""
+    params = _text(obj.get("params"))
+    body = obj.get("Body")
+    body = _text(body) if body is not None else None
+    if body is not None and (body.strip() == "" or body in ("null", "NULL")):
+        body = None
+    joined = None if params is None and body is None else (params or "") + (body or "")
+    os_family, model, net = _agent(ua)
+    return (ts, _text(header.get("storeid")), _text(obj.get("customer")),
+            "ios" if ("iPhone" in ua or "iPad" in ua) else "android", _text(obj.get("route")), joined,
+            _text(obj.get("url")), _text(header.get("x-requested-with")), ua, _text(header.get("referer")),
+            _text(obj.get("mdop")), _text(obj.get("adtag")), 1 if "shopapp" in ua else 0, os_family, model,
+            net, ts.split(" ", 1)[0])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_gateway_rules(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    values = [r.value for r in spark.read.parquet(f"{tables}/gateway_log_lines.parquet").collect()]
+    want = Counter(g for g in map(gateway_line, values) if g is not None)
+    cols = [c for c in L.GATEWAY_COLUMNS if c != "browser_info"]
+    got = Counter(tuple(r) for r in P.gateway_requests(spark, tables).select(*cols).collect())
+    assert got == want
