@@ -29,24 +29,26 @@ def as_prefs(df: DataFrame, user: str, item: str, score: str = "score") -> DataF
                      F.col(score).cast("double").alias("score"))
 
 
-def encode_ids(prefs: DataFrame, buckets: int = 4096) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Dense ids from 1 for users and items, with both dictionaries.
+def id_dictionary(df: DataFrame, col: str, idx: str, buckets: int = 4096) -> DataFrame:
+    """Dense numbers from 1 for the distinct values of ``col``.
 
-    Distinct ids are numbered inside hash buckets; each bucket's offset is
-    the running total of the (small) per-bucket counts.  No step sees all
-    ids at once.
+    Values are numbered inside hash buckets; each bucket's offset is the
+    running total of the (small) per-bucket counts.  No step sees all values
+    at once.
     """
-    def dictionary(col: str, idx: str) -> DataFrame:
-        ids = (prefs.select(F.col(col).alias("id")).distinct()
-               .withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets))))
-        numbered = ids.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("id")))
-        sizes = ids.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-        return (numbered.join(F.broadcast(offsets), "_b")
-                .select(F.col("id").alias(col), (F.col("_off") + F.col("_rn")).cast("bigint").alias(idx)))
-
-    users = dictionary("user", "user_idx")
-    items = dictionary("item", "item_idx")
+    ids = (df.select(F.col(col).alias("_id")).distinct()
+           .withColumn("_b", F.pmod(F.xxhash64("_id"), F.lit(buckets))))
+    numbered = ids.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_id")))
+    sizes = ids.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
+    return (numbered.join(F.broadcast(offsets), "_b")
+            .select(F.col("_id").alias(col), (F.col("_off") + F.col("_rn")).cast("bigint").alias(idx)))
+
+
+def encode_ids(prefs: DataFrame, buckets: int = 4096) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dense ids from 1 for users and items, with both dictionaries."""
+    users = id_dictionary(prefs, "user", "user_idx", buckets)
+    items = id_dictionary(prefs, "item", "item_idx", buckets)
     encoded = prefs.join(users, "user").join(items, "item")
     return encoded, users, items
 
@@ -102,29 +104,35 @@ def log_likelihood(k11: Column, k12: Column, k21: Column, k22: Column) -> Column
 
 
 def item_similarity(prefs: DataFrame, measure: str) -> DataFrame:
-    """Similarity of every pair of items sharing a user: ``item_a < item_b``."""
+    """Similarity of every pair of items sharing a user: ``item_a < item_b``.
+
+    Items are numbered densely first, so the quadratic pair step and its
+    aggregation shuffle and hash 64-bit numbers rather than item strings;
+    names are restored on the (much smaller) pair table.
+    """
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {MEASURES}, got {measure!r}")
-    p = prefs.select("user", "item", "score")
+    names = id_dictionary(prefs, "item", "iid")
+    p = prefs.select("user", "item", "score").join(names, "item").select("user", "iid", "score")
     values = ["score"]
     if measure == "pearson":
-        means = p.groupBy("item").agg(F.avg("score").alias("_mean"))
-        p = p.join(means, "item").withColumn("cscore", F.col("score") - F.col("_mean")).drop("_mean")
+        means = p.groupBy("iid").agg(F.avg("score").alias("_mean"))
+        p = p.join(means, "iid").withColumn("cscore", F.col("score") - F.col("_mean")).drop("_mean")
         values = ["cscore"]
     v = values[0]
-    stats = p.groupBy("item").agg(F.count(F.lit(1)).alias("n"),
-                                  F.sum(F.col(v) * F.col(v)).alias("norm2"),
-                                  F.min("score").alias("_lo"), F.max("score").alias("_hi"))
+    stats = p.groupBy("iid").agg(F.count(F.lit(1)).alias("n"),
+                                 F.sum(F.col(v) * F.col(v)).alias("norm2"),
+                                 F.min("score").alias("_lo"), F.max("score").alias("_hi"))
     if measure == "pearson":
         # Equal scores centre to exactly zero; rounding noise must not revive them.
         spread = F.col("_hi") - F.col("_lo")
         scale = F.greatest(F.abs("_hi"), F.abs("_lo"), F.lit(1.0))
         stats = stats.withColumn("norm2", F.when(spread <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(F.col("norm2")))
-    pairs = (pairs_within_groups(p, ["user"], "item", values)
+    pairs = (pairs_within_groups(p, ["user"], "iid", values)
              .groupBy("item_a", "item_b")
              .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias("dot")))
-    sa = stats.select(F.col("item").alias("item_a"), F.col("n").alias("n_a"), F.col("norm2").alias("q_a"))
-    sb = stats.select(F.col("item").alias("item_b"), F.col("n").alias("n_b"), F.col("norm2").alias("q_b"))
+    sa = stats.select(F.col("iid").alias("item_a"), F.col("n").alias("n_a"), F.col("norm2").alias("q_a"))
+    sb = stats.select(F.col("iid").alias("item_b"), F.col("n").alias("n_b"), F.col("norm2").alias("q_b"))
     j = pairs.join(sa, "item_a").join(sb, "item_b")
     c, na, nb = F.col("c").cast("double"), F.col("n_a").cast("double"), F.col("n_b").cast("double")
     if measure == "cooccurrence":
@@ -145,7 +153,13 @@ def item_similarity(prefs: DataFrame, measure: str) -> DataFrame:
     else:  # euclidean
         d2 = F.greatest(F.col("q_a") - F.lit(2.0) * F.col("dot") + F.col("q_b"), F.lit(0.0))
         sim = F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2))
-    return j.select("item_a", "item_b", sim.alias("similarity"))
+    scored = j.select("item_a", "item_b", sim.alias("similarity"))
+    na_ = names.select(F.col("iid").alias("item_a"), F.col("item").alias("_na"))
+    nb_ = names.select(F.col("iid").alias("item_b"), F.col("item").alias("_nb"))
+    named = scored.join(na_, "item_a").join(nb_, "item_b")
+    swap = F.col("_na") > F.col("_nb")
+    return named.select(F.when(swap, F.col("_nb")).otherwise(F.col("_na")).alias("item_a"),
+                        F.when(swap, F.col("_na")).otherwise(F.col("_nb")).alias("item_b"), "similarity")
 
 
 def item_neighbours(sims: DataFrame, k: int = 100, threshold: float | None = None) -> DataFrame:
