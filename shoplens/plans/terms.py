@@ -59,3 +59,10 @@ def category_term_weights(spark: SparkSession, tables_dir: str, source: str = "p
 def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products with a known category and store name."""
     return T.product_catalogue(_products(spark, tables_dir), load(spark, tables_dir, "stores"))
+
+
+def title_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many product rows hold each title term, most frequent first."""
+    segs = T.segment_titles(_products(spark, tables_dir), _dictionary(spark, tables_dir))
+    terms = segs.select(F.explode("terms").alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "term")

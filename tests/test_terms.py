@@ -113,3 +113,12 @@ def test_weights_match_plain_python(spark, sf001):
         want[(ch, term)] = (c, _half_up(p * (idf + c)))
     got = {(r.channelid, r.tag): (r.channelandtagcount, r.i) for r in P.category_term_weights(spark, sf001).collect()}
     assert got == want
+
+
+def test_title_term_counts_match_plain_python(spark, sf001):
+    words = _words(spark, sf001)
+    cleaned = [r.clean for r in P.title_cleaning(spark, sf001).collect()]
+    want = Counter(t for c in cleaned for t in segment(c, words))
+    rows = P.title_term_counts(spark, sf001).collect()
+    assert {r.term: r.n for r in rows} == dict(want)
+    assert [(-r.n, r.term) for r in rows] == sorted((-r.n, r.term) for r in rows)
