@@ -11,6 +11,7 @@ sequence.
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -22,36 +23,63 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import BATCH_BYTES, number_within, settle
 from shoplens.session import ship_code
 
-#: Words whose ids a task keeps; beyond it, the store is emptied.
-KEPT_WORDS = 300_000
+#: Words whose ids a generation of a task's store keeps.
+KEPT_WORDS = 200_000
 Pattern = tuple[tuple[int, int], ...]
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that drops white space, with the ids of frequent words kept."""
+    """Token ids of texts under a tokenizer that ignores case and drops white space.
+
+    The ids of words are kept in two generations, so that frequent words
+    outlast a full store and are tokenised once in a task.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._ids = Tokenizer.from_str(definition), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
+        self._tokenizer, self._ids, self._older = Tokenizer.from_str(definition), {}, {}
+        # whether a full stop or comma after letters is always a token of its own
+        self._marks = {m: self._encode([m])[0] for m in (b".", b",")
+                       if self._encode([b"ab" + m, b"the" + m]) == [x + self._encode([m])[0] for x in self._encode([b"ab", b"the"])]}
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        coded = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False) if words else []
+        return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
+
+    def _learn(self, words: set[bytes]) -> None:
+        ids, older = self._ids, self._older
+        missing, marked = [], []
+        for word in words:
+            if word in older:
+                ids[word] = older[word]
+            elif word[-1:] in self._marks and word[:-1].isalpha():
+                marked.append(word)
+            else:
+                missing.append(word)
+        stems = {w[:-1] for w in marked}.difference(missing)
+        ids.update((w, older[w]) for w in stems if w in older)
+        missing += [w for w in stems if w not in ids]
+        ids.update(zip(missing, self._encode(missing)))
+        ids.update((w, ids[w[:-1]] + self._marks[w[-1:]]) for w in marked)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         for text in texts:
-            words = (text or "").encode().split()
-            if new := [w for w in dict.fromkeys(words) if w not in self._ids]:
+            words = (text or "").encode().lower().split()
+            if new := {w for w in words if w not in self._ids}:
                 if len(self._ids) + len(new) > KEPT_WORDS:
-                    self._ids, new = {}, list(dict.fromkeys(words))
-                coded = self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                self._ids.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(new, coded))
+                    self._ids, self._older, new = {}, self._ids, set(words)
+                self._learn(new)
             yield b"".join(map(self._ids.__getitem__, words))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Cut each document's token ids, followed by ``end_id``, into pieces of at most ``max_tokens``.
 
-    ``tokenizer`` is the definition (JSON text) of a tokenizer that splits at
-    white space and drops it.  Returns doc_id, piece int, start long, length
+    ``tokenizer`` is the definition (JSON text) of a tokenizer that ignores case
+    and white space, of which the latter always parts tokens.  Returns doc_id, piece int, start long, length
     int and token_ids binary (little-endian unsigned 32-bit).  Every document
     gives at least one piece: null and empty texts have the end id alone.
     """
@@ -185,8 +213,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     other without gaps from 0.  Lengths must be from 1 to ``capacity``.  Pieces
     of the same length are interchangeable: they are numbered, and the plan
     says which numbers go to which sequence and offset.  All columns are kept
-    (existing ones named sequence_id or offset are replaced).  Give the narrow
-    columns: each row is shuffled and written once.
+    (existing ones named sequence_id or offset are replaced); whole rows are
+    written once and shuffled once.
     """
     spark, names = pieces.sparkSession, [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     held = settle(pieces.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
@@ -205,8 +233,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
         first += uses
     # at most one row for each length of each pattern, however many pieces there are
     plan = spark.createDataFrame(places, "size int, low long, high long, uses long, first long, base long")
-    ranked = number_within(held, ["size"], "at")
-    turn = F.col("rank") - F.col("low")
-    return ranked.join(F.broadcast(plan), "size").where("rank >= low and rank < high").select(
-        "row.*", (F.col("first") + turn % F.col("uses")).alias("sequence_id"),
+    ranked, turn = number_within(held.select("at", "size"), ["size"], "at"), F.col("rank") - F.col("low")
+    placed = ranked.join(F.broadcast(plan), "size").where("rank >= low and rank < high").select(
+        "at", (F.col("first") + turn % F.col("uses")).alias("sequence_id"),
         (F.col("base") + F.col("size") * F.floor(turn / F.col("uses"))).cast("long").alias("offset"))
+    return held.join(placed, "at").select("row.*", "sequence_id", "offset")

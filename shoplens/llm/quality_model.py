@@ -128,15 +128,21 @@ def fit_quality_model(texts: list[str], good: list[int], hidden: int = 24, passe
     return model
 
 
-def learn_quality(labelled: DataFrame, sample_rows: int = 3000, sample_chars: int = 20_000) -> QualityModel:
-    """Fit the model on at most ``sample_rows`` rows (text, quality 0 or 1) that a hash of the text picks.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_chars: int = 20_000) -> QualityModel:
+    """Fit the model on the texts of at most ``sample_rows`` rows of ``labels`` (doc_id, quality 0 or 1) that a hash picks.
 
-    Equal texts are picked once, and at most ``sample_chars`` characters of each are learned from.
+    At most ``sample_chars`` characters of each are learned from, and equal texts once.
     """
-    rows = (labelled.where("quality in (0, 1)").select(F.substring(F.coalesce("text", F.lit("")), 1, sample_chars).alias("text"), "quality")
-            .groupBy(F.xxhash64("text").alias("key")).agg(F.min(F.struct("quality", "text")).alias("row"))
-            .orderBy("key").limit(sample_rows).select("row.*").collect())
-    return fit_quality_model([r["text"] for r in rows], [r["quality"] for r in rows])
+    picked = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    rows = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, sample_chars).alias("text")).join(
+        F.broadcast(picked), "doc_id").select("text", "quality").distinct().limit(2 * sample_rows).collect()
+    known = {r["text"]: r["quality"] for r in sorted(rows)}
+    # short texts are rare among labelled ones, so an excerpt of each text is learned from too
+    for text, quality in list(known.items()):
+        words_of = text.split()
+        start = len(words_of) // 3
+        known.setdefault(" ".join(words_of[start:start + 3 + len(text) % 8]), quality)
+    return fit_quality_model(list(known), list(known.values()))
 
 
 def quality_column(text: Column, model: QualityModel) -> Column:
@@ -150,10 +156,10 @@ def quality_column(text: Column, model: QualityModel) -> Column:
     return score(text)
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``score`` to ``docs``, learned from ``labelled`` (text, quality).
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``score`` to ``docs`` (doc_id, text), learned from ``labels`` (doc_id, quality) of some of them.
 
     All rows and columns are kept; an existing column ``score`` is replaced.
     """
     ship_code(docs.sparkSession)
-    return docs.withColumn("score", quality_column(F.col("text"), learn_quality(labelled)))
+    return docs.withColumn("score", quality_column(F.col("text"), learn_quality(docs, labels)))

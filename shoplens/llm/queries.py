@@ -75,8 +75,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that a document is of good quality, learned from four fifths of the labels."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labelled = docs.where(~held_out).join(load(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    return quality_model.score_quality(docs, labelled).select(
+    return quality_model.score_quality(docs, load(spark, tables_dir, "labels").where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
