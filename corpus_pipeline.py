@@ -17,11 +17,9 @@ from shoplens.session import load
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier, trained on all labelled ones, rejects."""
-    labels = load(spark, sf_dir, "labels").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
     names = [F.col(f"`{c}`") for c in docs.columns]
-    held = docs.select(F.struct(*names).alias("doc"), "text")
-    return quality_model.score_quality(held, labelled).where(F.col("score") >= GOOD).select("doc.*")
+    held = docs.select(F.struct(*names).alias("doc"), "doc_id", "text")
+    return quality_model.score_quality(held, load(spark, sf_dir, "labels")).where(F.col("score") >= GOOD).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
