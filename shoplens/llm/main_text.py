@@ -73,7 +73,7 @@ def _scores(page: list[Token], weights: dict[str, float]) -> list[float]:
     return [weights.get(kind, -1.0) if kind else float(len(text.split())) for kind, text, _ in page]
 
 
-def learn_weights(pages: list[str], passes: int = 5) -> dict[str, float]:
+def learn_weights(pages: list[str], passes: int = 10) -> dict[str, float]:
     """Tag weights that make the best run cover the marked article of each page.
 
     After each page the weights of tags that the run took wrongly fall, and
@@ -94,7 +94,7 @@ def learn_weights(pages: list[str], passes: int = 5) -> dict[str, float]:
             for kind, n in (wrong - missed).items():
                 weights[kind] = weights.get(kind, -1.0) - min(n, 5)
             for kind, n in (missed - wrong).items():
-                weights[kind] = min(-0.1, weights.get(kind, -1.0) + 0.1 * min(n, 5))
+                weights[kind] = min(-0.1, weights.get(kind, -1.0) + 0.5 * min(n, 5))
     return weights
 
 
