@@ -52,17 +52,15 @@ def pair_value(info: Column, key: str) -> Column:
 
 
 def mask_pairs(info: Column) -> Column:
-    """Mask identity numbers held inside the identity pairs.
+    """Mask identity numbers in the identity field, whatever form it has.
 
-    One replacement per key, applied in sequence; a key that is absent
-    leaves the text unchanged, so the expression grows linearly with the
-    number of keys.
+    The last four characters of the values under ``ID_KEYS`` go, and those of
+    every other run of nine or more digits (with an optional final X), be it
+    under an unknown key, after a comma or alone.  Dates have eight digits at
+    most and stay readable.
     """
-    out = info
-    for key in ID_KEYS:
-        masked = F.coalesce(mask_id(pair_value(info, key)), F.lit(""))
-        out = F.regexp_replace(out, rf"(^\{{|, ){key}=[^,}}]+", F.concat(F.lit("$1"), F.lit(f"{key}="), masked))
-    return out
+    keyed = F.regexp_replace(info, r"((?:^\{|,)\s*(?:" + "|".join(ID_KEYS) + r")=\s*)([^,}]*?)[^,}]{1,4}(?=,|\}|$)", "$1$2****")
+    return F.regexp_replace(keyed, r"(\d{5,})\d{3}[\dXx](?![\dXx*])", "$1****")
 
 
 def sex_label(code: Column) -> Column:

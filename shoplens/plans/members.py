@@ -44,7 +44,7 @@ def member_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cleaned_with_day(lines: DataFrame) -> DataFrame:
-    day = F.to_date(F.regexp_extract("file_name", r"(\d{8})$", 1), "yyyyMMdd")
+    day = F.try_to_date(F.regexp_extract("file_name", r"(\d{8})$", 1), "yyyyMMdd")
     return M.clean_members(lines.withColumn("updated_day", F.date_format(day, "yyyy-MM-dd"))
                            .withColumn("_line", F.col("value")), keep=("updated_day", "_line"))
 

@@ -100,3 +100,15 @@ def test_identity_numbers_inside_pairs_are_masked(spark):
     assert row.id_card_info == "{sex=F, id_card=00000019900102****, birthday=1990-01-02, address=Testville}"
     assert (row.sex, row.address, row.birthday, row.user_define, row.hobby) == ("女", "Testville", "1990-01-02", None, "tea,chess")
     assert "000000199001020000" not in "".join(str(v) for v in row)
+
+
+def test_identity_numbers_are_masked_in_every_form(spark):
+    from shoplens.operators.members import mask_pairs
+
+    number = "11010119900307123X"  # made up for the test
+    fields = [f"{{sex=F,id_card={number}}}", f"{{sex=F, paper={number}}}", number, f"{{id=a$1\\{number}, b}}",
+              f"{{id_card={number},7, birthday=1990-03-07}}", "{birthday=19900307}", None]
+    rows = spark.createDataFrame([(x,) for x in fields], "info string").select(mask_pairs("info").alias("m")).collect()
+    masked = [r["m"] for r in rows]
+    assert not any(m and number in m for m in masked)
+    assert "1990-03-07" in masked[4] and masked[5] == "{birthday=19900307}" and masked[6] is None
