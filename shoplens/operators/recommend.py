@@ -17,7 +17,7 @@ from shoplens.session import ensure_checkpoint_dir
 MEASURES = ("cooccurrence", "tanimoto", "loglikelihood", "city_block", "cosine", "pearson", "euclidean")
 
 #: Decimal places kept when scores are compared for ranking.
-RANK_PLACES = 9
+RANK_DIGITS = 12
 
 #: Neighbour tables (at most items x k rows) up to this many rows are broadcast.
 BROADCAST_NEIGHBOURS = 2_000_000
@@ -162,19 +162,25 @@ def item_similarity(prefs: DataFrame, measure: str) -> DataFrame:
                         F.when(swap, F.col("_na")).otherwise(F.col("_nb")).alias("item_b"), "similarity")
 
 
+def significant(value: Column) -> Column:
+    """``value`` rounded to ``RANK_DIGITS`` significant digits, so that only noise ties."""
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))))
+    return F.when(value == 0, F.lit(0.0)).otherwise(F.round(value / scale, RANK_DIGITS - 1) * scale)
+
+
 def item_neighbours(sims: DataFrame, k: int = 100, threshold: float | None = None) -> DataFrame:
     """Each item's ``k`` most similar items (both directions), ties by neighbour."""
     s = sims if threshold is None else sims.filter(F.col("similarity") >= threshold)
     both = s.select(F.col("item_a").alias("item"), F.col("item_b").alias("neighbour"), "similarity").unionByName(
         s.select(F.col("item_b").alias("item"), F.col("item_a").alias("neighbour"), "similarity"))
-    w = Window.partitionBy("item").orderBy(F.round("similarity", RANK_PLACES).desc(), "neighbour")
+    w = Window.partitionBy("item").orderBy(significant(F.col("similarity")).desc(), "neighbour")
     return (both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))
 
 
 def top_preferences(prefs: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` strongest preferences; ties share a rank and all are kept."""
-    w = Window.partitionBy("user").orderBy(F.round("score", RANK_PLACES).desc())
+    w = Window.partitionBy("user").orderBy(significant(F.col("score")).desc())
     return (prefs.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
             .withColumn("rank", F.col("rank").cast("int")))
 

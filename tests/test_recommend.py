@@ -101,3 +101,11 @@ def test_score_text():
     spark = SparkSession.getActiveSession()
     df = spark.createDataFrame([(11 / 3,), (4.0,), (2.5,)], "s double")
     assert [r[0] for r in df.select(R.score_text(F.col("s"))).collect()] == ["3.666667", "4", "2.5"]
+
+
+def test_close_similarities_rank_by_value(spark):
+    from shoplens.operators.recommend import item_neighbours
+
+    sims = spark.createDataFrame([("x", "a", 1 / 40002), ("x", "b", 1 / 40001)], "item_a string, item_b string, similarity double")
+    best = item_neighbours(sims, k=1).where("item = 'x'").collect()
+    assert [r["neighbour"] for r in best] == ["b"]
