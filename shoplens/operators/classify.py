@@ -286,29 +286,37 @@ class OnlineConfig:
     l1: float = 0.1
     l2: float = 0.1
     epochs: int = 20
-    shards: int = 4
+    shards: int | None = None
     seed: int = 3
     extra: dict = field(default_factory=dict)
 
 
+#: Rows that one shard of an online solver learns from in order.
+SHARD_ROWS = 50_000
+
+
 def ftrl_weights(z: np.ndarray, n: np.ndarray, cfg: OnlineConfig) -> np.ndarray:
     """FTRL-Proximal weights from the z and n state."""
     w = -(z - cfg.l1 * np.sign(z)) / ((cfg.beta + np.sqrt(n)) / cfg.alpha + cfg.l2)
     return np.where(np.abs(z) < cfg.l1, 0.0, w)
 
 
+def sigmoid(margin: float) -> float:
+    """Logistic function without overflow at either end."""
+    e = math.exp(-abs(margin))
+    return 1.0 / (1.0 + e) if margin >= 0 else e / (1.0 + e)
+
+
 def online_pass(x: np.ndarray, y: np.ndarray, state: dict, cfg: OnlineConfig, epoch: int,
                 scores: list | None = None) -> dict:
-    """Run one solver over rows in order, updating ``state`` in place."""
+    """Run one solver over rows in order; ``scores`` gets each row's probability after learning from it."""
     theta, z, n = state["theta"], state["z"], state["n"]
     decay = np.exp(-(np.arange(len(theta)) + epoch))
     for i in range(len(y)):
         xi = x[i]
         if cfg.solver == "ftrl":
             theta = ftrl_weights(z, n, cfg)
-        p = 1.0 / (1.0 + math.exp(-float(theta @ xi)))
-        if scores is not None:
-            scores.append(p)
+        p = sigmoid(float(theta @ xi))
         g = (p - y[i]) * xi
         if cfg.solver == "ftrl":
             s = (np.sqrt(n + g * g) - np.sqrt(n)) / cfg.alpha
@@ -322,16 +330,23 @@ def online_pass(x: np.ndarray, y: np.ndarray, state: dict, cfg: OnlineConfig, ep
             theta = theta - cfg.alpha * decay * (g + shrink)
         else:
             raise ValueError(f"unknown solver {cfg.solver!r}")
+        if scores is not None:
+            learned = ftrl_weights(z, n, cfg) if cfg.solver == "ftrl" else theta
+            scores.append(sigmoid(float(learned @ xi)))
     if cfg.solver == "ftrl":
         theta = ftrl_weights(z, n, cfg)
     return {"theta": theta, "z": z, "n": n}
 
 
 def _sharded(df: DataFrame, cfg: OnlineConfig) -> DataFrame:
-    """Rows spread over ``shards`` partitions by id hash, each sorted by a seeded hash."""
-    keyed = df.withColumn("_shard", F.pmod(F.xxhash64(F.col("id")), F.lit(cfg.shards)))
+    """Rows dealt to shards by id hash, each sorted by a seeded hash in a partition of its own.
+
+    Without a given number there is a shard for every ``SHARD_ROWS`` rows, four at least.
+    """
+    shards = cfg.shards or max(4, -(-df.count() // SHARD_ROWS))
+    keyed = df.withColumn("_shard", F.pmod(F.xxhash64(F.col("id")), F.lit(shards)))
     keyed = keyed.withColumn("_order", F.xxhash64(F.lit(cfg.seed), F.col("id"), F.to_json("features")))
-    return keyed.repartition(cfg.shards, "_shard").sortWithinPartitions("_shard", "_order", "id")
+    return keyed.repartitionById(shards, F.col("_shard").cast("int")).sortWithinPartitions("_shard", "_order", "id")
 
 
 def _shard_runner(state: dict, cfg: OnlineConfig, epoch: int):

@@ -124,3 +124,21 @@ def test_outputs_of_open_jobs(spark, sf0001):
     assert prog.count() == P._training_rows(spark, sf0001).count()
     hold = P.logistic_lbfgs_holdout(spark, sf0001).first()
     assert 0 <= hold.accuracy <= 1 and hold.log_loss > 0
+
+
+def test_progressive_scores_follow_learning(spark):
+    import numpy as np
+
+    from shoplens.operators.classify import OnlineConfig, progressive_scores, sigmoid
+
+    # made up for the test: one shard, so that the order is the seeded one of all rows
+    rows = spark.createDataFrame([(str(i), [1.0, i / 10], float(i % 3 == 0)) for i in range(30)], "id string, features array<double>, label double")
+    cfg = OnlineConfig(solver="sgd", shards=1)
+    got = {r["id"]: r["probability"] for r in progressive_scores(rows, 2, cfg).collect()}
+    ordered = rows.selectExpr("*", f"xxhash64({cfg.seed}, id, to_json(features)) o").orderBy("o", "id").collect()
+    theta = np.zeros(2)
+    for r in ordered:
+        x = np.array(r["features"])
+        theta = theta - cfg.alpha * (sigmoid(float(theta @ x)) - r["label"]) * x
+        assert abs(got[r["id"]] - sigmoid(float(theta @ x))) < 1e-12
+    assert sigmoid(-1e6) == 0.0 and sigmoid(1e6) == 1.0
