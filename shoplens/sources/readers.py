@@ -139,20 +139,21 @@ def parse_labeled_lines(lines: DataFrame, n_features: int, col: str = "value") -
     """Parse ``label i:v ...`` (1-based sparse) and ``label,v1 v2 ...`` lines.
 
     Returns ``format`` (sparse or dense), ``label`` and a dense ``features``
-    array; omitted sparse entries are 0.0.
+    array; omitted sparse entries are 0.0.  A label or dense value that is no
+    number is null, and a sparse entry that has none counts as omitted.
     """
     v = F.trim(F.col(col))
     dense = F.instr(v, ",") > 0
-    dense_label = F.substring_index(v, ",", 1).cast("double")
+    dense_label = F.substring_index(v, ",", 1).try_cast("double")
     dense_vals = F.transform(
         F.split(F.trim(F.expr(f"substring(trim({col}), instr(trim({col}), ',') + 1)")), " +"),
-        lambda x: x.cast("double"))
+        lambda x: x.try_cast("double"))
     tokens = F.split(v, " +")
-    sparse_label = F.get(tokens, 0).cast("double")
-    pairs = F.transform(F.slice(tokens, 2, 1 << 20),
-                        lambda t: F.struct((F.substring_index(t, ":", 1).cast("int") - 1).alias("i"),
-                                           F.substring_index(t, ":", -1).cast("double").alias("v")))
-    as_map = F.map_from_entries(pairs)
+    sparse_label = F.get(tokens, 0).try_cast("double")
+    pairs = F.transform(F.slice(tokens, 2, F.size(tokens)),
+                        lambda t: F.struct((F.substring_index(t, ":", 1).try_cast("int") - 1).alias("i"),
+                                           F.substring_index(t, ":", -1).try_cast("double").alias("v")))
+    as_map = F.map_from_entries(F.filter(pairs, lambda p: p["i"].isNotNull()))
     sparse_vals = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
                               lambda i: F.coalesce(F.element_at(as_map, i), F.lit(0.0)))
     return lines.filter(F.length(v) > 0).select(

@@ -97,3 +97,11 @@ def test_labeled_lines(spark):
 def test_lookup_resolution(spark):
     df = spark.createDataFrame([("1", "b"), ("1", "a"), ("2", None)], "id string, content_name string")
     assert [tuple(r) for r in R.lookup_last_wins(df, "id", "content_name").collect()] == [("1", "b")]
+
+
+def test_bad_numbers_and_long_sparse_rows(spark):
+    from shoplens.sources.readers import parse_labeled_lines
+
+    lines = spark.createDataFrame([("1 1:2.5 x:3 2:y",), ("oops,1 two",)], "value string")
+    got = {r["format"]: (r["label"], r["features"]) for r in parse_labeled_lines(lines, 2).collect()}
+    assert got == {"sparse": (1.0, [2.5, 0.0]), "dense": (None, [1.0, None])}
