@@ -45,7 +45,8 @@ def app_log_stream(spark: SparkSession, source_dir: str, table_path: str, quaran
     """Ingest app log line files as they arrive into a table partitioned by file day.
 
     Late lines stay in their file's partition with their own request date;
-    rejected lines go to the quarantine table with the batch job's reasons.
+    rejected lines go to the quarantine table with the batch job's reasons, and
+    so do all lines of a file whose name has no day.
     """
     reader = spark.readStream.schema(APP_LINE_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
@@ -53,9 +54,11 @@ def app_log_stream(spark: SparkSession, source_dir: str, table_path: str, quaran
     lines = reader.parquet(source_dir)
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
-        day = F.date_format(F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd"), "yyyy-MM-dd")
-        valid, rejected = L.parse_app_log(batch.withColumn("dt", day), keep=("dt",))
-        return {"valid": valid, "rejected": rejected.select("file_name", "value", "reason", "dt")}
+        day = F.date_format(F.try_to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd"), "yyyy-MM-dd")
+        dated = batch.withColumn("dt", day)
+        valid, rejected = L.parse_app_log(dated.where("dt is not null"), keep=("dt",))
+        undated = dated.where("dt is null").select("file_name", "value", F.lit("undated_file").alias("reason"), F.lit("undated").alias("dt"))
+        return {"valid": valid, "rejected": rejected.select("file_name", "value", "reason", "dt").unionByName(undated)}
 
     sink = (lines.writeStream.foreachBatch(_batch_writer({"valid": table_path, "rejected": quarantine_path}, build))
             .option("checkpointLocation", checkpoint))

@@ -86,3 +86,8 @@ def test_rules_text_export(spark, sf001, scratch_dir):
     written = spark.read.text(out)
     assert written.count() == lines.count() > 0
     assert written.filter("size(split(value, '\t', -1)) != 10").count() == 0
+
+
+def test_support_counts_are_exact(spark):
+    items = spark.range(100).selectExpr("'store' area_level", "'s' area_key", "cast(id as string) mykey", "'i' item_id")
+    assert B.support_tiers(items, fixed_support=0.07).first()["min_count"] == 7
