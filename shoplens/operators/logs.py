@@ -32,6 +32,12 @@ _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
+#: Marks numbers held as text while an object is rebuilt: a code point that no text may use for a character.
+_NUMBER_MARK = "\ufdd0"
+#: The next number outside strings, after everything that stands before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def is_json_object(variant: Column) -> Column:
     """True when a parsed variant is a JSON object."""
     return F.startswith(F.schema_of_variant(variant), F.lit("OBJECT"))
@@ -46,10 +52,13 @@ def strip_keys(payload: Column, keys: list[str] = ENVELOPE_KEYS) -> Column:
     """The JSON object without ``keys``, keys sorted, compact, values kept.
 
     Scalars are re-serialised from their parsed value; nested objects and
-    arrays are kept as their own JSON text.
+    arrays are kept as their own JSON text.  Numbers are parsed as marked
+    strings, so each keeps its spelling (``1.50``, ``1e3``) at every depth.
     """
-    vmap = F.try_parse_json(payload).try_cast("map<string,variant>")
-    smap = F.from_json(payload, "map<string,string>")
+    marked = F.when(F.try_parse_json(payload).isNotNull(),
+                    F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+    vmap = F.try_parse_json(marked).try_cast("map<string,variant>")
+    smap = F.from_json(marked, "map<string,string>")
     names = F.array_sort(F.filter(F.map_keys(vmap), lambda k: ~k.isin(*keys)))
 
     def member(k: Column) -> Column:
@@ -59,7 +68,8 @@ def strip_keys(payload: Column, keys: list[str] = ENVELOPE_KEYS) -> Column:
         text = F.when(nested, F.element_at(smap, k)).otherwise(F.to_json(v))
         return F.concat(json_string(k), F.lit(":"), text)
 
-    return F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}"))
+    body = F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}"))
+    return F.regexp_replace(body, f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def _app_parts(value: Column) -> dict[str, Column]:
@@ -174,9 +184,9 @@ def parse_gateway_log(lines: DataFrame, marker: str = GATEWAY_MARKER, app_marker
                     F.substring_index(F.col("_ts"), " ", 1).alias("request_date")))
 
 
-def explode_messages(docs: DataFrame, col: str = "message") -> DataFrame:
-    """One row per line of a multi-line message: doc_id, line_no, line."""
-    return docs.select("doc_id", F.posexplode(F.split(F.col(col), "\n", -1)).alias("line_no", "line"))
+def explode_messages(docs: DataFrame, col: str = "message", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line of a multi-line message: doc_id, line_no, line and the columns in ``keep``."""
+    return docs.select("doc_id", *keep, F.posexplode(F.split(F.col(col), "\n", -1)).alias("line_no", "line"))
 
 
 def local_time_text(ms: Column, tz: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -185,11 +195,12 @@ def local_time_text(ms: Column, tz: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Co
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall), fmt)
 
 
-def parse_search_lines(lines: DataFrame, tz: str = "+08:00") -> DataFrame:
+def parse_search_lines(lines: DataFrame, tz: str = "+08:00", keep: tuple[str, ...] = ()) -> DataFrame:
     """Search rows from message lines holding ``-{``.
 
     The payload is ``{`` plus the text after the first ``-{``; rows need a
     proId and a numeric time.  Empty product lists and mobiles become null.
+    Columns named in ``keep`` follow the parsed ones.
     """
     line = F.col("line")
     payload = F.concat(F.lit("{"), F.substr(line, F.instr(line, "-{") + 2))
@@ -203,7 +214,7 @@ def parse_search_lines(lines: DataFrame, tz: str = "+08:00") -> DataFrame:
         F.col("_j.keyword").alias("keyword"), "time_ms", create_time.alias("create_time"),
         F.substring(create_time, 1, 10).alias("simple_date"), F.col("_j.storeId").alias("store_ids"),
         F.when(F.col("_j.proId") != "", F.col("_j.proId")).alias("product_ids"),
-        F.when(F.col("_j.mobile") != "", F.col("_j.mobile")).alias("mobilephone"))
+        F.when(F.col("_j.mobile") != "", F.col("_j.mobile")).alias("mobilephone"), *keep)
 
 
 def _untag(token: Column, tag: str) -> Column:

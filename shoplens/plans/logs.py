@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import logs as L
 from shoplens.session import load, run_folder
 from shoplens.sources.readers import day_stamp, index_source, select_index_messages
-from shoplens.sources.writers import overwrite_partition, read_partition, write_delimited, write_parquet
+from shoplens.sources.writers import overwrite_partition, overwrite_partitions, read_partition, write_delimited, write_parquet
 
 RUN_DAY = "2026-03-15"
 SEARCH_TAG = "search_analysis"
@@ -75,6 +76,36 @@ def gateway_log_daily_load(spark: SparkSession, tables_dir: str, output: str | N
     return spark.read.parquet(output)
 
 
+def gateway_request_daily_partition(spark: SparkSession, tables_dir: str, days: list[str] | None = None,
+                                    table_path: str | None = None) -> DataFrame:
+    """Replace the partitions of the request days loaded (default: all in the input); read the table back.
+
+    A late line goes to the day of its request, whichever file holds it.
+    """
+    table_path = table_path or os.path.join(run_folder(spark, "gateway_days"), "requests")
+    rows = gateway_requests(spark, tables_dir)
+    overwrite_partitions(rows if days is None else rows.where(F.col("request_date").isin(days)), table_path, "request_date")
+    return read_partition(spark, table_path, "request_date")
+
+
+def store_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App requests, gateway requests, searches and distinct customers of each store and day.
+
+    Events count on the day they happened.  Customers without an id (null, empty or ``-``) aren't counted.
+    """
+    requests, _ = L.parse_app_log(load(spark, tables_dir, "app_log_lines").where(F.col("file_name").rlike(r"^\d{8}\.log$")))
+    searches = _parsed_searches(spark, tables_dir).select(
+        L.resolve_store_ids(F.col("store_ids"))[0], F.col("simple_date").alias("day"), "customer_id")
+    kinds = {"app_requests": requests.withColumnRenamed("request_date", "day"),
+             "gateway_requests": gateway_requests(spark, tables_dir).withColumnRenamed("request_date", "day"),
+             "searches": searches}
+    events = reduce(DataFrame.unionByName, [
+        rows.where("store_id != ''").select("store_id", "day", "customer_id", F.lit(kind).alias("kind")) for kind, rows in kinds.items()])
+    known = F.when(~F.col("customer_id").isin("", "-"), F.col("customer_id"))
+    return events.groupBy("store_id", "day").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds], F.count_distinct(known).alias("customers"))
+
+
 def gateway_log_text_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The gateway requests as tab-separated text, ``null`` for missing values."""
     output = output or os.path.join(run_folder(spark, "gateway_text"), "lines")

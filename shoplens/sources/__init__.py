@@ -1,6 +1,7 @@
 """Readers and writers: text lines, delimited records, tables and partitions."""
 
 from shoplens.sources.readers import (
+    read_id_features,
     read_daily_text,
     read_delimited,
     read_indexed_messages,
@@ -10,6 +11,8 @@ from shoplens.sources.readers import (
     read_table,
 )
 from shoplens.sources.writers import (
+    declare_files,
+    load_files,
     load_model,
     overwrite_partition,
     plain_number,
@@ -24,5 +27,5 @@ __all__ = [
     "read_daily_text", "read_delimited", "read_indexed_messages", "read_jdbc",
     "read_labeled", "read_part_files", "read_table", "load_model",
     "overwrite_partition", "plain_number", "read_partition", "save_model", "write_delimited",
-    "write_parquet", "write_table",
+    "write_parquet", "write_table", "read_id_features", "load_files", "declare_files",
 ]

@@ -172,6 +172,19 @@ def read_labeled(spark: SparkSession, path: str, n_features: int, fmt: str = "te
     return parse_labeled_lines(spark.read.text(path), n_features)
 
 
+def read_id_features(spark: SparkSession, path: str, n_features: int = 8, sep: str = ",") -> DataFrame:
+    """Read ``id, feature, ..., label`` text lines: id, features array and label.
+
+    Fields that are empty or no number are null.  Lines with another number
+    of fields are dropped.  ``sep`` is a regular expression.
+    """
+    parts, ok = split_fields(F.col("value"), sep, n_features + 2)
+    number = lambda text: text.try_cast("double")
+    return spark.read.text(path).filter(ok).select(
+        F.get(parts, 0).alias("id"), F.transform(F.slice(parts, 2, n_features), number).alias("features"),
+        number(F.get(parts, n_features + 1)).alias("label"))
+
+
 def read_part_files(spark: SparkSession, path: str, name_regex: str = r".*/part-[0-9a-f]+$",
                     min_bytes: int = 0) -> DataFrame:
     """Read many small text files together, keeping matching, large-enough files.

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.session import ensure_checkpoint_dir
+from shoplens.sources.readers import read_delimited
+
 
 def plain_number(col: Column) -> Column:
     """Shortest decimal text of a double, without exponent notation."""
@@ -70,6 +73,33 @@ def write_table(df: DataFrame, table: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).format("parquet").saveAsTable(table)
 
 
+def load_files(spark: SparkSession, paths: str | list[str], schema: T.StructType, table: str,
+               sep: str = "\u0001") -> None:
+    """Replace the contents of a catalog table with delimited text files, which stay in place."""
+    write_table(read_delimited(spark, paths, schema, sep), table)
+
+
+def declare_files(spark: SparkSession, path: str, schema: T.StructType, table: str, sep: str = "\u0001") -> None:
+    """Declare a catalog table over a folder of delimited text files without copying them."""
+    spark.catalog.createTable(table, path=path, source="csv", schema=schema, sep=sep, quote="", nullValue="")
+
+
+def write_lines_evenly(df: DataFrame, path: str, files: int) -> None:
+    """Replace the folder ``path`` with the text column of ``df`` in exactly ``files`` files.
+
+    Lines are numbered over all partitions and dealt out in turn, so no file
+    stays empty while another has two lines.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    lines = df.toDF("line").checkpoint().withColumn("_at", F.monotonically_increasing_id())
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = lines.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")  # one row a partition
+    dealt = lines.withColumn("_part", part).join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+    file = ((F.col("_before") + place) % files).cast("int")
+    dealt.repartitionById(files, file).select("line").write.mode("overwrite").text(path)
+
+
 def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> None:
     """Replace one partition ``column=value`` of a Parquet table, leaving the others.
 
@@ -78,18 +108,17 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
     interrupted run leaves no visible partial partition and a rerun replaces
     the day exactly.
     """
-    spark = df.sparkSession
     if df.isEmpty():
         # No rows: the day's folder is replaced by an empty Parquet file.
         df.limit(0).drop(column).write.mode("overwrite").parquet(os.path.join(path, f"{column}={value}"))
         return
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn(column, F.lit(value))
-         .write.mode("overwrite").partitionBy(column).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(df.withColumn(column, F.lit(value)), path, column)
+
+
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions of a Parquet table that ``df`` has rows for, leaving the others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value: str | None = None) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import logs as L
 from shoplens.plans.logs import SEARCH_TAG, SEARCH_ZONE
-from shoplens.session import load, run_folder
+from shoplens.session import ensure_checkpoint_dir, load, run_folder
+from shoplens.sources.writers import overwrite_partition, overwrite_partitions
 
+#: Most files of a published day.
+PUBLISHED_FILES = 64
 APP_LINE_SCHEMA = "file_name string, value string"
 SEARCH_DOC_SCHEMA = ("doc_id bigint, message string, tags array<string>, source string, "
                      "ingested_at timestamp")
@@ -20,8 +23,8 @@ SEARCH_DOC_SCHEMA = ("doc_id bigint, message string, tags array<string>, source
 def _batch_writer(outputs: dict[str, str], build: Callable[[DataFrame], dict[str, DataFrame]]):
     def write(batch: DataFrame, batch_id: int) -> None:
         for name, frame in build(batch).items():
-            target = os.path.join(outputs[name], f"batch={batch_id}")
-            frame.write.mode("overwrite").partitionBy("dt").parquet(target)
+            # a batch that is run again replaces its own folders below each day
+            overwrite_partitions(frame.withColumn("batch", F.lit(batch_id)), outputs[name], "dt", "batch")
     return write
 
 
@@ -31,6 +34,12 @@ def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop("batch").withColumn("dt", F.col("dt").cast("string"))
 
 
+def publish_day(spark: SparkSession, stream_path: str, table_path: str, day: str) -> None:
+    """Write a finished day of a stream table, its many small batches joined, to a table partitioned by ``dt`` alone."""
+    rows = read_stream_table(spark, stream_path).where(F.col("dt") == day).drop("dt")
+    overwrite_partition(rows.coalesce(PUBLISHED_FILES), table_path, "dt", day)
+
+
 def _run(query_builder, trigger_once: bool):
     writer = query_builder.trigger(availableNow=True) if trigger_once else query_builder
     query = writer.start()
@@ -68,7 +77,12 @@ def app_log_stream(spark: SparkSession, source_dir: str, table_path: str, quaran
 def search_log_stream(spark: SparkSession, source_dir: str, products: DataFrame, table_path: str,
                       checkpoint: str, tag: str = SEARCH_TAG, tz: str = SEARCH_ZONE, glob: str = "*.parquet",
                       max_files: int | None = None, available_now: bool = True):
-    """Ingest search documents into the search table partitioned by source day."""
+    """Ingest search documents into the search table partitioned by source day.
+
+    Product names are looked up once a run, not once a batch.
+    """
+    ensure_checkpoint_dir(spark)
+    names = L.product_name_lookup(products).checkpoint()
     reader = spark.readStream.schema(SEARCH_DOC_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -77,20 +91,19 @@ def search_log_stream(spark: SparkSession, source_dir: str, products: DataFrame,
     def build(batch: DataFrame) -> dict[str, DataFrame]:
         mine = batch.filter(F.array_contains("tags", tag) & F.startswith("source", F.lit(f"{tag}.")))
         mine = mine.withColumn("_day", F.regexp_replace(F.substr("source", F.lit(len(tag) + 2)), r"\.", "-"))
-        return {"rows": _with_day(mine, products, tz)}
+        return {"rows": _with_day(mine, names, tz)}
 
     sink = (docs.writeStream.foreachBatch(_batch_writer({"rows": table_path}, build))
             .option("checkpointLocation", checkpoint))
     return _run(sink, available_now)
 
 
-def _with_day(docs: DataFrame, products: DataFrame, tz: str) -> DataFrame:
+def _with_day(docs: DataFrame, names: DataFrame, tz: str) -> DataFrame:
     """Search rows of documents, each with its document's source day as ``dt``."""
-    parsed = L.parse_search_lines(L.explode_messages(docs.select("doc_id", "message")), tz)
-    named = L.attach_product_names(parsed, L.product_name_lookup(products))
+    lines = L.explode_messages(docs.withColumnRenamed("_day", "dt"), keep=("dt",))
+    named = L.attach_product_names(L.parse_search_lines(lines, tz, keep=("dt",)), names)
     names = F.when(F.size("product_names") > 0, F.array_join("product_names", ","))
-    return (named.join(docs.select("doc_id", F.col("_day").alias("dt")), "doc_id")
-            .select(F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), F.col("line_no").cast("string")), 256)
+    return (named.select(F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), F.col("line_no").cast("string")), 256)
                     .alias("id"), "customer_id", F.col("product_ids").alias("product_id"),
                     names.alias("product_name"), F.col("keyword").alias("key"), "create_time",
                     *L.resolve_store_ids(F.col("store_ids")), "mobilephone", "simple_date", "dt"))

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import logs as L
 from shoplens.plans import logs as P
@@ -276,3 +277,34 @@ def test_gateway_rules(spark, request, folder):
     cols = [c for c in L.GATEWAY_COLUMNS if c != "browser_info"]
     got = Counter(tuple(r) for r in P.gateway_requests(spark, tables).select(*cols).collect())
     assert got == want
+
+
+def test_number_spellings_survive_at_every_depth(spark):
+    # An invented payload; its strings hold text that looks like numbers.
+    payload = ('{"task": "t", "a": 1.50, "b": 1e3, "c": [1.0, {"x": -1.10}], "d": 1234567890123456789012345678901234567890123,'
+               ' "e": "say \\": 2.50, {", "f": {"1.0": 3.00}, "g": null, "h": true}')
+    df = spark.createDataFrame([(payload,), ('{"a": 01}',), ("{}",)], "p string")
+    got = [r.body for r in df.select(L.strip_keys(F.col("p")).alias("body")).collect()]
+    assert got == ['{"a":1.50,"b":1e3,"c":[1.0,{"x":-1.10}],"d":1234567890123456789012345678901234567890123,'
+                   '"e":"say \\": 2.50, {","f":{"1.0":3.00},"g":null,"h":true}', None, "{}"]
+
+
+def test_gateway_days_can_be_loaded_in_any_order(spark, sf0001, scratch_dir):
+    whole = P.gateway_log_daily_load(spark, sf0001)
+    want = Counter(map(tuple, whole.collect()))
+    days = sorted({r.request_date for r in whole.select("request_date").distinct().collect()})
+    for day in [*reversed(days), days[0]]:
+        table = P.gateway_request_daily_partition(spark, sf0001, [day], f"{scratch_dir}/days")
+    assert Counter(map(tuple, table.select(*whole.columns).collect())) == want
+
+
+def test_store_traffic_adds_up_to_the_logs(spark, sf001):
+    rows = P.store_daily_traffic(spark, sf001).collect()
+    gateway = P.gateway_requests(spark, sf001).where("store_id != ''").select("store_id", "request_date", "customer_id").collect()
+    assert sum(r.gateway_requests for r in rows) == len(gateway)
+    assert len({(r.store_id, r.day) for r in rows}) == len(rows)
+    per_day = Counter((r.store_id, r.request_date) for r in gateway)
+    assert all(r.gateway_requests == per_day[r.store_id, r.day] for r in rows)
+    searches = P.store_id_resolution(spark, sf001).where("store_id != ''").count()
+    assert sum(r.searches for r in rows) == searches
+    assert all(r.customers <= r.app_requests + r.gateway_requests + r.searches for r in rows)

@@ -105,3 +105,23 @@ def test_bad_numbers_and_long_sparse_rows(spark):
     lines = spark.createDataFrame([("1 1:2.5 x:3 2:y",), ("oops,1 two",)], "value string")
     got = {r["format"]: (r["label"], r["features"]) for r in parse_labeled_lines(lines, 2).collect()}
     assert got == {"sparse": (1.0, [2.5, 0.0]), "dense": (None, [1.0, None])}
+
+
+def test_files_replace_a_table_or_are_declared_as_one(spark, scratch_dir):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.IntegerType())])
+    spark.createDataFrame([("x\u00011",), ("\u00012",), ('q"\u0001',)], "value string").write.text(f"{scratch_dir}/in")
+    spark.createDataFrame([("old", 9)], schema).write.mode("overwrite").saveAsTable("loaded_rows")
+    want = {("x", 1), (None, 2), ('q"', None)}
+    for _ in range(2):
+        W.load_files(spark, f"{scratch_dir}/in", schema, "loaded_rows")
+        rows = spark.table("loaded_rows").collect()
+        assert len(rows) == 3 and set(map(tuple, rows)) == want
+    W.declare_files(spark, f"{scratch_dir}/in", schema, "declared_rows")
+    assert set(map(tuple, spark.table("declared_rows").collect())) == want
+
+
+def test_id_feature_rows_keep_their_gaps(spark, scratch_dir):
+    lines = ["a,1.5,,1", "b,x,2,", "c,1,2", "d,e,1,2,3", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch_dir}/in")
+    got = {r.id: (r.features, r.label) for r in R.read_id_features(spark, f"{scratch_dir}/in", 2).collect()}
+    assert got == {"a": ([1.5, None], 1.0), "b": ([None, 2.0], None)}

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplens.operators import logs as L
-from shoplens.streaming.ingest import _with_day, app_log_stream, read_stream_table, search_log_stream
+from shoplens.streaming.ingest import _with_day, app_log_stream, publish_day, read_stream_table, search_log_stream
 
 
 def test_app_stream_restarts_without_loss_or_duplicates(spark, sf0001, scratch_dir):
@@ -56,6 +56,19 @@ def test_search_stream_matches_batch(spark, sf0001, scratch_dir):
     got = read_stream_table(spark, table)
     mine = docs.filter(F.array_contains("tags", "search_analysis") & F.startswith("source", F.lit("search_analysis.")))
     mine = mine.withColumn("_day", F.regexp_replace(F.substr("source", F.lit(len("search_analysis") + 2)), r"\.", "-"))
-    want = _with_day(mine, products, "+08:00")
+    want = _with_day(mine, L.product_name_lookup(products), "+08:00")
     assert got.count() == got.select("id").distinct().count() == want.count()
     assert Counter(tuple(r) for r in got.select(*want.columns).collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_days_of_a_stream_can_be_published(spark, sf0001, scratch_dir):
+    stream, table = f"{scratch_dir}/stream", f"{scratch_dir}/days"
+    app_log_stream(spark, sf0001, stream, f"{scratch_dir}/bad", f"{scratch_dir}/c", glob="app_log_lines.parquet")
+    assert all(name.startswith(("dt=", "_", ".")) for name in os.listdir(stream))
+    rows = read_stream_table(spark, stream)
+    day = rows.first().dt
+    publish_day(spark, stream, table, day)
+    publish_day(spark, stream, table, day)
+    want = rows.where(F.col("dt") == day)
+    got = spark.read.parquet(f"{table}/dt={day}")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.drop("dt").collect()))
