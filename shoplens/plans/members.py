@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import members as M
-from shoplens.session import ensure_checkpoint_dir, load, run_folder
+from shoplens.session import load, run_folder
 from shoplens.sources.readers import day_stamp
 
 RUN_DAY = "2026-03-15"
@@ -58,28 +60,43 @@ def merge_member_day(spark: SparkSession, day_lines: DataFrame, table_path: str)
     """Merge one day's export into the member table at ``table_path`` by customer.
 
     A later day replaces a member's profile; the same day again yields the
-    same winner, so re-merging a day changes nothing.  The merged result is
-    checkpointed before the table is replaced, so the table can be its own
-    input.
+    same winner, so re-merging a day changes nothing.  Each merge writes a new
+    version of the table beside the old ones: readers see it only once it is
+    complete, and a merge that fails leaves the last version as it is.
     """
-    ensure_checkpoint_dir(spark)
-    incoming = current_profiles(day_lines)
-    if _exists(spark, table_path):
-        existing = spark.read.parquet(table_path).withColumn("_src", F.lit(0))
+    incoming, version = current_profiles(day_lines), _versions(spark, table_path)
+    if version.complete:
+        existing = read_members(spark, table_path).withColumn("_src", F.lit(0))
         both = existing.unionByName(incoming.withColumn("_src", F.lit(1)))
         w = Window.partitionBy("customer_id").orderBy(F.col("updated_day").desc(), F.col("_src").desc())
         merged = both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_src")
     else:
         merged = incoming
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    merged.write.parquet(f"{table_path}/version={version.last + 1}")
+    return read_members(spark, table_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+class Versions(NamedTuple):
+    """The last version of a table that was begun, and the last complete one (0: none)."""
+
+    last: int
+    complete: int
+
+
+def _versions(spark: SparkSession, path: str) -> Versions:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def last(pattern: str) -> int:
+        found = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, pattern)) or []
+        return max((int(re.search(r"version=(\d+)", f.getPath().toString())[1]) for f in found), default=0)
+
+    return Versions(last("version=*"), last("version=*/_SUCCESS"))
+
+
+def read_members(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last complete version of a member table."""
+    return spark.read.parquet(f"{table_path}/version={_versions(spark, table_path).complete}")
 
 
 def member_profile_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens.plans import members as P
 
 FIELDS = 14
@@ -81,7 +84,7 @@ def test_upsert_day_by_day_equals_all_at_once(spark, sf0001, scratch_dir):
     table = f"{scratch_dir}/members"
     for name in days[:3] + days[1:2] + days[3:]:
         P.merge_member_day(spark, lines.filter(lines.file_name == name), table)
-    stepwise = sorted(map(tuple, spark.read.parquet(table).collect()))
+    stepwise = sorted(map(tuple, P.read_members(spark, table).collect()))
     at_once = sorted(map(tuple, P.current_profiles(lines).collect()))
     assert stepwise == at_once
     again = P.merge_member_day(spark, lines.filter(lines.file_name == days[-1]), table)
@@ -112,3 +115,13 @@ def test_identity_numbers_are_masked_in_every_form(spark):
     masked = [r["m"] for r in rows]
     assert not any(m and number in m for m in masked)
     assert "1990-03-07" in masked[4] and masked[5] == "{birthday=19900307}" and masked[6] is None
+
+
+def test_a_merge_that_fails_leaves_the_members_as_they_were(spark, sf0001, scratch_dir):
+    lines, table = spark.read.parquet(f"{sf0001}/member_lines.parquet"), f"{scratch_dir}/members"
+    want = sorted(map(tuple, P.merge_member_day(spark, lines, table).collect()))
+    broken = lines.withColumn("value", F.when(F.length("value") > 0, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="stopped midway"):
+        P.merge_member_day(spark, broken, table)
+    assert sorted(map(tuple, P.read_members(spark, table).collect())) == want
+    assert sorted(map(tuple, P.merge_member_day(spark, lines, table).collect())) == want
