@@ -9,6 +9,8 @@ uncovered characters into runs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ BROADCAST_TERMS = 200_000
 
 
 def _bracket_regex() -> str:
-    import re
     return "|".join(f"{re.escape(o)}.*?{re.escape(c)}" for o, c in BRACKETS)
 
 
@@ -116,6 +117,46 @@ def segment_titles(products: DataFrame, dictionary: DataFrame, col: str = "conte
     return cleaned.join(segment_texts(cleaned, dictionary), "clean").select("id", "terms")
 
 
+def segment_titles_with_splits(products: DataFrame, dictionary: DataFrame, splits: DataFrame,
+                               col: str = "content_name") -> DataFrame:
+    """``segment_titles`` with a table of forced splits (column ``pieces``, an array) that apply first.
+
+    The joined pieces are a phrase.  Titles are read from left to right, the
+    longest phrase at a place wins and gives exactly its pieces; the text
+    between phrases is segmented as usual.  The table is a hand-kept list, so
+    its phrases become one pattern.
+    """
+    phrases = {"".join(r["pieces"]): r["pieces"] for r in splits.select("pieces").distinct().collect()}
+    phrases.pop("", None)
+    if not phrases:
+        return segment_titles(products, dictionary, col)
+    pattern = "|".join(re.escape(p) for p in sorted(phrases, key=len, reverse=True))
+    pieces = F.create_map(*[x for p, own in phrases.items() for x in (F.lit(p), F.array(*map(F.lit, own)))])
+    cleaned = clean_titles(products, col)
+    titles = cleaned.select("clean").distinct()
+    between = titles.select("clean", F.posexplode(F.split("clean", pattern, -1)).alias("at", "stretch"))
+    found = F.regexp_extract_all("clean", F.lit(f"({pattern})"), F.lit(1))
+    terms = (between.join(segment_texts(between, dictionary, "stretch"), "stretch")
+             .withColumn("forced", F.element_at(pieces, F.get(found, F.col("at"))))
+             .groupBy("clean").agg(F.array_sort(F.collect_list(F.struct(
+                 "at", F.concat("terms", F.coalesce("forced", F.array().cast("array<string>"))).alias("own")))).alias("l"))
+             .select("clean", F.array_distinct(F.flatten(F.transform("l", lambda x: x["own"]))).alias("terms")))
+    return cleaned.join(terms, "clean").select("id", "terms")
+
+
+def tag_texts(texts: DataFrame, dictionary: DataFrame, weights: DataFrame, col: str) -> DataFrame:
+    """Add the category (channel_id) whose terms weigh most for each text, and its ``score``.
+
+    ``weights`` has channelid, tag and i.  Texts without a known term keep their row, with nulls.
+    """
+    cleaned = texts.withColumn("clean", clean_title(F.col(col)))
+    words = segment_texts(cleaned, dictionary).select("clean", F.explode("terms").alias("tag"))
+    sums = words.join(weights, "tag").groupBy("clean", "channelid").agg(F.sum("i").alias("score"))
+    best = sums.groupBy("clean").agg(F.min(F.struct((-F.col("score")).alias("low"), "channelid")).alias("best"))
+    return cleaned.join(best, "clean", "left").select(
+        *texts.columns, F.col("best.channelid").alias("channel_id"), (-F.col("best.low")).alias("score"))
+
+
 def categorised_products(products: DataFrame) -> DataFrame:
     """Distinct product ids with a channel; an id takes its smallest title."""
     return (products.filter(F.col("channel_id").isNotNull()).groupBy("id")

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import terms as T
+from shoplens.plans.logs import search_log_parse
 from shoplens.session import load
 from shoplens.sources.writers import write_delimited
 
+#: Phrases that the dictionary would split wrongly, as the pieces to split them into.
+FORCED_SPLITS = [["家庭", "装"], ["苏打", "水"], ["原味", "苏打水"]]
+
 
 def _products(spark: SparkSession, tables_dir: str, source: str = "products") -> DataFrame:
     return load(spark, tables_dir, source).select("id", "content_name", "channel_id", "store_id")
@@ -28,6 +32,22 @@ def title_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.segment_titles(_products(spark, tables_dir), _dictionary(spark, tables_dir))
 
 
+def title_forced_splits(spark: SparkSession, tables_dir: str, splits: DataFrame | None = None) -> DataFrame:
+    """Title segmentation where listed phrases are split as told before the dictionary applies."""
+    if splits is None:
+        splits = spark.createDataFrame([(p,) for p in FORCED_SPLITS], "pieces array<string>")
+    return T.segment_titles_with_splits(_products(spark, tables_dir), _dictionary(spark, tables_dir), splits)
+
+
+def search_category_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product category whose title terms weigh most for each search keyword."""
+    keywords = search_log_parse(spark, tables_dir).where("keyword is not null").groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("searches"))
+    weights = category_term_weights(spark, tables_dir).select("channelid", "tag", "i")
+    return T.tag_texts(keywords, _dictionary(spark, tables_dir), weights, "keyword").select(
+        "keyword", "searches", "channel_id", "score")
+
+
 def term_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each title term's rarity over all categorised products."""
     return T.term_rarity(_products(spark, tables_dir), _dictionary(spark, tables_dir))

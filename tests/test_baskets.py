@@ -91,3 +91,29 @@ def test_rules_text_export(spark, sf001, scratch_dir):
 def test_support_counts_are_exact(spark):
     items = spark.range(100).selectExpr("'store' area_level", "'s' area_key", "cast(id as string) mykey", "'i' item_id")
     assert B.support_tiers(items, fixed_support=0.07).first()["min_count"] == 7
+
+
+def test_rule_text_fills_every_file(spark, sf001):
+    rows = P.area_rules_text_partitions(spark, sf001, files=10).collect()
+    assert {r.part for r in rows} == set(range(10))
+    other = P.area_rules_text_partitions(spark, sf001, files=3).collect()
+    assert {r.part for r in other} == {0, 1, 2}
+    assert sorted(r.line for r in rows) == sorted(r.line for r in other)
+
+
+def test_companions_come_from_the_nearest_area(spark, sf001):
+    rules = {}
+    for r in P.area_basket_rules(spark, sf001).collect():
+        key = {"store": r.store_id, "district": r.ad_code, "city": r.city_code, "province": r.province_code}[r.area_level]
+        rules.setdefault((r.area_level, key, r.antecedent), []).append((-r.confidence, r.consequent, r.lift))
+    stores = {r.store_id: r for r in spark.read.parquet(f"{sf001}/stores.parquet").collect()}
+    want = {}
+    for r in spark.read.parquet(f"{sf001}/order_lines.parquet").select("store_id", "item_id").distinct().collect():
+        if s := stores.get(r.store_id):
+            for level, key in (("store", s.store_id), ("district", s.ad_code), ("city", s.city_code), ("province", s.province_code)):
+                if found := rules.get((level, key, r.item_id)):
+                    low, item, lift = min(found)
+                    want[r.store_id, r.item_id] = (level, item, -low, lift)
+                    break
+    got = {(r.store_id, r.item_id): tuple(r)[2:] for r in P.store_item_companions(spark, sf001).collect()}
+    assert got == want and want

@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 import regex
 
+from shoplens.operators import terms as T
 from shoplens.plans import reference_sql
 from shoplens.plans import terms as P
 from tests.compare import assert_same_rows
@@ -122,3 +123,22 @@ def test_title_term_counts_match_plain_python(spark, sf001):
     rows = P.title_term_counts(spark, sf001).collect()
     assert {r.term: r.n for r in rows} == dict(want)
     assert [(-r.n, r.term) for r in rows] == sorted((-r.n, r.term) for r in rows)
+
+
+def test_forced_splits_come_before_the_dictionary(spark):
+    products = spark.createDataFrame([("a", "家庭装苏打水"), ("b", "原味苏打水abc"), ("c", "苏打"), ("d", None), ("e", "")],
+                                     "id string, content_name string")
+    words = spark.createDataFrame([("家庭装",), ("苏打水",), ("苏打",), ("原味",)], "term string")
+    splits = spark.createDataFrame([(["家庭", "装"],), (["苏打", "水"],), (["原味", "苏打水"],)], "pieces array<string>")
+    got = {r.id: r.terms for r in T.segment_titles_with_splits(products, words, splits).collect()}
+    assert got == {"a": ["家庭", "装", "苏打", "水"], "b": ["原味", "苏打水", "abc"], "c": ["苏打"], "e": []}
+    plain = {r.id: r.terms for r in T.segment_titles_with_splits(products, words, splits.limit(0)).collect()}
+    assert plain == {r.id: r.terms for r in T.segment_titles(products, words).collect()}
+
+
+def test_texts_get_the_category_that_weighs_most(spark):
+    texts = spark.createDataFrame([("苏打 牛奶", 1), ("牛奶", 2), ("xyz", 3)], "k string, n int")
+    words = spark.createDataFrame([("苏打",), ("牛奶",)], "term string")
+    weights = spark.createDataFrame([("c2", "苏打", 1.5), ("c1", "牛奶", 1.0), ("c2", "牛奶", 1.0)], "channelid string, tag string, i double")
+    got = {r.n: (r.channel_id, r.score) for r in T.tag_texts(texts, words, weights, "k").collect()}
+    assert got == {1: ("c2", 2.5), 2: ("c1", 1.0), 3: (None, None)}
