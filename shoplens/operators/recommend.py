@@ -8,6 +8,8 @@ are ranked so results do not depend on summation order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -261,19 +263,23 @@ def recommend(prefs: DataFrame, measure: str, k_prefs: int = 10, k_neighbours: i
               n_results: int = 10, boolean: bool = False, min_per_user: int = 1,
               max_prefs: int | None = None, threshold: float | None = None, seed: int = 0,
               users: DataFrame | None = None, items: DataFrame | None = None,
-              exclude: DataFrame | None = None, allow: DataFrame | None = None) -> DataFrame:
-    """The whole recommender: ranked candidates (before the list step)."""
+              exclude: DataFrame | None = None, allow: DataFrame | None = None, min_contrib: int = 2,
+              on_similarities: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The whole recommender: ranked candidates (before the list step).
+
+    The preferences feed every step, so they are materialised once.
+    ``on_similarities`` gets the whole similarity table, for instance to export it.
+    """
+    ensure_checkpoint_dir(prefs.sparkSession)
+    prefs = prefs.checkpoint()
     p = prepare_preferences(prefs, boolean=boolean, min_per_user=min_per_user)
     sim_input = p if max_prefs is None else sample_preferences(p, max_prefs, seed)
-    neighbours = item_neighbours(item_similarity(sim_input, measure), k_neighbours, threshold)
+    similarities = item_similarity(sim_input, measure)
+    if on_similarities is not None:
+        similarities = similarities.checkpoint()
+        on_similarities(similarities)
+    neighbours = item_neighbours(similarities, k_neighbours, threshold)
     used = top_preferences(p, k_prefs)
-    cands = score_candidates(p, used, neighbours, boolean=boolean)
+    cands = score_candidates(p, used, neighbours, boolean=boolean, min_contrib=min_contrib)
     cands = restrict_candidates(cands, users, items, exclude, allow)
     return top_recommendations(cands, n_results)
-
-
-def recommend_columns(df: DataFrame, user: str, item: str | None = None) -> DataFrame:
-    """Rename canonical ``user``/``item`` columns back to the caller's names."""
-    out = df.withColumnRenamed("user", user)
-    return out.withColumnRenamed("item", item) if item else out
-

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from shoplens.operators import preferences as U
 from shoplens.session import load
-from shoplens.sources.readers import read_delimited
-from shoplens.sources.writers import write_delimited
+from shoplens.sources.readers import read_delimited, read_table
+from shoplens.sources.writers import write_delimited, write_table
 
 ACTION_COLUMNS = ["action", "request_date", "diffday", "customer_id", "tag_level4_id", "score"]
 
@@ -53,16 +53,15 @@ def preference_model(spark: SparkSession, tables_dir: str, weights: str | Mappin
     text for the recommender.
     """
     w = parse_weights(weights)
-    rows = U.clean_actions(_actions(spark, tables_dir))
-    if clean:
-        rows = U.sigma_clip(rows)
     if stage_dir is not None:
+        rows = U.clean_actions(_actions(spark, tables_dir))
+        if clean:
+            rows = U.sigma_clip(rows)
         staged = U.action_scores(rows, w)
         staged.write.mode("overwrite").partitionBy("action").parquet(stage_dir)
         prefs = U.merge_scores(spark.read.parquet(stage_dir))
     else:
-        prefs = (rows.withColumn("_w", U.weighted_score(w)).filter(F.col("_w").isNotNull())
-                 .groupBy("customer_id", "tag_level4_id").agg(F.sum("_w").alias("score")))
+        prefs = U.build_preferences(_actions(spark, tables_dir), w, clean)
     if output is not None:
         write_delimited(prefs, output)
     return prefs
@@ -132,3 +131,19 @@ def legacy_preference_chain(spark: SparkSession, action_folders: Mapping[str, st
     schema = "customer_id string, tag_level4_id string, score double"
     merged = spark.read.option("sep", "\t").schema(schema).csv(outputs)
     return merged.groupBy("customer_id", "tag_level4_id").agg(F.sum("score").alias("score"))
+
+
+def stage_action_scores(spark: SparkSession, action_tables: Mapping[str, str], staging_table: str,
+                        weights: str | Mapping[str, float] | None = None) -> DataFrame:
+    """Clean and weight each action's catalog table and collect the scores in one staging table.
+
+    Input columns are bound by position (see ``ACTION_TEXT_SCHEMA``).  The
+    first action recreates the staging table and the others are appended, so
+    a second run leaves the same rows.  ``U.merge_scores`` of the staging table gives the preferences.
+    """
+    w = parse_weights(weights)
+    for i, (action, table) in enumerate(action_tables.items()):
+        rows = read_table(spark, table, ACTION_TEXT_SCHEMA).withColumn("action", F.lit(action))
+        scores = U.action_scores(U.sigma_clip(U.clean_actions(rows)), w)
+        write_table(scores, staging_table, "append" if i else "overwrite")
+    return spark.table(staging_table)

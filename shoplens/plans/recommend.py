@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import recommend as R
+from shoplens.operators.preferences import build_preferences
 from shoplens.plans.preferences import preference_model
-from shoplens.session import load
+from shoplens.session import ensure_checkpoint_dir, load, run_folder
 from shoplens.sources.writers import write_delimited
 
 RUN_DATE = "2026-03-31"
@@ -48,17 +51,20 @@ def recommend_job(spark: SparkSession, prefs: DataFrame, measure: str, run_date:
                   with_scores: bool = False, output: str | None = None,
                   users_file: str | None = None, items_file: str | None = None,
                   exclude_file: str | None = None, allow_file: str | None = None,
+                  matrix_output: str | None = None,
                   **options) -> DataFrame:
     """Recommend from ``user, item, score`` preferences with a required measure.
 
     Limits (``k_prefs``, ``k_neighbours``, ``n_results``, ``max_prefs``,
     ``min_per_user``, ``threshold``, ``boolean``) are options; filter files
     hold one id per line, or ``user,item`` pairs for exclude and allow.
-    With ``output`` the lists are written as ``user<TAB>items<TAB>date`` text.
+    With ``output`` the lists are written as ``user<TAB>items<TAB>date`` text,
+    with ``matrix_output`` the item similarities as ``item<TAB>item<TAB>similarity``.
     """
     top = R.recommend(prefs, measure,
                       users=_id_list(spark, users_file, "user"), items=_id_list(spark, items_file, "item"),
                       exclude=_pair_list(spark, exclude_file), allow=_pair_list(spark, allow_file),
+                      on_similarities=matrix_output and (lambda sims: write_delimited(sims, matrix_output)),
                       **options)
     lists = R.recommendation_lists(top, run_date, with_scores=with_scores)
     if output is not None:
@@ -164,3 +170,44 @@ def item_similarity_pearson(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_similarity_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse Euclidean distance of the tags' preference vectors."""
     return _similarity(spark, tables_dir, "euclidean")
+
+
+def item_similarity_matrix_export(spark: SparkSession, tables_dir: str, measure: str = "cooccurrence",
+                                  output: str | None = None) -> DataFrame:
+    """Replace a folder with the whole tag similarity matrix as tab-separated text; read it back."""
+    output = output or os.path.join(run_folder(spark, "similarities"), "lines")
+    write_delimited(_similarity(spark, tables_dir, measure), output)
+    return spark.read.text(output).withColumnRenamed("value", "line")
+
+
+def recommend_boolean_preferences(spark: SparkSession, tables_dir: str, measure: str = "cooccurrence",
+                                  min_per_user: int = 3, **options) -> DataFrame:
+    """Ten new tags per customer from the tags they hold, whatever their scores.
+
+    Customers with fewer than ``min_per_user`` tags count nowhere.  One
+    neighbouring tag is enough to recommend another.
+    """
+    return item_recommendations(spark, tables_dir, measure, boolean=True, min_per_user=min_per_user,
+                                min_contrib=1, **options)
+
+
+def recommendation_holdout_quality(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-25",
+                                   measure: str = "cooccurrence") -> DataFrame:
+    """How many tags that customers take up from ``cutoff`` on were recommended from their earlier actions."""
+    ensure_checkpoint_dir(spark)
+    actions = load(spark, tables_dir, "tag_actions")
+    prefs = R.as_prefs(build_preferences(actions.where(F.col("request_date") < cutoff)),
+                       "customer_id", "tag_level4_id").checkpoint()
+    lists = recommend_job(spark, prefs, measure)
+    later = actions.where((F.col("request_date") >= cutoff) & F.col("tag_level4_id").isNotNull()).select(
+        F.col("customer_id").alias("user"), F.col("tag_level4_id").alias("item")).distinct()
+    relevant = later.join(prefs, ["user", "item"], "left_anti").withColumn("relevant", F.lit(1))
+    offered = lists.select("user", F.explode("items").alias("item"), F.lit(1).alias("offered"))
+    hit = F.col("relevant").isNotNull() & F.col("offered").isNotNull()
+    users = relevant.join(offered, ["user", "item"], "full").groupBy("user").agg(
+        F.count("offered").alias("offered"), F.count("relevant").alias("relevant"), F.count_if(hit).alias("hits"))
+    total = users.where("offered > 0 and relevant > 0").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
+            ("offered", "recommended"), ("relevant", "relevant"), ("hits", "hits"))])
+    return total.select("*", F.try_divide("hits", "recommended").alias("precision"),
+                        F.try_divide("hits", "relevant").alias("recall"))

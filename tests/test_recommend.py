@@ -109,3 +109,40 @@ def test_close_similarities_rank_by_value(spark):
     sims = spark.createDataFrame([("x", "a", 1 / 40002), ("x", "b", 1 / 40001)], "item_a string, item_b string, similarity double")
     best = item_neighbours(sims, k=1).where("item = 'x'").collect()
     assert [r["neighbour"] for r in best] == ["b"]
+
+
+def test_similarity_matrix_text_gives_the_matrix_back(spark, sf0001, scratch_dir):
+    want = {(r.item_a, r.item_b): r.similarity for r in P.item_similarity_cooccurrence(spark, sf0001).collect()}
+    lines = [r.line.split("\t") for r in P.item_similarity_matrix_export(spark, sf0001).collect()]
+    assert {(a, b): float(s) for a, b, s in lines} == want and len(lines) == len(want)
+    assert all("." in s and "E" not in s for _, _, s in lines)
+    P.item_recommendations(spark, sf0001, matrix_output=f"{scratch_dir}/matrix").count()
+    assert spark.read.text(f"{scratch_dir}/matrix").count() == len(want)
+
+
+def test_boolean_recommendations_match_plain_counting(spark, sf0001):
+    held = {}
+    for r in P.customer_prefs(spark, sf0001).collect():
+        held.setdefault(r.user, set()).add(r.item)
+    held = {u: items for u, items in held.items() if len(items) >= 3}
+    both = {}
+    for items in held.values():
+        for a in items:
+            for b in items - {a}:
+                both.setdefault(a, {}).setdefault(b, 0)
+                both[a][b] += 1
+    near = {a: dict(sorted(n.items(), key=lambda e: (-e[1], e[0]))[:100]) for a, n in both.items()}
+    want = {}
+    for user, items in held.items():
+        scores = {i: s for i, n in near.items() if i not in items and (s := sum(n.get(j, 0) for j in items))}
+        if scores:
+            want[user] = sorted(scores, key=lambda i: (-scores[i], i))[:10]
+    assert {r.customer_id: r["items"] for r in P.recommend_boolean_preferences(spark, sf0001).collect()} == want
+
+
+def test_holdout_quality_counts_later_tags(spark, sf001):
+    row = P.recommendation_holdout_quality(spark, sf001).first()
+    assert 0 < row.hits <= min(row.recommended, row.relevant)
+    assert row.precision == row.hits / row.recommended and row.recall == row.hits / row.relevant
+    none = P.recommendation_holdout_quality(spark, sf001, cutoff="2999-01-01").first()
+    assert tuple(none) == (0, 0, 0, 0, None, None)
