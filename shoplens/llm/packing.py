@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import BATCH_BYTES, number_within, settle
 from shoplens.session import ship_code
 
-#: Words whose ids a generation of a task's store keeps.
-KEPT_WORDS = 200_000
+#: Words whose ids a generation of a worker's store keeps (about 200 bytes each).
+KEPT_WORDS = 600_000
 Pattern = tuple[tuple[int, int], ...]
 
 
@@ -32,7 +33,7 @@ class WordTokenizer:
     """Token ids of texts under a tokenizer that ignores case and drops white space.
 
     The ids of words are kept in two generations, so that frequent words
-    outlast a full store and are tokenised once in a task.
+    outlast a full store and are tokenised once in a worker process.
     """
 
     def __init__(self, definition: str):
@@ -45,7 +46,7 @@ class WordTokenizer:
                        if self._encode([b"ab" + m, b"the" + m]) == [x + self._encode([m])[0] for x in self._encode([b"ab", b"the"])]}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        coded = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False) if words else []
+        coded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False) if words else []
         return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
 
     def _learn(self, words: set[bytes]) -> None:
@@ -75,6 +76,12 @@ class WordTokenizer:
             yield b"".join(map(self._ids.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this worker process, which keeps its words from one task to the next."""
+    return WordTokenizer(definition)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Cut each document's token ids, followed by ``end_id``, into pieces of at most ``max_tokens``.
 
@@ -91,7 +98,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end
     end, step = np.array([end_id], dtype="<u4").tobytes(), 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, rows, held = WordTokenizer(definition.value), [], 0
+        coder, rows, held = worker_tokenizer(definition.value), [], 0
         for batch in batches:
             texts = (t.as_py() for t in batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), coder.encode(texts)):
