@@ -15,10 +15,14 @@ from shoplens.llm.tables import settle
 WINDOW = 8
 #: Literal words that a window needs: templates of placeholders alone say nothing.
 LITERALS = 4
+#: Windows in one alignment that are a leak in an item of any length: a passage of 20 words.
+LONG_RUN = 13
 #: Benchmark windows that a join may broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 #: Marks a name between rewriting steps; control characters don't occur inside words.
 _MARK = "\x01"
+#: What may stand between the digits of one number: 1,000 or 3.5.
+_SEPARATORS = ".,'\u2019\u00a0\u202f"
 #: Units of measure and currencies, as whole lower-case words.
 UNITS = ("mm cm dm m km in ft yd mi mg g kg t oz lb lbs ml cl dl l gal ms s sec min h hr hrs hour hours day days week weeks month months "
          "year years minute minutes second seconds meter meters metre metres mile miles inch inches foot feet pound pounds gram grams "
@@ -26,18 +30,19 @@ UNITS = ("mm cm dm m km in ft yd mi mg g kg t oz lb lbs ml cl dl l gal ms s sec
 
 
 def tokens(text: Column) -> Column:
-    """Words of a text without punctuation; those that look like names carry a mark.
+    """Words of a text without punctuation, except inside numbers; those that look like names carry a mark.
 
     A name is a capitalised word that follows a word or a comma, so not the first of a sentence.
     """
     named = F.regexp_replace(text, r"([\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", "$1" + _MARK)
-    return F.split(F.trim(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}" + _MARK + r"]+", " ")), " ")
+    between = rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARK}{_SEPARATORS}]+|(?<!\p{{N}})[{_SEPARATORS}]+|[{_SEPARATORS}]+(?!\p{{N}})"
+    return F.split(F.trim(F.regexp_replace(named, between, " ")), " +")
 
 
 def template(words: Column) -> Column:
     """The words joined by spaces, with placeholders for numbers, units after them, and names."""
     text = F.regexp_replace(F.array_join(words, " "), _MARK + "[^ ]+", "<name>")
-    text = F.regexp_replace(F.lower(text), r"(^| )\p{N}+(?= |$)", "$1<number>")
+    text = F.regexp_replace(F.lower(text), rf"(^| )\p{{N}}+(?:[{_SEPARATORS}]\p{{N}}+)*+(?= |$)", "$1<number>")
     text = F.regexp_replace(text, "(<number> )(?:" + "|".join(UNITS.split()) + ")(?= |$)", "$1<unit>")
     return F.split(text, " ")
 
@@ -56,9 +61,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     Returns one row for each pair: ``key``, item_id, n_windows long (distinct
     item windows found), share double (of the item's windows), first_word int
-    (where the first match starts in the document) and reworded boolean (some
-    value was exchanged).  A pair counts if at least ``least_share`` of the
-    item's windows follow each other as in the item, with consistent values.
+    (where the longest match starts in the document) and reworded boolean (some
+    window is there only with exchanged values).  Matches count together, also
+    where words were put in or left out between them, if each has consistent
+    values.  A pair counts if they hold at least ``least_share`` of the item's
+    windows, or if one match has ``LONG_RUN`` windows.
     Clean documents give no row; items under eight words and null texts match nothing.
     """
     own = _windows(benchmark.select("item_id", "text").distinct())
@@ -76,15 +83,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     slots = F.filter(F.zip_with("item_shape", F.arrays_zip("item_words", "words"), lambda s, w: F.when(
         s.startswith("<"), F.struct(s.alias("kind"), w["item_words"].alias("was"), w["words"].alias("now")))), lambda x: x.isNotNull())
     runs = pairs.withColumn("slots", slots).groupBy(key, "item_id", "shift").agg(
-        F.countDistinct("item_at").alias("n_windows"), F.min("at").alias("first_word"),
+        F.array_sort(F.collect_set("item_at")).alias("places"), F.min("at").alias("first_word"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: F.struct(x["kind"], x["was"]))))
-    best = runs.where(consistent).withColumn("reworded", F.exists("slots", lambda x: x["was"] != x["now"])).groupBy(key, "item_id").agg(
-        F.max(F.struct("n_windows", (-F.col("first_word")).alias("before"), "reworded")).alias("run"))
-    share = F.col("run.n_windows") / F.col("windows")
-    return best.join(hint(sizes), "item_id").where(share >= least_share).select(
-        key, "item_id", F.col("run.n_windows").alias("n_windows"), share.alias("share"), (-F.col("run.before")).alias("first_word"),
-        F.col("run.reworded").alias("reworded"))
+    as_written = ~F.exists("slots", lambda x: x["was"] != x["now"])
+    together = lambda places: F.size(F.array_distinct(F.flatten(F.collect_set(places))))
+    best = runs.where(consistent).groupBy(key, "item_id").agg(
+        together(F.col("places")).alias("n_windows"), together(F.when(as_written, F.col("places"))).alias("n_as_written"),
+        F.max(F.struct(F.size("places").alias("length"), (-F.col("first_word")).alias("before"))).alias("run"))
+    share = F.col("n_windows") / F.col("windows")
+    return best.join(hint(sizes), "item_id").where((share >= least_share) | (F.col("run.length") >= LONG_RUN)).select(
+        key, "item_id", F.col("n_windows").cast("long").alias("n_windows"), share.alias("share"), (-F.col("run.before")).alias("first_word"),
+        (F.col("n_as_written") < F.col("n_windows")).alias("reworded"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -175,3 +175,13 @@ def test_reworded_questions_are_found(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, other.format(20)), (2, other.format(21)), (3, "the shop is old"), (4, None)], "doc_id long, text string")
     assert [(r["doc_id"], r["reworded"]) for r in templates.find_contamination(docs, items).collect()] == [(1, True)]
     assert templates.drop_contaminated(odd_docs, items).count() == 9 and templates.find_contamination(no_docs, items).count() == 0
+
+
+def test_edited_and_partial_items_are_found(spark):
+    # a made-up item of 59 words
+    words = [f"{a}{b}" for a in ("ba", "de", "fi", "go", "ka", "le") for b in ("m", "n", "r", "s", "t", "x", "z", "lo", "mi", "pu")][:59]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "The old farm sold 1,000 eggs to the small shop near the river")], "item_id long, text string")
+    texts = [" ".join([*words[:20], "and", *words[20:40], "also", *words[40:]]), " ".join(words[10:32]), " ".join(words[10:22]),
+             "The old farm sold 500 eggs to the small shop near the river", "The old farm sold 1,000 eggs to the small shop near the river"]
+    found = templates.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found.collect()} == {(0, 1, False), (1, 1, False), (3, 2, True), (4, 2, False)}
