@@ -102,7 +102,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Decides by text: repeated and null ids do no harm, and null texts stay.
     """
-    key = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    held = find_contamination(docs.select(key.alias("text_key"), "text"), benchmark, "text_key").select("text_key").distinct()
-    marked = docs.withColumn("text_key", key) if "text_key" not in docs.columns else docs
-    return marked.join(held, "text_key", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    held = docs.select(doc, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_key"), "text")
+    found = find_contamination(held.select("text_key", "text"), benchmark, "text_key").select("text_key").distinct()
+    return held.drop("text").join(found, "text_key", "left_anti").select("doc.*")

@@ -185,3 +185,10 @@ def test_edited_and_partial_items_are_found(spark):
              "The old farm sold 500 eggs to the small shop near the river", "The old farm sold 1,000 eggs to the small shop near the river"]
     found = templates.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
     assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found.collect()} == {(0, 1, False), (1, 1, False), (3, 2, True), (4, 2, False)}
+
+
+def test_leaks_are_dropped_beside_any_columns(spark):
+    text = " ".join(WORDS)
+    docs = spark.createDataFrame([(1, text, "a"), (2, "Something else", "b"), (3, None, None)], "doc_id long, text string, text_key string")
+    kept = templates.drop_contaminated(docs, docs.where("doc_id = 1").select(F.col("doc_id").alias("item_id"), "text"))
+    assert sorted(map(tuple, kept.collect())) == [(2, "Something else", "b"), (3, None, None)] and kept.columns == docs.columns
