@@ -8,9 +8,10 @@ highest total; its blocks are the main text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,6 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_PART = re.compile(r"[a-z]+")
 
 #: Tags that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong "
@@ -32,12 +32,17 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to the article, also inside it.
 APART = frozenset("aside button dialog footer form menu nav select".split())
-#: Words in a class, id or role that mark such elements.
+#: Classes, ids and roles that mark such elements.
 APART_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent disqus footer menu nav navbar navigation newsletter notice popup promo promotion related "
                         "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that mark a page's article.
 ARTICLE = ("article", "main")
+#: Elements that are never set apart, whatever their class.
+KEPT = frozenset(("html", "body", *ARTICLE))
+#: Elements whose end tag closes no block around it.
+PHRASES = INLINE | {"p"}
+HEADINGS = frozenset("h1 h2 h3".split())
 
 Token = tuple[str, str, bool]
 
@@ -51,8 +56,8 @@ def tokens(html: str) -> Iterator[Token]:
     for m in _TOKEN.finditer(html):
         if name := m[3]:
             name = name.lower()
-            words = {w for v in _NAMES.findall(m[4]) for w in _PART.findall(v.lower())} if m[4] and not m[2] else ()
-            yield m[2] + name, "", not m[2] and name not in VOID and (name in APART or not APART_NAMES.isdisjoint(words))
+            names = {w for v in _NAMES.findall(m[4]) for w in v.strip("\"'").lower().split()} if m[4] and not m[2] else ()
+            yield m[2] + name, "", not m[2] and name not in VOID and name not in KEPT and (name in APART or not APART_NAMES.isdisjoint(names))
         elif not m[0].startswith("<") or m[0] == "<":
             yield "", m[0], False
 
@@ -98,24 +103,53 @@ def learn_weights(pages: list[str], passes: int = 10) -> dict[str, float]:
     return weights
 
 
+def _ends(page: list[Token]) -> dict[int, int]:
+    """Where each element is closed, by its own end tag or that of an element around it."""
+    ends, opened, places, blocks = {}, [], defaultdict(list), [-1]
+    for at, (kind, _, _) in enumerate(page):
+        if kind.startswith("/"):
+            if (found := places[kind[1:]]) and (kind[1:] not in PHRASES or found[-1] >= blocks[-1]):
+                for _ in range(len(opened) - found[-1]):
+                    ends[opened[-1]] = at
+                    places[page[opened.pop()][0]].pop()
+                    if blocks[-1] == len(opened):
+                        blocks.pop()
+        elif kind and kind not in VOID:
+            places[kind].append(len(opened))
+            if kind not in PHRASES:
+                blocks.append(len(opened))
+            opened.append(at)
+    return ends
+
+
+def _without_apart(page: list[Token]) -> list[Token]:
+    """The page without what stands apart from its article.
+
+    A form, or an element with a telling class, may also wrap the article.  It
+    does if it holds the page's main or else first article element; on pages
+    without one, if it holds most words and no heading comes before it.
+    """
+    if not any(apart for _, _, apart in page):
+        return page
+    ends = _ends(page)
+    first = {kind: at for at, (kind, _, _) in reversed([*enumerate(page)])}
+    article = first.get("main", first.get("article"))
+    heading = min((first[k] for k in HEADINGS if k in first), default=len(page))
+    words = [0, *accumulate(0 if kind else len(text.split()) for kind, text, _ in page)]
+    kept, at = [], 0
+    while at < len(page):
+        kind, _, apart = page[at]
+        kept.append(page[at])
+        end = ends.get(at, len(page))
+        if apart and (kind == "form" or kind not in APART):
+            apart = not (at < article < end if article is not None else at < heading and 2 * (words[end] - words[at]) > words[-1])
+        at = end if apart else at + 1
+    return kept
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The article's blocks, joined by an empty line; empty if the page has no words."""
-    page, inside = [], []  # inside: open elements since one that stands apart
-    for token in tokens(html or ""):
-        kind, _, apart = token
-        if inside:
-            if kind == "/" + inside[-1]:
-                inside.pop()
-            elif kind.startswith("/") and kind[1:] in inside:
-                del inside[inside.index(kind[1:]):]
-            elif kind and kind[0] != "/" and kind not in VOID:
-                inside.append(kind)
-            if not inside:
-                page.append(token)
-        else:
-            page.append(token)
-            if apart:
-                inside.append(kind)
+    page = _without_apart(list(tokens(html or "")))
     start, end = best_run(_scores(page, weights))
     blocks, now = [], []
     for kind, text, _ in [*page[start:end], ("p", "", False)]:

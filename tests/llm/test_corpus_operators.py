@@ -192,3 +192,14 @@ def test_leaks_are_dropped_beside_any_columns(spark):
     docs = spark.createDataFrame([(1, text, "a"), (2, "Something else", "b"), (3, None, None)], "doc_id long, text string, text_key string")
     kept = templates.drop_contaminated(docs, docs.where("doc_id = 1").select(F.col("doc_id").alias("item_id"), "text"))
     assert sorted(map(tuple, kept.collect())) == [(2, "Something else", "b"), (3, None, None)] and kept.columns == docs.columns
+
+
+def test_wrappers_of_the_article_are_kept():
+    body = " ".join(WORDS)
+    weights = dict.fromkeys(("h1", "/h1", "p", "/p"), -0.1)
+    inner = f"<div class='comments'>Nice</div><h1>Birds</h1><p>{body}</p>"
+    for page in (f"<body class='right-sidebar nav-below-header sidebar'><article class='post has-comments comments'>{inner}</article></body>",
+                 f"<body><p>Shop</p><form id=all><nav>Home</nav>{inner}</form></body>",
+                 f"<div class='widget'><main>{inner}</main></div>", f"<div class='no-sidebar'>{inner}</div>"):
+        assert main_text.main_text(page, weights) == f"Birds\n\n{body}", page
+    assert main_text.main_text(f"<h1>Birds</h1><p>Short text here now.</p><div id='comments'><p>{body}</p></div>", weights) == "Birds\n\nShort text here now."
