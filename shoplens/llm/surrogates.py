@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import settle
 
+#: Titles that names follow.
+TITLES = (r"(?:Mrs?|Ms|Mx|Miss|Madam|Sir|Dra?|Doctora?|Prof|Professor|Herr|Frau|Madame|Monsieur|Mme|Mlle|Mademoiselle|Señora?|Señorita|Sra?|Srta"
+          r"|Господин|Госпожа|Доктор|Профессор)")
 #: What is detected, by kind.  Each pattern starts where no word or number goes on, so that a scan stays linear.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -21,9 +24,9 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
              r"|(?<![\p{L}\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
     "number": r"(?<![\p{L}\p{N}.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Madame|Monsieur|Mme|Señora?|Sra?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?<!\p{{L}})(?:{TITLES}\.? )++\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
-FEMALE_TITLE = r"^(Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
+FEMALE_TITLE = r"^(Mrs|Ms|Miss|Madam|Dra|Doctora|Frau|Mme|Mlle|Mademoiselle|Señora|Señorita|Sra|Srta|Госпожа)"
 #: Given names by script and gender.
 GIVEN = {
     ("latin", "female"): ["Ada", "Clara", "Dora", "Elena", "Greta", "Helena", "Ida", "Julia", "Lena", "Marta", "Nina", "Olga", "Paula", "Rosa", "Sofia", "Vera"],
@@ -63,9 +66,15 @@ def _kind(value: Column) -> Column:
                   F.when(value.contains("@"), "email"))
 
 
+def _untitled(value: Column) -> Column:
+    """A name without the titles before it."""
+    return F.regexp_replace(value, rf"^(?:{TITLES}\.? )+", "")
+
+
 def _name(value: Column, key: str, attempt: Column) -> Column:
-    """The title as it is, then a given name of its gender and a surname that depends on the surname alone."""
-    parts = F.split(value, " ")
+    """The titles as they are, then a given name of their gender and a surname that depends on the surname alone."""
+    parts = F.split(_untitled(value), " ")
+    titles = F.regexp_extract(value, rf"^(?:{TITLES}\.? )+", 0)
     hashed = lambda part: F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), part), 512)
 
     def written(script: str) -> Column:
@@ -73,8 +82,8 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         # each attempt adds a syllable, so that there are always enough surnames
         surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.element_at(syllables, _digit(code, i) + 1)), ""))
-        given = [F.element_at(F.array(*map(F.lit, GIVEN[script, g])), _digit(hashed(F.element_at(parts, 2)), 0) + 1) for g in ("female", "male")]
-        return F.concat_ws(" ", F.element_at(parts, 1), F.when(F.size(parts) > 2, F.when(value.rlike(FEMALE_TITLE), given[0]).otherwise(given[1])), surname)
+        given = [F.element_at(F.array(*map(F.lit, GIVEN[script, g])), _digit(hashed(F.element_at(parts, 1)), 0) + 1) for g in ("female", "male")]
+        return F.concat(titles, F.concat_ws(" ", F.when(F.size(parts) > 1, F.when(value.rlike(FEMALE_TITLE), given[0]).otherwise(given[1])), surname))
 
     return F.when(value.rlike(r"\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
 
@@ -123,11 +132,28 @@ def build_surrogates(values: DataFrame, key: str) -> DataFrame:
         now = settle(drawn(marked.select("value", "kind", (F.col("attempt") + again.cast("int")).alias("attempt"))), "surrogates")
 
 
+def _with_stand_ins(text: Column, pattern: Column | str, stand_ins: Column) -> Column:
+    """``text`` with the places that the pattern finds replaced, in their order."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), stand_ins, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
+def _name_parts(names: Column) -> Column:
+    """(real, stand_in) of each full name, and of each of its words, in a list of detected names with titles."""
+    def parts(x: Column) -> Column:
+        real, stand_in = _untitled(x["value"]), _untitled(x["surrogate"])
+        words = F.zip_with(F.split(real, " "), F.split(stand_in, " "), lambda a, b: F.struct(a.alias("real"), b.alias("stand_in")))
+        return F.concat(F.array(F.struct(real.alias("real"), stand_in.alias("stand_in"))), words)
+
+    # full names first, so that they are found before their parts
+    return F.array_sort(F.flatten(F.transform(names, parts)), lambda a, b: F.length(b["real"]) - F.length(a["real"]))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected value in ``text`` replaced by its stand-in, and ``n_replaced`` int.
 
     Detects e-mail and IP addresses, phone numbers, card and account numbers,
-    keys, and names after a title.  Null texts stay null; all other columns
+    keys, and names after a title; other mentions of such a name in the same
+    text, in full or in part, get the matching part of its stand-in.  Null texts stay null; all other columns
     are kept (an existing column n_replaced is replaced).  Equal texts are looked up once.
     """
     found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
@@ -136,12 +162,23 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
                    .groupBy("same").agg(F.first("found").alias("found")), "personal-data")
     places = lists.select("same", F.posexplode("found").alias("at", "value"))
     mapping = build_surrogates(places.select("value").distinct(), key)
-    stand_ins = places.join(mapping, "value").groupBy("same").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("stand_ins"))
+    by_text = places.join(mapping, "value").groupBy("same").agg(F.array_sort(F.collect_list(F.struct("at", "value", "kind", "surrogate"))).alias("found"))
+    stand_ins = by_text.select("same", F.transform("found", lambda x: x["surrogate"]).alias("stand_ins"),
+                               _name_parts(F.filter("found", lambda x: x["kind"] == "name")).alias("parts")).select(
+        "same", "stand_ins", F.transform("parts", lambda x: x["real"]).alias("real"), F.transform("parts", lambda x: x["stand_in"]).alias("part"))
     names = [c for c in docs.columns if c != "n_replaced"]
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), F.col(text).alias("text"), same.alias("same"))
+    mention = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.array_distinct("real"), "|"), F.lit(r")(?!\p{L})"))
+
+    def renamed(between: Column) -> Column:
+        found = F.regexp_extract_all(between, mention, F.lit(0))
+        parts = F.transform(found, lambda x: F.element_at("part", F.array_position("real", x).cast("int")))
+        return F.struct(_with_stand_ins(between, mention, parts).alias("text"), F.size(found).alias("n"))
+
     between = F.split("text", _ANY, -1)
-    rebuilt = F.array_join(F.zip_with(between, "stand_ins", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return held.join(stand_ins, "same", "left").select(
+    pieces = F.when(F.size("real") > 0, F.transform(between, renamed)).otherwise(
+        F.transform(between, lambda x: F.struct(x.alias("text"), F.lit(0).alias("n"))))
+    rebuilt = F.array_join(F.zip_with("pieces", "stand_ins", lambda a, b: F.concat(a["text"], F.coalesce(b, F.lit("")))), "")
+    return held.join(stand_ins, "same", "left").withColumn("pieces", F.when(F.col("stand_ins").isNotNull(), pieces)).select(
         *[F.when(F.col("stand_ins").isNull(), F.col("text")).otherwise(rebuilt).alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in names],
-        F.coalesce(F.size("stand_ins"), F.lit(0)).alias("n_replaced"))
+        F.coalesce(F.size("stand_ins") + F.aggregate("pieces", F.lit(0), lambda n, x: n + x["n"]), F.lit(0)).alias("n_replaced"))

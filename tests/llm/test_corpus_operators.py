@@ -203,3 +203,16 @@ def test_wrappers_of_the_article_are_kept():
                  f"<div class='widget'><main>{inner}</main></div>", f"<div class='no-sidebar'>{inner}</div>"):
         assert main_text.main_text(page, weights) == f"Birds\n\n{body}", page
     assert main_text.main_text(f"<h1>Birds</h1><p>Short text here now.</p><div id='comments'><p>{body}</p></div>", weights) == "Birds\n\nShort text here now."
+
+
+def test_later_mentions_get_the_same_stand_in(spark):
+    # made-up people
+    text = "Mr. John Smith called. John Smith said so, and Smith left; John's Smithy stays. Herr Dr. Weber met Prof. Ada Stone. Stone and Weber agreed."
+    docs = spark.createDataFrame([(1, text), (2, "Smith and a@b.org")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    words = got[1]["text"].replace(".", "").replace(",", "").replace("'s", "").split()
+    given, surname, weber, stone = words[1], words[2], words[16], words[20]
+    assert got[1]["text"] == (f"Mr. {given} {surname} called. {given} {surname} said so, and {surname} left; {given}'s Smithy stays. "
+                              f"Herr Dr. {weber} met Prof. {words[19]} {stone}. {stone} and {weber} agreed.")
+    assert not {"John", "Smith", "Weber", "Stone"} & {given, surname, weber, stone} and got[1]["n_replaced"] == 8
+    assert got[2]["text"].startswith("Smith and ") and got[2]["n_replaced"] == 1
