@@ -301,7 +301,7 @@ def ftrl_weights(z: np.ndarray, n: np.ndarray, cfg: OnlineConfig) -> np.ndarray:
     return np.where(np.abs(z) < cfg.l1, 0.0, w)
 
 
-def sigmoid(margin: float) -> float:
+def logistic(margin: float) -> float:
     """Logistic function without overflow at either end."""
     e = math.exp(-abs(margin))
     return 1.0 / (1.0 + e) if margin >= 0 else e / (1.0 + e)
@@ -316,7 +316,7 @@ def online_pass(x: np.ndarray, y: np.ndarray, state: dict, cfg: OnlineConfig, ep
         xi = x[i]
         if cfg.solver == "ftrl":
             theta = ftrl_weights(z, n, cfg)
-        p = sigmoid(float(theta @ xi))
+        p = logistic(float(theta @ xi))
         g = (p - y[i]) * xi
         if cfg.solver == "ftrl":
             s = (np.sqrt(n + g * g) - np.sqrt(n)) / cfg.alpha
@@ -332,7 +332,7 @@ def online_pass(x: np.ndarray, y: np.ndarray, state: dict, cfg: OnlineConfig, ep
             raise ValueError(f"unknown solver {cfg.solver!r}")
         if scores is not None:
             learned = ftrl_weights(z, n, cfg) if cfg.solver == "ftrl" else theta
-            scores.append(sigmoid(float(learned @ xi)))
+            scores.append(logistic(float(learned @ xi)))
     if cfg.solver == "ftrl":
         theta = ftrl_weights(z, n, cfg)
     return {"theta": theta, "z": z, "n": n}

@@ -129,7 +129,7 @@ def test_outputs_of_open_jobs(spark, sf0001):
 def test_progressive_scores_follow_learning(spark):
     import numpy as np
 
-    from shoplens.operators.classify import OnlineConfig, progressive_scores, sigmoid
+    from shoplens.operators.classify import OnlineConfig, logistic, progressive_scores
 
     # made up for the test: one shard, so that the order is the seeded one of all rows
     rows = spark.createDataFrame([(str(i), [1.0, i / 10], float(i % 3 == 0)) for i in range(30)], "id string, features array<double>, label double")
@@ -139,6 +139,6 @@ def test_progressive_scores_follow_learning(spark):
     theta = np.zeros(2)
     for r in ordered:
         x = np.array(r["features"])
-        theta = theta - cfg.alpha * (sigmoid(float(theta @ x)) - r["label"]) * x
-        assert abs(got[r["id"]] - sigmoid(float(theta @ x))) < 1e-12
-    assert sigmoid(-1e6) == 0.0 and sigmoid(1e6) == 1.0
+        theta = theta - cfg.alpha * (logistic(float(theta @ x)) - r["label"]) * x
+        assert abs(got[r["id"]] - logistic(float(theta @ x))) < 1e-12
+    assert logistic(-1e6) == 0.0 and logistic(1e6) == 1.0
