@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import context_tree, language, main_text, packing, quality_model, quality_rules, sharding, simhash, surrogates, templates
+from shoplens.llm import (context_tree, language, main_text, packing, quality_model, quality_rules, repetition, sharding, simhash, surrogates,
+                          templates)
 from shoplens.llm.tables import fold
 from shoplens.session import load
 
@@ -87,3 +88,17 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "do
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return templates.find_contamination(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and checksums of all runs and of the text left."""
+    found = repetition.collapse_runs(docs)
+    # the longest run; of equal ones the first, then the one with the smallest period
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("within"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = F.col("best.length"), -F.col("best.within")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
