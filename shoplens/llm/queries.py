@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (context_tree, language, main_text, packing, quality_model, quality_rules, repetition, sharding, simhash, surrogates,
-                          templates)
+from shoplens.llm import (context_tree, language, main_text, packing, quality_model, quality_rules, repeats, repetition, sharding,
+                          simhash, surrogates, templates)
 from shoplens.llm.tables import fold
 from shoplens.session import load
 
@@ -102,3 +102,10 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.before")).alias("start"), length.alias("length"),
         period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur before."""
+    found = repeats.remove_repeats(load(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

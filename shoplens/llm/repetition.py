@@ -53,14 +53,14 @@ class Agreement:
         if len(text):
             keys.insert(0, text[np.minimum(places, len(text) - 1)])
         order = np.lexsort(keys[::-1])
-        rank, tied = _ranks(order, [k[order] for k in keys], np.zeros(len(order), dtype=np.int64))
+        rank, tied = group_ranks(order, [k[order] for k in keys], np.zeros(len(order), dtype=np.int64))
         levels, step = [rank], len(COVER)
         while len(tied):
             after = np.where(tied + step < len(rank), rank[np.minimum(tied + step, len(rank) - 1)], -1)
             order = np.lexsort([after, rank[tied]])
             tied, after = tied[order], after[order]
             now = rank.copy()
-            now[tied], still = _ranks(np.arange(len(tied)), [rank[tied], after], rank[tied])
+            now[tied], still = group_ranks(np.arange(len(tied)), [rank[tied], after], rank[tied])
             rank, tied, step = now, tied[still], 2 * step
             levels.append(rank)
         return rank, levels
@@ -109,7 +109,7 @@ class Agreement:
         return found
 
 
-def _ranks(places: np.ndarray, keys: list[np.ndarray], base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def group_ranks(places: np.ndarray, keys: list[np.ndarray], base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of sorted rows, the same for equal keys, and the places that share theirs.
 
     A rank is the number of rows before its group; within rows that had the
