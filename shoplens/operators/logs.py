@@ -36,6 +36,21 @@ _TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 _NUMBER_MARK = "\ufdd0"
 #: The next number outside strings, after everything that stands before it.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: A date and a time of day in brackets.
+_BRACKETS = r"\[(\d{4}-\d{2}-\d{2}) +(\d{2}:\d{2}:\d{2})[^\]]*\]"
+#: Objects and arrays nested in each other that a pattern follows.
+_DEPTH = 12
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _nested(depth: int) -> str:
+    """Pattern of a JSON object or array up to a depth."""
+    inner = f"|{_nested(depth - 1)}" if depth > 1 else ""
+    return rf'(?>[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}])'
+
+
+_NESTED = _nested(_DEPTH)
+_VALUE = rf'(?:{_STRING}|{_NESTED}|[^"\[\]{{}},]++)'
 
 
 def is_json_object(variant: Column) -> Column:
@@ -48,6 +63,15 @@ def json_string(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.to_json(F.array(text)), r"^\[", ""), r"\]$", "")
 
 
+def json_as_written(payload: Column, key: str, parsed: Column) -> Column:
+    """The object or array under a top-level key with its own spacing and number spellings.
+
+    Other values, and those nested deeper than ``_DEPTH``, are ``parsed``.
+    """
+    written = F.regexp_extract(payload, rf'^\s*\{{\s*(?:{_STRING}\s*:\s*{_VALUE}\s*,\s*)*"{key}"\s*:\s*({_NESTED})\s*[,}}]', 1)
+    return F.when(written != "", written).otherwise(parsed)
+
+
 def strip_keys(payload: Column, keys: list[str] = ENVELOPE_KEYS) -> Column:
     """The JSON object without ``keys``, keys sorted, compact, values kept.
 
@@ -149,39 +173,42 @@ def parse_gateway_log(lines: DataFrame, marker: str = GATEWAY_MARKER, app_marker
                       col: str = "value") -> DataFrame:
     """Flatten gateway request lines into request rows with device attributes.
 
-    The marker test runs before any parsing.  The payload after the marker's
-    first occurrence must be a JSON object with a non-empty header user agent.
+    The marker test runs before any parsing.  A date and time in brackets must
+    stand before the marker's first occurrence, and a JSON object with a
+    non-empty header user agent after it.
     """
     v = F.col(col)
     marked = lines.filter(F.contains(v, F.lit(marker)))
     pos = F.instr(v, marker)
     payload = F.trim(F.substr(v, pos + F.lit(len(marker))))
-    ts = F.regexp_extract(v, r"^\s*\[([^\]]*)\]", 1)
+    before = F.substr(v, F.lit(1), pos - 1)
     schema = ("header struct<storeid:string, `user-agent`:string, referer:string, "
-              "`x-requested-with`:string>, Body string, url string, params string, route string, "
+              "`x-requested-with`:string, apptypeplatform:string>, Body string, url string, params string, route string, "
               "customer string, mdop string, adtag string")
     parsed = (marked.withColumn("_payload", payload)
+              .withColumn("_date", F.regexp_extract(before, _BRACKETS, 1)).withColumn("_time", F.regexp_extract(before, _BRACKETS, 2))
+              .filter(F.col("_time") != "")
               .filter(is_json_object(F.try_parse_json(F.col("_payload"))))
-              .withColumn("_j", F.from_json(F.col("_payload"), schema))
-              .withColumn("_ts", ts))
+              .withColumn("_j", F.from_json(F.col("_payload"), schema)))
     h = F.col("_j.header")
     ua = h.getField("user-agent")
     raw_body = F.col("_j.Body")
     body_ok = F.when(raw_body.isNotNull() & (F.trim(raw_body) != "") & ~raw_body.isin("null", "NULL"), raw_body)
-    params = F.col("_j.params")
+    params = F.when(F.col("_j.params").isNotNull(), json_as_written(F.col("_payload"), "params", F.col("_j.params")))
+    platform = F.when(F.trim(h.getField("apptypeplatform")) != "", h.getField("apptypeplatform"))
     body = F.when(params.isNull() & body_ok.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.coalesce(params, F.lit("")), F.coalesce(body_ok, F.lit(""))))
     return (parsed.filter(h.isNotNull() & ua.isNotNull() & (ua != ""))
-            .select(F.col("_ts").alias("request_time"), h.getField("storeid").alias("store_id"),
+            .select(F.col("_time").alias("request_time"), h.getField("storeid").alias("store_id"),
                     F.col("_j.customer").alias("customer_id"),
-                    agents.platform_from_agent(ua).alias("apptypeplatform"),
+                    F.coalesce(platform, agents.platform_from_agent(ua)).alias("apptypeplatform"),
                     F.col("_j.route").alias("task"), body.alias("body"), F.col("_j.url").alias("url"),
                     h.getField("x-requested-with").alias("x_requested_with"), ua.alias("user_agent"),
                     h.getField("referer").alias("referer"), F.col("_j.mdop").alias("mdop"),
                     F.col("_j.adtag").alias("adtag"), agents.app_source(ua, app_marker).alias("source"),
                     agents.os_family(ua).alias("os_family"), agents.phone_model(ua).alias("phone_model"),
                     agents.browser_info(ua).alias("browser_info"), agents.network_type(ua).alias("network"),
-                    F.substring_index(F.col("_ts"), " ", 1).alias("request_date")))
+                    F.col("_date").alias("request_date")))
 
 
 def explode_messages(docs: DataFrame, col: str = "message", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -15,8 +15,8 @@ MEMBER_FIELDS = ["name", "customer_id", "user_define", "phone", "hobby", "create
 
 LIST_FIELDS = ("user_define", "hobby", "economy_strength")
 
-#: Keys inside the identity pairs whose values are identity numbers.
-ID_KEYS = ("id", "id_card", "idcard", "idno", "id_no", "card_no")
+#: Keys inside the identity pairs, in any case, whose values are identity numbers: those that hold one of these words.
+ID_WORDS = ("id", "card", "passport", "permit", "licence", "license", "certificate")
 
 #: Sex codes and their labels.
 SEX_LABELS = {"F": "女", "M": "男"}
@@ -54,13 +54,14 @@ def pair_value(info: Column, key: str) -> Column:
 def mask_pairs(info: Column) -> Column:
     """Mask identity numbers in the identity field, whatever form it has.
 
-    The last four characters of the values under ``ID_KEYS`` go, and those of
-    every other run of nine or more digits (with an optional final X), be it
-    under an unknown key, after a comma or alone.  Dates have eight digits at
-    most and stay readable.
+    The last four characters go of values whose key holds one of ``ID_WORDS``,
+    and of every other run of nine or more digits (with an optional final X)
+    or of letters and seven or more digits, be it under an unknown key, inside
+    another value or alone.  Dates have eight digits at most and stay readable.
     """
-    keyed = F.regexp_replace(info, r"((?:^\{|,)\s*(?:" + "|".join(ID_KEYS) + r")=\s*)([^,}]*?)[^,}]{1,4}(?=,|\}|$)", "$1$2****")
-    return F.regexp_replace(keyed, r"(\d{5,})\d{3}[\dXx](?![\dXx*])", "$1****")
+    keyed = F.regexp_replace(info, r"(?i)((?:^\{|,)\s*[^=,{}]*(?:" + "|".join(ID_WORDS) + r")[^=,{}]*=\s*)([^,}]*?)[^,}]{1,4}(?=,|\}|$)", "$1$2****")
+    lettered = F.regexp_replace(keyed, r"([A-Za-z]\d{3,})\d{3}[\dXx](?![\dXx*])", "$1****")
+    return F.regexp_replace(lettered, r"(\d{5,})\d{3}[\dXx](?![\dXx*])", "$1****")
 
 
 def sex_label(code: Column) -> Column:
@@ -83,10 +84,11 @@ def clean_members(lines: DataFrame, col: str = "value", keep: tuple[str, ...] =
     for name in LIST_FIELDS:
         unwrapped = F.regexp_replace(f[name], r"^\[(.*)\]$", "$1")
         f[name] = F.when(unwrapped != "", unwrapped)
-    info = f["id_card_info"]
+    # everything taken out of the identity field comes from its masked form
+    info = mask_pairs(f["id_card_info"])
     f["birthday"] = F.coalesce(pair_value(info, "birthday"), f["birthday"])
     f["id_card"] = mask_id(f["id_card"])
-    f["id_card_info"] = mask_pairs(info)
+    f["id_card_info"] = info
     cols = [f[name].alias(name) for name in MEMBER_FIELDS]
     cols += [sex_label(pair_value(info, "sex")).alias("sex"), pair_value(info, "address").alias("address")]
     return split.select(*keep, *cols)
@@ -95,7 +97,7 @@ def clean_members(lines: DataFrame, col: str = "value", keep: tuple[str, ...] =
 def identity_pairs(lines: DataFrame, col: str = "value") -> DataFrame:
     """Sex code, birthday and address parsed from each member's identity pairs."""
     split = split_member_lines(lines, col)
-    info = F.get(F.col("_f"), 8)
+    info = mask_pairs(F.get(F.col("_f"), 8))
     birthday = F.coalesce(pair_value(info, "birthday"), null_marker(F.get(F.col("_f"), 12)))
     return split.select("file_name", F.get(F.col("_f"), 1).alias("customer_id"),
                         pair_value(info, "sex").alias("sex_code"), birthday.alias("birthday"),

@@ -137,7 +137,7 @@ def test_gateway_lines(spark):
     for row, (ua, os_family, model, net, platform, source) in zip(got, UA):
         assert (row.user_agent, row.os_family, row.phone_model, row.network, row.apptypeplatform, row.source) == \
             (ua, os_family, model, net, platform, source)
-        assert row.task == "detail" and row.body == '["shop","p1"]' and row.request_date == "2024-01-05"
+        assert row.task == "detail" and row.body == '["shop", "p1"]' and row.request_time == "10:28:53" and row.request_date == "2024-01-05"
 
 
 def test_gateway_text_round_trip(spark, sf001):
@@ -242,6 +242,22 @@ def _agent(ua):
     return os_family, model, net.group(1) if net else None
 
 
+def _as_written(text, key):
+    """The text of the last value under a top-level key of a JSON object."""
+    decoder, at, found = json.JSONDecoder(), text.index("{") + 1, None
+    while True:
+        while text[at] in " \t\n\r,":
+            at += 1
+        if text[at] == "}":
+            return found
+        name, at = decoder.raw_decode(text, at)
+        at = text.index(":", at) + 1
+        while text[at].isspace():
+            at += 1
+        _, end = decoder.raw_decode(text, at)
+        found, at = text[at:end] if name == key else found, end
+
+
 def gateway_line(value):
     """Plain-Python gateway rules; None when the line gives no row."""
     if L.GATEWAY_MARKER not in value:
@@ -253,20 +269,24 @@ def gateway_line(value):
     ua = header.get("user-agent")
     if not isinstance(ua, str) or ua == "":
         return None
-    ts = re.match(r"^\s*\[([^\]]*)\]", value)
-    ts = ts.group(1) if ts else ""
-    params = _text(obj.get("params"))
+    head, payload = value.split(L.GATEWAY_MARKER, 1)
+    ts = re.search(r"\[(\d{4}-\d\d-\d\d) (\d\d:\d\d:\d\d)\]", head)
+    if not ts:
+        return None
+    params = obj.get("params")
+    params = _as_written(payload, "params") if isinstance(params, (dict, list)) else _text(params)
     body = obj.get("Body")
     body = _text(body) if body is not None else None
     if body is not None and (body.strip() == "" or body in ("null", "NULL")):
         body = None
     joined = None if params is None and body is None else (params or "") + (body or "")
     os_family, model, net = _agent(ua)
-    return (ts, _text(header.get("storeid")), _text(obj.get("customer")),
-            "ios" if ("iPhone" in ua or "iPad" in ua) else "android", _text(obj.get("route")), joined,
+    platform = _text(header.get("apptypeplatform")) or ""
+    return (ts[2], _text(header.get("storeid")), _text(obj.get("customer")),
+            platform if platform.strip() else "ios" if ("iPhone" in ua or "iPad" in ua) else "android", _text(obj.get("route")), joined,
             _text(obj.get("url")), _text(header.get("x-requested-with")), ua, _text(header.get("referer")),
             _text(obj.get("mdop")), _text(obj.get("adtag")), 1 if "shopapp" in ua else 0, os_family, model,
-            net, ts.split(" ", 1)[0])
+            net, ts[1])
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -308,3 +328,17 @@ def test_store_traffic_adds_up_to_the_logs(spark, sf001):
     searches = P.store_id_resolution(spark, sf001).where("store_id != ''").count()
     assert sum(r.searches for r in rows) == searches
     assert all(r.customers <= r.app_requests + r.gateway_requests + r.searches for r in rows)
+
+
+def test_gateway_lines_keep_spellings_platforms_and_need_a_time(spark):
+    # invented request lines
+    def line(head, payload):
+        return ("wx-2024-01-05.log", f"{head} {L.GATEWAY_MARKER} {payload}")
+
+    agent = '"header": {"user-agent": "curl/8.0", "apptypeplatform": "%s"}'
+    lines = [line("[2024-01-05 10:28:53]", '{"x": {"params": 1}, "params": {"a": 1.50, "b": ["}", {"c": 1e3}]}, ' + agent % "wap" + "}"),
+             line("[2024-01-05 10:28:54]", '{"params": [ ], "Body": "{}", ' + agent % " " + "}"),
+             line("", '{"params": [], ' + agent % "wap" + "}"), line("[today]", '{"params": [], ' + agent % "wap" + "}")]
+    rows = L.parse_gateway_log(spark.createDataFrame(lines, "file_name string, value string")).collect()
+    assert [(r.request_date, r.request_time, r.apptypeplatform, r.body) for r in rows] == [
+        ("2024-01-05", "10:28:53", "wap", '{"a": 1.50, "b": ["}", {"c": 1e3}]}'), ("2024-01-05", "10:28:54", "android", "[ ]{}")]

@@ -125,3 +125,18 @@ def test_a_merge_that_fails_leaves_the_members_as_they_were(spark, sf0001, scrat
         P.merge_member_day(spark, broken, table)
     assert sorted(map(tuple, P.read_members(spark, table).collect())) == want
     assert sorted(map(tuple, P.merge_member_day(spark, lines, table).collect())) == want
+
+
+def test_no_column_holds_a_full_identity_number(spark):
+    from shoplens.operators import members as M
+
+    # numbers made up for the test, in places where they don't belong
+    numbers = ["000000199001011234", "G12345678", "AB1234567"]
+    infos = ["{address=Rd 5,id=000000199001011234}", "{idCard=G12345678, sex=F}", "{sex=M, passport=AB1234567}", "{note=AB1234567}",
+             "{address=000000199001011234, birthday=000000199001011234, sex=M}", "{Travel Permit=G12345678, birthday=1990-01-02}"]
+    rows = [("vip_20260315", "\t".join(["n", f"c{i}", "[]", "1", "[]", "t", "1", "[]", info, numbers[i % 3], "1", "d", "1990-01-02", "0"])) for i, info in enumerate(infos)]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    for cleaned in (M.clean_members(lines), M.identity_pairs(lines)):
+        assert not [v for r in cleaned.collect() for v in r for n in numbers if v and n in v]
+    kept = {r["customer_id"]: r for r in M.clean_members(lines).collect()}
+    assert kept["c0"]["address"] == "Rd 5,id=00000019900101****" and kept["c1"]["sex"] == "女" and kept["c5"]["birthday"] == "1990-01-02"
