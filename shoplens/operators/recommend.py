@@ -8,7 +8,9 @@ are ranked so results do not depend on summation order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 from shoplens.operators.pairs import pairs_within_groups
 from shoplens.session import ensure_checkpoint_dir
 
-MEASURES = ("cooccurrence", "tanimoto", "loglikelihood", "city_block", "cosine", "pearson", "euclidean")
-
 #: Decimal places kept when scores are compared for ranking.
 RANK_DIGITS = 12
 
@@ -105,63 +105,150 @@ def log_likelihood(k11: Column, k12: Column, k21: Column, k22: Column) -> Column
     return F.greatest(g2, F.lit(0.0))
 
 
-def item_similarity(prefs: DataFrame, measure: str) -> DataFrame:
-    """Similarity of every pair of items sharing a user: ``item_a < item_b``.
+class PairStats(NamedTuple):
+    """What is known of a pair of items, as columns; all but ``dot`` and ``users`` come for each of the two."""
+
+    c: Column  #: users that hold both
+    n_a: Column  #: users that hold the item
+    n_b: Column
+    dot: Column  #: sum of the products of both scores over shared users
+    norm2_a: Column  #: sum of the item's squared scores
+    norm2_b: Column
+    users: Column  #: all users
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A similarity as a formula over a pair's statistics; the order of the two items may not matter.
+
+    ``formula`` may give null for pairs without a similarity.  ``values`` are the
+    scores behind ``dot`` and the norms: ``score``, ``centred`` (less the item's
+    mean) or None, if only counts are used.  ``least_shared`` gives, for a
+    threshold, an item's number of users and its squared norm, how much of the
+    item its common users with another one must make up at least for the
+    threshold to be reached, in users (without ``values``) or squared scores.
+    """
+
+    formula: Callable[[PairStats], Column]
+    values: str | None = "score"
+    population: bool = True
+    least_shared: Callable[[float, Column, Column], Column] | None = None
+
+
+def _angle(s: PairStats) -> Column:
+    return F.when((s.norm2_a > 0) & (s.norm2_b > 0), s.dot / (F.sqrt(s.norm2_a) * F.sqrt(s.norm2_b)))
+
+
+def _likelihood(s: PairStats) -> Column:
+    g2 = log_likelihood(s.c, s.n_a - s.c, s.n_b - s.c, s.users - s.n_a - s.n_b + s.c)
+    return F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + g2)
+
+
+def _distance(s: PairStats) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.sqrt(F.greatest(s.norm2_a - F.lit(2.0) * s.dot + s.norm2_b, F.lit(0.0))))
+
+
+MEASURES = {
+    "cooccurrence": Measure(lambda s: s.c, None, False, lambda t, n, q: F.lit(t)),
+    "tanimoto": Measure(lambda s: s.c / (s.n_a + s.n_b - s.c), None, False, lambda t, n, q: t * n),
+    "loglikelihood": Measure(_likelihood, None),
+    "city_block": Measure(lambda s: F.lit(1.0) / (F.lit(1.0) + s.n_a + s.n_b - F.lit(2.0) * s.c), None, False, lambda t, n, q: n - (1 / t - 1)),
+    "cosine": Measure(_angle, "score", False, lambda t, n, q: t * t * q),
+    "pearson": Measure(_angle, "centred", False, lambda t, n, q: t * t * q),
+    "euclidean": Measure(_distance, "score", False, lambda t, n, q: q - (1 / t - 1) ** 2),
+}
+
+
+def as_measure(measure: str | Measure | Callable[[PairStats], Column]) -> Measure:
+    """A built-in measure by name, or the caller's own as a formula over ``PairStats``."""
+    if isinstance(measure, str):
+        if measure not in MEASURES:
+            raise ValueError(f"measure must be one of {tuple(MEASURES)} or a formula, got {measure!r}")
+        return MEASURES[measure]
+    return measure if isinstance(measure, Measure) else Measure(measure)
+
+
+#: Steps a doubling of a user's number of items is cut into when large users are left out of the search for pairs.
+SIZE_STEPS = 4
+
+
+def _promising_pairs(rows: DataFrame, items: DataFrame, measure: Measure, threshold: float) -> DataFrame:
+    """Pairs of items that may reach the threshold: (item_a, item_b) numbers.
+
+    The users with most items, which give most pairs, are left out for an item
+    as long as they alone can't make it similar enough to any other.  All items
+    leave out users in the same order, so two similar ones still share the
+    smallest user they have in common.
+    """
+    mass = F.lit(1.0) if measure.values is None else F.col(measure.values) * F.col(measure.values)
+    sizes = rows.groupBy("user").agg(F.floor(SIZE_STEPS * F.log2(F.count(F.lit(1)))).alias("size"))
+    sized = rows.join(sizes, "user").select("user", "iid", "size", mass.alias("mass"))
+    # at most a few hundred sizes an item, whatever its number of users
+    steps = sized.groupBy("iid", "size").agg(F.sum("mass").alias("mass")).join(items, "iid")
+    above = F.sum("mass").over(Window.partitionBy("iid").orderBy(F.col("size").desc()))
+    needed = measure.least_shared(float(threshold), F.col("n").cast("double"), F.col("norm2") if measure.values else F.lit(0.0))
+    last = steps.withColumn("above", above).where(F.col("above") >= needed * (1 - 1e-9)).groupBy("iid").agg(F.max("size").alias("last"))
+    searched = sized.join(last, "iid").where(F.col("size") <= F.col("last")).select("user", "iid")
+    return pairs_within_groups(searched, ["user"], "iid").select("item_a", "item_b").distinct()
+
+
+def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: float | None = None) -> DataFrame:
+    """Statistics of every pair of items sharing a user, enough for all ``measures``.
 
     Items are numbered densely first, so the quadratic pair step and its
-    aggregation shuffle and hash 64-bit numbers rather than item strings;
-    names are restored on the (much smaller) pair table.
+    aggregation shuffle and hash 64-bit numbers rather than item strings; names
+    are restored on the (much smaller) pair table.  With a threshold (above 0)
+    and one measure that bounds it, pairs that can't reach it aren't formed.
     """
-    if measure not in MEASURES:
-        raise ValueError(f"measure must be one of {MEASURES}, got {measure!r}")
     names = id_dictionary(prefs, "item", "iid")
     p = prefs.select("user", "item", "score").join(names, "item").select("user", "iid", "score")
-    values = ["score"]
-    if measure == "pearson":
+    values = sorted({m.values for m in measures if m.values})
+    if "centred" in values:
         means = p.groupBy("iid").agg(F.avg("score").alias("_mean"))
-        p = p.join(means, "iid").withColumn("cscore", F.col("score") - F.col("_mean")).drop("_mean")
-        values = ["cscore"]
-    v = values[0]
-    stats = p.groupBy("iid").agg(F.count(F.lit(1)).alias("n"),
-                                 F.sum(F.col(v) * F.col(v)).alias("norm2"),
-                                 F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    if measure == "pearson":
+        p = p.join(means, "iid").withColumn("centred", F.col("score") - F.col("_mean")).drop("_mean")
+    stats = p.groupBy("iid").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("_lo"), F.max("score").alias("_hi"),
+                                 *[F.sum(F.col(v) * F.col(v)).alias(f"norm2_{v}") for v in values])
+    if "centred" in values:
         # Equal scores centre to exactly zero; rounding noise must not revive them.
-        spread = F.col("_hi") - F.col("_lo")
-        scale = F.greatest(F.abs("_hi"), F.abs("_lo"), F.lit(1.0))
-        stats = stats.withColumn("norm2", F.when(spread <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(F.col("norm2")))
-    pairs = (pairs_within_groups(p, ["user"], "iid", values)
-             .groupBy("item_a", "item_b")
-             .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias("dot")))
-    sa = stats.select(F.col("iid").alias("item_a"), F.col("n").alias("n_a"), F.col("norm2").alias("q_a"))
-    sb = stats.select(F.col("iid").alias("item_b"), F.col("n").alias("n_b"), F.col("norm2").alias("q_b"))
-    j = pairs.join(sa, "item_a").join(sb, "item_b")
-    c, na, nb = F.col("c").cast("double"), F.col("n_a").cast("double"), F.col("n_b").cast("double")
-    if measure == "cooccurrence":
-        sim = c
-    elif measure == "tanimoto":
-        sim = c / (na + nb - c)
-    elif measure == "city_block":
-        sim = F.lit(1.0) / (F.lit(1.0) + na + nb - F.lit(2.0) * c)
-    elif measure == "loglikelihood":
-        n_users = prefs.agg(F.count_distinct("user").alias("_N"))
-        j = j.crossJoin(F.broadcast(n_users))
-        big_n = F.col("_N").cast("double")
-        g2 = log_likelihood(c, na - c, nb - c, big_n - na - nb + c)
-        sim = F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + g2)
-    elif measure in ("cosine", "pearson"):
-        j = j.filter((F.col("q_a") > 0) & (F.col("q_b") > 0))
-        sim = F.col("dot") / (F.sqrt("q_a") * F.sqrt("q_b"))
-    else:  # euclidean
-        d2 = F.greatest(F.col("q_a") - F.lit(2.0) * F.col("dot") + F.col("q_b"), F.lit(0.0))
-        sim = F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2))
-    scored = j.select("item_a", "item_b", sim.alias("similarity"))
-    na_ = names.select(F.col("iid").alias("item_a"), F.col("item").alias("_na"))
-    nb_ = names.select(F.col("iid").alias("item_b"), F.col("item").alias("_nb"))
-    named = scored.join(na_, "item_a").join(nb_, "item_b")
-    swap = F.col("_na") > F.col("_nb")
-    return named.select(F.when(swap, F.col("_nb")).otherwise(F.col("_na")).alias("item_a"),
-                        F.when(swap, F.col("_na")).otherwise(F.col("_nb")).alias("item_b"), "similarity")
+        spread, scale = F.col("_hi") - F.col("_lo"), F.greatest(F.abs("_hi"), F.abs("_lo"), F.lit(1.0))
+        stats = stats.withColumn("norm2_centred", F.when(spread <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(F.col("norm2_centred")))
+    bounded = threshold is not None and threshold > 0 and len(measures) == 1 and measures[0].least_shared is not None
+    totals = [F.count(F.lit(1)).alias("c")]
+    if bounded:
+        # each promising pair meets the users of its first item, and those that hold the second too
+        norm2 = F.col(f"norm2_{measures[0].values}") if measures[0].values else F.lit(None).cast("double")
+        promising = _promising_pairs(p, stats.select("iid", "n", norm2.alias("norm2")), measures[0], threshold)
+        first = p.select(F.col("iid").alias("item_a"), "user", *[F.col(v).alias(f"{v}_a") for v in values])
+        second = p.select(F.col("iid").alias("item_b"), "user", *[F.col(v).alias(f"{v}_b") for v in values])
+        shared = promising.join(first, "item_a").join(second, ["item_b", "user"])
+    else:
+        shared = pairs_within_groups(p, ["user"], "iid", values)
+    pairs = shared.groupBy("item_a", "item_b").agg(*totals, *[F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias(f"dot_{v}") for v in values])
+    for side in ("a", "b"):
+        known = stats.join(names, "iid").select(F.col("iid").alias(f"item_{side}"), F.col("item").alias(f"name_{side}"), F.col("n").alias(f"n_{side}"),
+                                                *[F.col(f"norm2_{v}").alias(f"norm2_{v}_{side}") for v in values])
+        pairs = pairs.join(known, f"item_{side}")
+    if any(m.population for m in measures):
+        pairs = pairs.crossJoin(F.broadcast(prefs.agg(F.count_distinct("user").alias("users"))))
+    return pairs.drop("item_a", "item_b")
+
+
+def similarities(pairs: DataFrame, measure: Measure) -> DataFrame:
+    """``item_a < item_b, similarity`` of the pairs that have one, from their statistics."""
+    def number(name: str) -> Column:
+        return F.col(name).cast("double") if name in pairs.columns else F.lit(None).cast("double")
+
+    v = measure.values
+    stats = PairStats(number("c"), number("n_a"), number("n_b"), number(f"dot_{v}"), number(f"norm2_{v}_a"), number(f"norm2_{v}_b"), number("users"))
+    return pairs.select(F.least("name_a", "name_b").alias("item_a"), F.greatest("name_a", "name_b").alias("item_b"),
+                        measure.formula(stats).alias("similarity")).where("similarity is not null")
+
+
+def item_similarity(prefs: DataFrame, measure: str | Measure | Callable[[PairStats], Column], threshold: float | None = None) -> DataFrame:
+    """Similarity of every pair of items sharing a user: ``item_a < item_b``, at least ``threshold`` where given."""
+    found = as_measure(measure)
+    sims = similarities(pair_statistics(prefs, [found], threshold), found)
+    return sims if threshold is None else sims.where(F.col("similarity") >= threshold)
 
 
 def significant(value: Column) -> Column:
@@ -216,7 +303,7 @@ def score_candidates(prefs: DataFrame, used: DataFrame, neighbours: DataFrame,
                 F.sum(F.abs("similarity")).alias("_den"),
                 F.sum("similarity").alias("_sum"),
                 F.count(F.lit(1)).alias("n_contrib"))
-           .filter(F.col("n_contrib") >= min_contrib))
+           .filter((F.col("n_contrib") >= min_contrib) & (F.lit(boolean) | (F.col("_den") > 0))))
     score = F.col("_sum") if boolean else F.col("_num") / F.col("_den")
     return (agg.select("user", "item", score.alias("score"), F.col("n_contrib").cast("int"))
             .join(prefs.select("user", "item"), ["user", "item"], "left_anti"))
@@ -259,26 +346,31 @@ def recommendation_lists(top: DataFrame, run_date: str, with_scores: bool = Fals
             .select("user", F.transform("_l", lambda x: x["v"]).alias("items"), F.lit(run_date).alias("dt")))
 
 
-def recommend(prefs: DataFrame, measure: str, k_prefs: int = 10, k_neighbours: int = 100,
+def recommend(prefs: DataFrame, measure: str | Measure | Callable[[PairStats], Column], k_prefs: int = 10, k_neighbours: int = 100,
               n_results: int = 10, boolean: bool = False, min_per_user: int = 1,
               max_prefs: int | None = None, threshold: float | None = None, seed: int = 0,
               users: DataFrame | None = None, items: DataFrame | None = None,
               exclude: DataFrame | None = None, allow: DataFrame | None = None, min_contrib: int = 2,
-              on_similarities: Callable[[DataFrame], None] | None = None) -> DataFrame:
+              on_similarities: Callable[[DataFrame], None] | None = None,
+              pairs: DataFrame | None = None) -> DataFrame:
     """The whole recommender: ranked candidates (before the list step).
 
     The preferences feed every step, so they are materialised once.
     ``on_similarities`` gets the whole similarity table, for instance to export it.
+    ``pairs`` are pair statistics of the same preferences, where they are at hand.
     """
     ensure_checkpoint_dir(prefs.sparkSession)
     prefs = prefs.checkpoint()
     p = prepare_preferences(prefs, boolean=boolean, min_per_user=min_per_user)
     sim_input = p if max_prefs is None else sample_preferences(p, max_prefs, seed)
-    similarities = item_similarity(sim_input, measure)
+    if pairs is not None:
+        sims = similarities(pairs, as_measure(measure))
+    else:
+        sims = item_similarity(sim_input, measure, threshold if on_similarities is None else None)
     if on_similarities is not None:
-        similarities = similarities.checkpoint()
-        on_similarities(similarities)
-    neighbours = item_neighbours(similarities, k_neighbours, threshold)
+        sims = sims.checkpoint()
+        on_similarities(sims)
+    neighbours = item_neighbours(sims, k_neighbours, threshold)
     used = top_preferences(p, k_prefs)
     cands = score_candidates(p, used, neighbours, boolean=boolean, min_contrib=min_contrib)
     cands = restrict_candidates(cands, users, items, exclude, allow)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators import logs as L
 from shoplens.operators import recommend as R
 from shoplens.operators.preferences import build_preferences
 from shoplens.plans.preferences import preference_model
@@ -115,7 +118,7 @@ def preference_sampling(spark: SparkSession, tables_dir: str, max_prefs: int = 5
 def item_neighbours(spark: SparkSession, tables_dir: str, k: int = 100,
                     threshold: float | None = None, measure: str = "cooccurrence") -> DataFrame:
     """Each tag's ``k`` most similar tags."""
-    sims = R.item_similarity(customer_prefs(spark, tables_dir), measure)
+    sims = R.item_similarity(customer_prefs(spark, tables_dir), measure, threshold)
     return R.item_neighbours(sims, k, threshold).select("item", "neighbour", "similarity", "rank")
 
 
@@ -191,17 +194,19 @@ def recommend_boolean_preferences(spark: SparkSession, tables_dir: str, measure:
                                 min_contrib=1, **options)
 
 
-def recommendation_holdout_quality(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-25",
-                                   measure: str = "cooccurrence") -> DataFrame:
-    """How many tags that customers take up from ``cutoff`` on were recommended from their earlier actions."""
+def _holdout(spark: SparkSession, tables_dir: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """Preferences from the actions before ``cutoff``, and the tags that customers take up from then on."""
     ensure_checkpoint_dir(spark)
     actions = load(spark, tables_dir, "tag_actions")
     prefs = R.as_prefs(build_preferences(actions.where(F.col("request_date") < cutoff)),
                        "customer_id", "tag_level4_id").checkpoint()
-    lists = recommend_job(spark, prefs, measure)
     later = actions.where((F.col("request_date") >= cutoff) & F.col("tag_level4_id").isNotNull()).select(
         F.col("customer_id").alias("user"), F.col("tag_level4_id").alias("item")).distinct()
-    relevant = later.join(prefs, ["user", "item"], "left_anti").withColumn("relevant", F.lit(1))
+    return prefs, later.join(prefs, ["user", "item"], "left_anti").withColumn("relevant", F.lit(1))
+
+
+def _quality(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """One row that compares recommended with relevant tags, over customers with both."""
     offered = lists.select("user", F.explode("items").alias("item"), F.lit(1).alias("offered"))
     hit = F.col("relevant").isNotNull() & F.col("offered").isNotNull()
     users = relevant.join(offered, ["user", "item"], "full").groupBy("user").agg(
@@ -211,3 +216,42 @@ def recommendation_holdout_quality(spark: SparkSession, tables_dir: str, cutoff:
             ("offered", "recommended"), ("relevant", "relevant"), ("hits", "hits"))])
     return total.select("*", F.try_divide("hits", "recommended").alias("precision"),
                         F.try_divide("hits", "relevant").alias("recall"))
+
+
+def recommendation_holdout_quality(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-25",
+                                   measure: str = "cooccurrence") -> DataFrame:
+    """How many tags that customers take up from ``cutoff`` on were recommended from their earlier actions."""
+    prefs, relevant = _holdout(spark, tables_dir, cutoff)
+    return _quality(recommend_job(spark, prefs, measure), relevant)
+
+
+def overlap(pair: R.PairStats) -> Column:
+    """Share of the rarer item's users that hold the other item too."""
+    return pair.c / F.least(pair.n_a, pair.n_b)
+
+
+def similarity_measure_selection(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-25",
+                                 own: Mapping[str, Callable[[R.PairStats], Column]] | None = None) -> DataFrame:
+    """Rank all similarity measures, and the caller's own, by how well their recommendations predict later actions.
+
+    ``own`` maps names to formulas over a pair's statistics (default: ``overlap``).
+    The pairs are formed once for all measures.
+    """
+    measures = {**R.MEASURES, **{name: R.as_measure(f) for name, f in (own or {"overlap": overlap}).items()}}
+    prefs, relevant = _holdout(spark, tables_dir, cutoff)
+    relevant, pairs = relevant.checkpoint(), R.pair_statistics(prefs, list(measures.values())).checkpoint()
+    rows = [_quality(recommend_job(spark, prefs, measure, pairs=pairs), relevant).select(F.lit(name).alias("measure"), "*")
+            for name, measure in measures.items()]
+    order = Window.orderBy(F.col("precision").desc_nulls_last(), "measure")  # one row a measure
+    return reduce(DataFrame.union, rows).withColumn("rank", F.row_number().over(order))
+
+
+def product_substitutes(spark: SparkSession, tables_dir: str, threshold: float = 0.05, k: int = 5) -> DataFrame:
+    """Up to ``k`` products of the same category that searches most often return along with a product."""
+    products = load(spark, tables_dir, "products").where("channel_id is not null").select(F.col("id").alias("item"), "channel_id").distinct()
+    returned = L.parse_search_lines(L.explode_messages(load(spark, tables_dir, "search_docs"))).select(
+        "doc_id", "line_no", F.explode(F.split("product_ids", ",")).alias("item")).distinct()
+    # a search counts once in each category, so only products of the same one make pairs
+    prefs = returned.join(products, "item").select(F.struct("doc_id", "line_no", "channel_id").alias("user"), "item", F.lit(1.0).alias("score"))
+    near = R.item_neighbours(R.item_similarity(prefs, "tanimoto", threshold), k)
+    return near.select(F.col("item").alias("product_id"), F.col("neighbour").alias("substitute_id"), "similarity", "rank")

@@ -146,3 +146,73 @@ def test_holdout_quality_counts_later_tags(spark, sf001):
     assert row.precision == row.hits / row.recommended and row.recall == row.hits / row.relevant
     none = P.recommendation_holdout_quality(spark, sf001, cutoff="2999-01-01").first()
     assert tuple(none) == (0, 0, 0, 0, None, None)
+
+
+@pytest.mark.parametrize("measure", sorted(R.MEASURES))
+def test_a_threshold_gives_the_rows_that_filtering_gives(spark, sf0001, measure):
+    prefs = P.customer_prefs(spark, sf0001).checkpoint()
+    every = R.item_similarity(prefs, measure).collect()
+    values = sorted(r.similarity for r in every)
+    for threshold in (values[len(values) // 2], values[-20], 2 * values[-1]):
+        want = {(r.item_a, r.item_b): round(r.similarity, 9) for r in every if r.similarity >= threshold}
+        # sums may differ in their last digits, so pairs at the very threshold don't count
+        got = {(r.item_a, r.item_b): round(r.similarity, 9) for r in R.item_similarity(prefs, measure, threshold).collect()}
+        assert all(abs(v - threshold) < 1e-9 for _, v in set(got.items()) ^ set(want.items()))
+
+
+def test_hopeless_pairs_are_not_formed(spark):
+    # made up: one user holds everything, and pairs of items share three more users
+    rows = [("all", f"i{i:03}") for i in range(400)] + [(f"u{i // 2}-{k}", f"i{i:03}") for i in range(400) for k in range(3)]
+    prefs = spark.createDataFrame([(*r, 1.0) for r in rows], "user string, item string, score double")
+    p = R.id_dictionary(prefs, "item", "iid").join(prefs, "item")
+    items = p.groupBy("iid").agg(F.count("*").alias("n"), F.lit(None).cast("double").alias("norm2"))
+    assert R._promising_pairs(p, items, R.MEASURES["tanimoto"], 0.5).count() == 200
+    assert R.item_similarity(prefs, "tanimoto").count() == 400 * 399 / 2
+    assert R.item_similarity(prefs, "tanimoto", 0.5).count() == 200
+
+
+def test_own_formulas_give_what_the_built_in_ones_give(spark, ratings):
+    own = {"tanimoto": lambda s: s.c / (s.n_a + s.n_b - s.c), "cosine": lambda s: s.dot / F.sqrt(s.norm2_a * s.norm2_b),
+           "euclidean": lambda s: 1 / (1 + F.sqrt(s.norm2_a + s.norm2_b - 2 * s.dot)),
+           "loglikelihood": lambda s: 1 - 1 / (1 + R.log_likelihood(s.c, s.n_a - s.c, s.n_b - s.c, s.users - s.n_a - s.n_b + s.c)),
+           "pearson": R.Measure(lambda s: s.dot / F.sqrt(F.nullif(s.norm2_a * s.norm2_b, F.lit(0.0))), "centred")}
+    for name, formula in own.items():
+        assert _sims(ratings, formula) == _sims(ratings, name)
+
+
+def test_measures_are_ranked_by_what_they_predict(spark, sf001):
+    own = {"again": lambda s: s.c, "nothing": lambda s: F.lit(None).cast("double")}
+    rows = {r.measure: r for r in P.similarity_measure_selection(spark, sf001, own=own).collect()}
+    assert set(rows) == {*R.MEASURES, *own}
+    figures = ["customers", "recommended", "relevant", "hits", "precision", "recall"]
+    whole = P.recommendation_holdout_quality(spark, sf001).first()
+    assert [rows["cooccurrence"][f] for f in figures] == [rows["again"][f] for f in figures] == [whole[f] for f in figures]
+    tanimoto = P.recommendation_holdout_quality(spark, sf001, measure="tanimoto").first()
+    assert [rows["tanimoto"][f] for f in figures] == [tanimoto[f] for f in figures]
+    assert rows["nothing"]["customers"] == 0 and rows["nothing"]["rank"] == len(rows)
+    ranked = sorted(rows.values(), key=lambda r: (r.precision is None, -(r.precision or 0), r.measure))
+    assert [r["rank"] for r in ranked] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_substitutes_match_plain_counting(spark, request, folder):
+    from itertools import combinations
+
+    from shoplens.plans import logs
+
+    tables = request.getfixturevalue(folder)
+    channel = {r.id: r.channel_id for r in spark.read.parquet(f"{tables}/products.parquet").collect() if r.channel_id is not None}
+    searches = [{i for i in (r.product_ids or "").split(",") if i in channel} for r in logs.search_log_parse(spark, tables).collect()]
+    n, both = {}, {}
+    for found in searches:
+        for i in found:
+            n[i] = n.get(i, 0) + 1
+        for a, b in combinations(found, 2):
+            if channel[a] == channel[b]:
+                both[a, b] = both[b, a] = both.get((a, b), 0) + 1
+    near = {}
+    for (a, b), c in both.items():
+        if c / (n[a] + n[b] - c) >= 0.05:
+            near.setdefault(a, []).append((-c / (n[a] + n[b] - c), b))
+    want = {(a, b, k + 1): round(-s, 9) for a, found in near.items() for k, (s, b) in enumerate(sorted(found)[:5])}
+    assert {(r.product_id, r.substitute_id, r["rank"]): round(r.similarity, 9) for r in P.product_substitutes(spark, tables).collect()} == want
