@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,17 +151,11 @@ def log_loss(p: Column, y: Column, clamp: float = CLAMP) -> Column:
     return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
 
 
-def _to_block(rows) -> list:
-    """One (features matrix, labels) NumPy block per partition."""
-    rows = list(rows)
-    if not rows:
-        return []
-    return [(np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=float))]
-
-
-def _block_gradient(theta: np.ndarray):
+def _block_gradient(theta: np.ndarray, step: int | None):
     def grad(block) -> tuple[np.ndarray, float, int]:
-        x, y = block
+        x, y, steps = block
+        if step is not None:
+            x, y = x[steps == step], y[steps == step]
         p = 1.0 / (1.0 + np.exp(-(x @ theta)))
         with np.errstate(divide="ignore"):
             loss = float(-(y * np.log(np.maximum(p, 1e-300)) + (1 - y) * np.log(np.maximum(1 - p, 1e-300))).sum())
@@ -173,7 +168,7 @@ def _add(a: tuple, b: tuple) -> tuple:
 
 
 def feature_blocks(df: DataFrame):
-    """The rows' features and labels as one cached NumPy block per partition.
+    """The rows' features, labels and steps (0 without a column ``step``) as cached NumPy blocks, one an Arrow batch.
 
     Iterative solvers scan the same rows hundreds of times; the blocks are
     built once and kept (memory, then disk), and a lost block is rebuilt from
@@ -181,18 +176,32 @@ def feature_blocks(df: DataFrame):
     """
     from pyspark import StorageLevel
     ship_code(df.sparkSession)
-    blocks = df.select("features", "label").rdd.map(lambda r: (r[0], r[1])).mapPartitions(_to_block)
+    step = F.col("step") if "step" in df.columns else F.lit(0)
+    rows = df.select("features", "label", step.cast("long").alias("step"))
+    blocks = rows.mapInArrow(_pack_blocks, "x binary, y binary, step binary").rdd.map(_read_block)
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _gradient_step(blocks, theta: np.ndarray, alpha: float, lam: float) -> tuple[np.ndarray, float, int]:
-    """One full-batch step; returns new theta, mean loss at the old theta and the row count.
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            x, y, step = batch.column(0).flatten(), batch.column(1), batch.column(2)
+            yield pa.RecordBatch.from_pylist([{name: c.to_numpy(zero_copy_only=False).tobytes() for name, c in (("x", x), ("y", y), ("step", step))}])
+
+
+def _read_block(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    y = np.frombuffer(row[1])
+    return np.frombuffer(row[0]).reshape(len(y), -1), y, np.frombuffer(row[2], dtype=np.int64)
 
-    Every partition sums its block's gradient; the partial sums (model-sized)
-    are combined by a tree reduction.
+
+def _gradient_step(blocks, theta: np.ndarray, alpha: float, lam: float, step: int | None = None) -> tuple[np.ndarray, float, int]:
+    """One step over all rows, or those of one mini-batch; returns new theta, mean loss at the old theta and the row count.
+
+    Every block's gradient is summed where it lies; the partial sums
+    (model-sized) are combined by a tree reduction.
     """
     zero = (np.zeros(len(theta)), 0.0, 0)
-    g, loss, m = blocks.map(_block_gradient(theta)).treeAggregate(zero, _add, _add)
+    g, loss, m = blocks.map(_block_gradient(theta, step)).treeAggregate(zero, _add, _add)
     if not m:
         return theta, 0.0, 0
     penalty = lam * theta
@@ -217,62 +226,39 @@ def train_gd(df: DataFrame, n_weights: int, alpha: float = 0.5, lam: float = 0.0
     return theta
 
 
-def _step_partition(step: int) -> int:
-    """Steps are spread over partitions by number (no string hashing involved)."""
-    return int(step)
+#: A mini-batch is picked among this many times its rows.
+DRAWN = 4
+
 
+def mini_batches(df: DataFrame, batch_size: int, steps: int, seed: int) -> DataFrame:
+    """The rows of every mini-batch: ``features, label, step``.
 
-def _stack(rows) -> tuple[np.ndarray, np.ndarray]:
-    rows = list(rows)
-    return np.array([x for x, _ in rows], dtype=float), np.array([y for _, y in rows], dtype=float)
+    A seeded hash deals the rows to ranges, and each step takes the
+    ``batch_size`` rows with the smallest hash of its own range.  A large table
+    is only filtered, since a few ranges serve all steps; a small one is dealt
+    anew, by another hash, once its ranges are used up.
+    """
+    n = df.count()
+    ranges = max(1, n // (DRAWN * batch_size))
+    passes = -(-steps // ranges)
+    rows = df.select("id", "features", "label", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("_pass"))
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), "_pass", "id", F.to_json("features"), "label"))
+    unit = F.shiftrightunsigned(_unsigned(F.col("_h")), 11).cast("double") / float(2 ** 53)
+    drawn = hashed.withColumn("step", F.col("_pass") * ranges + F.floor(unit * ranges)).where(F.col("step") < steps)
+    order = Window.partitionBy("step").orderBy("_h", "id")
+    return drawn.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= batch_size).select("features", "label", "step")
 
 
 def train_mbgd(df: DataFrame, n_weights: int, alpha: float = 0.5, lam: float = 0.0, batch_size: int = 10,
                steps: int = 200, seed: int = 5) -> np.ndarray:
-    """Mini-batch descent: each step uses a fresh seeded batch of ``batch_size`` rows.
-
-    Rows get a dense random order once (bucketed ranking, no global sort);
-    step ``t`` takes positions ``t * batch_size`` onwards, wrapping around.
-    Each row is tagged with the steps that use it, the batches are cached
-    partitioned by step, and each step runs one task on its batch's
-    partition.
-    """
-    from pyspark import StorageLevel
-    ship_code(df.sparkSession)
-    keyed = df.select("id", "features", "label").withColumn("_fx", F.to_json("features"))
-    h = row_hash(seed, ["id", "_fx", "label"])
-    ranked = keyed.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(64)))
-    ranked = ranked.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "id", "_fx")))
-    sizes = ranked.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    ordered = ranked.join(F.broadcast(offsets), "_b").select(
-        "features", "label", (F.col("_off") + F.col("_rn") - 1).alias("_pos"))
-    n = ordered.count()
-    if n == 0:
-        return np.ones(n_weights)
-    wraps = (steps * batch_size) // n + 1
-    step_of = F.filter(F.transform(F.sequence(F.lit(0), F.lit(wraps)),
-                                   lambda k: F.floor((F.col("_pos") + k * n) / batch_size)),
-                       lambda t: t < steps)
-    tagged = ordered.select(F.explode(step_of).alias("_t"), "features", "label")
-    n_parts = max(1, min(steps, df.sparkSession.sparkContext.defaultParallelism))
-    batches = (tagged.rdd.map(lambda r: (int(r[0]), (r[1], r[2])))
-               .groupByKey(n_parts, _step_partition).mapValues(_stack).persist(StorageLevel.MEMORY_AND_DISK))
-    sc = df.sparkSession.sparkContext
+    """Mini-batch descent: each step uses a fresh seeded batch of ``batch_size`` rows."""
+    blocks = feature_blocks(mini_batches(df, batch_size, steps, seed))
+    theta = np.ones(n_weights)
     try:
-        theta = np.ones(n_weights)
         for t in range(steps):
-            part = batches.partitioner(t)
-            grad = _block_gradient(theta)
-            found = sc.runJob(batches, lambda it, t=t, grad=grad: [grad(v) for k, v in it if k == t], [part])
-            if not found:
-                continue
-            g, _, m = found[0]
-            penalty = lam * theta
-            penalty[0] = 0.0
-            theta = theta - alpha * (g + penalty) / m
+            theta, _, _ = _gradient_step(blocks, theta, alpha, lam, t)
     finally:
-        batches.unpersist()
+        blocks.unpersist()
     return theta
 
 

@@ -72,18 +72,18 @@ def _online(spark: SparkSession, tables_dir: str, cfg: C.OnlineConfig) -> DataFr
     return _weights_table(spark, C.train_online(_training_rows(spark, tables_dir), N + 1, cfg))
 
 
-def logistic_ftrl(spark: SparkSession, tables_dir: str, shards: int = 4, epochs: int = 20) -> DataFrame:
+def logistic_ftrl(spark: SparkSession, tables_dir: str, shards: int | None = None, epochs: int = 20) -> DataFrame:
     """FTRL-Proximal weights (alpha 0.8, beta 1, L1 0.1, L2 0.1) over hash shards."""
     return _online(spark, tables_dir, C.OnlineConfig("ftrl", shards=shards, epochs=epochs))
 
 
-def logistic_sgd(spark: SparkSession, tables_dir: str, shards: int = 4, epochs: int = 20,
+def logistic_sgd(spark: SparkSession, tables_dir: str, shards: int | None = None, epochs: int = 20,
                  alpha: float = 0.1) -> DataFrame:
     """Row-by-row SGD weights, averaged over shards after every epoch."""
     return _online(spark, tables_dir, C.OnlineConfig("sgd", alpha=alpha, shards=shards, epochs=epochs))
 
 
-def logistic_sgdr(spark: SparkSession, tables_dir: str, shards: int = 4, epochs: int = 20,
+def logistic_sgdr(spark: SparkSession, tables_dir: str, shards: int | None = None, epochs: int = 20,
                   alpha: float = 0.1, shrink: float = 0.1) -> DataFrame:
     """SGD with shrinkage and a rate decaying with epoch and feature index."""
     return _online(spark, tables_dir, C.OnlineConfig("sgdr", alpha=alpha, l1=shrink, shards=shards, epochs=epochs))
@@ -126,7 +126,7 @@ def logistic_lbfgs_holdout(spark: SparkSession, tables_dir: str, seed: int = 2)
                           "accuracy", "log_loss")
 
 
-def propensity_scores(spark: SparkSession, tables_dir: str, shards: int = 4, seed: int = 11) -> DataFrame:
+def propensity_scores(spark: SparkSession, tables_dir: str, shards: int | None = None, seed: int = 11) -> DataFrame:
     """Customers whose FTRL propensity, trained on balanced scaled rows, exceeds one half."""
     rows = _training_rows(spark, tables_dir)
     balanced = C.balance_classes(rows, 1, seed)
@@ -134,7 +134,7 @@ def propensity_scores(spark: SparkSession, tables_dir: str, shards: int = 4, see
     return C.score_logistic(rows, theta, 0.5).select("id", "probability")
 
 
-def progressive_propensity_scores(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
+def progressive_propensity_scores(spark: SparkSession, tables_dir: str, shards: int | None = None) -> DataFrame:
     """Each row's score from its shard's model just after learning from that row."""
     return C.progressive_scores(_training_rows(spark, tables_dir), N + 1, C.OnlineConfig("ftrl", shards=shards))
 

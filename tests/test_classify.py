@@ -142,3 +142,41 @@ def test_progressive_scores_follow_learning(spark):
         theta = theta - cfg.alpha * (logistic(float(theta @ x)) - r["label"]) * x
         assert abs(got[r["id"]] - logistic(float(theta @ x))) < 1e-12
     assert logistic(-1e6) == 0.0 and logistic(1e6) == 1.0
+
+
+def test_mini_batches_match_numpy(spark, sf001):
+    rows = P._training_rows(spark, sf001)
+    batches = {}
+    for r in C.mini_batches(rows, 10, 60, 5).collect():
+        batches.setdefault(r.step, []).append((r.features, r.label))
+    assert sorted(batches) == list(range(60)) and {len(b) for b in batches.values()} == {10}
+    assert C.mini_batches(rows, 10, 60, 5).exceptAll(C.mini_batches(rows.repartition(5), 10, 60, 5)).count() == 0
+    theta = np.ones(9)
+    for t in range(60):
+        x, y = (np.array(c) for c in zip(*batches[t]))
+        penalty = 0.1 * theta * (np.arange(9) > 0)
+        theta = theta - 0.5 * (x.T @ (1 / (1 + np.exp(-x @ theta)) - y) + penalty) / 10
+    assert np.allclose(C.train_mbgd(rows, 9, lam=0.1, steps=60), theta, atol=1e-9)
+
+
+def test_a_small_table_is_dealt_again(spark):
+    rows = spark.createDataFrame([(str(i), [1.0, float(i)], i % 2.0) for i in range(7)], "id string, features array<double>, label double")
+    drawn = C.mini_batches(rows, 10, 5, 5).groupBy("step").count().collect()
+    assert {r.step: r["count"] for r in drawn} == {t: 7 for t in range(5)}
+    assert (C.train_mbgd(rows.where("false"), 2, steps=2) == 1).all()
+
+
+@pytest.mark.parametrize("solver", ["sgd", "sgdr"])
+def test_one_shard_of_stochastic_descent_matches_numpy(spark, sf0001, solver):
+    rows = P._training_rows(spark, sf0001)
+    cfg = C.OnlineConfig(solver, alpha=0.1, l1=0.2, shards=1, epochs=2)
+    ordered = C._sharded(rows, cfg).collect()
+    theta = np.ones(9)
+    for epoch in range(2):
+        for r in ordered:
+            x = np.array(r.features)
+            slope = (1 / (1 + np.exp(-x @ theta)) - r.label) * x
+            if solver == "sgdr":
+                slope = np.exp(-(np.arange(9) + epoch)) * (slope + 0.2 * theta * (np.arange(9) > 0))
+            theta = theta - 0.1 * slope
+    assert np.allclose(C.train_online(rows, 9, cfg), theta, atol=1e-9)
