@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import members as M
 from shoplens.session import load, run_folder
+from shoplens.sources.buckets import merge_buckets, read_buckets
 from shoplens.sources.readers import day_stamp
 
 RUN_DAY = "2026-03-15"
@@ -60,43 +60,48 @@ def merge_member_day(spark: SparkSession, day_lines: DataFrame, table_path: str)
     """Merge one day's export into the member table at ``table_path`` by customer.
 
     A later day replaces a member's profile; the same day again yields the
-    same winner, so re-merging a day changes nothing.  Each merge writes a new
-    version of the table beside the old ones: readers see it only once it is
-    complete, and a merge that fails leaves the last version as it is.
+    same winner, so re-merging a day changes nothing.  Only the hash buckets
+    that hold the day's members are written.
     """
-    incoming, version = current_profiles(day_lines), _versions(spark, table_path)
-    if version.complete:
-        existing = read_members(spark, table_path).withColumn("_src", F.lit(0))
-        both = existing.unionByName(incoming.withColumn("_src", F.lit(1)))
-        w = Window.partitionBy("customer_id").orderBy(F.col("updated_day").desc(), F.col("_src").desc())
-        merged = both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_src")
-    else:
-        merged = incoming
-    merged.write.parquet(f"{table_path}/version={version.last + 1}")
-    return read_members(spark, table_path)
+    def latest(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy("customer_id").orderBy(F.col("updated_day").desc(), F.col("_new").desc())
+        return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_new")
 
+    return merge_buckets(spark, table_path, current_profiles(day_lines), "customer_id", latest)
 
-class Versions(NamedTuple):
-    """The last version of a table that was begun, and the last complete one (0: none)."""
 
-    last: int
-    complete: int
+def read_members(spark: SparkSession, table_path: str) -> DataFrame:
+    """The member table as the last complete merge left it."""
+    return read_buckets(spark, table_path)
 
 
-def _versions(spark: SparkSession, path: str) -> Versions:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def merge_member_history(spark: SparkSession, day_lines: DataFrame, table_path: str) -> DataFrame:
+    """Merge exports of any days, late or repeated ones too, into a table of daily profiles; returns their history.
 
-    def last(pattern: str) -> int:
-        found = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, pattern)) or []
-        return max((int(re.search(r"version=(\d+)", f.getPath().toString())[1]) for f in found), default=0)
+    The table keeps one profile a member and day, from the greatest line text
+    of that day's export, so the order of the merges makes no difference.
+    """
+    def one_a_day(order: Column) -> Callable[[DataFrame], DataFrame]:
+        w = Window.partitionBy("customer_id", "updated_day").orderBy(order.desc())
+        return lambda rows: rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_new", "_line")
 
-    return Versions(last("version=*"), last("version=*/_SUCCESS"))
+    daily = _cleaned_with_day(day_lines).where("customer_id is not null and updated_day is not null")
+    # lines hold full identity numbers, so they are not kept: of a day merged again, the new export counts
+    return profile_versions(merge_buckets(spark, table_path, one_a_day(F.col("_line"))(daily), "customer_id", one_a_day(F.col("_new"))))
 
 
-def read_members(spark: SparkSession, table_path: str) -> DataFrame:
-    """The last complete version of a member table."""
-    return spark.read.parquet(f"{table_path}/version={_versions(spark, table_path).complete}")
+def profile_versions(daily: DataFrame) -> DataFrame:
+    """Runs of equal daily profiles of each member, with the days they were valid from and to."""
+    days = Window.partitionBy("customer_id").orderBy("updated_day")
+    profile = F.struct(*M.CLEAN_COLUMNS)
+    changed = daily.withColumn("_old", F.lag(profile).over(days)).where(~F.col("_old").eqNullSafe(profile))
+    return changed.select(*M.CLEAN_COLUMNS, F.col("updated_day").alias("valid_from"), F.lead("updated_day").over(days).alias("valid_to"))
+
+
+def member_profile_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each member's profile, with the days it was valid, from all daily exports."""
+    table_path = table_path or os.path.join(run_folder(spark, "member_history"), "profiles")
+    return merge_member_history(spark, load(spark, tables_dir, "member_lines"), table_path)
 
 
 def member_profile_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -140,3 +140,53 @@ def test_no_column_holds_a_full_identity_number(spark):
         assert not [v for r in cleaned.collect() for v in r for n in numbers if v and n in v]
     kept = {r["customer_id"]: r for r in M.clean_members(lines).collect()}
     assert kept["c0"]["address"] == "Rd 5,id=00000019900101****" and kept["c1"]["sex"] == "女" and kept["c5"]["birthday"] == "1990-01-02"
+
+
+def _files(folder):
+    import os
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_a_day_writes_only_the_buckets_it_touches(spark, sf0001, scratch_dir):
+    from shoplens.sources.buckets import _current
+
+    lines, table = spark.read.parquet(f"{sf0001}/member_lines.parquet"), f"{scratch_dir}/members"
+    P.merge_member_day(spark, lines, table)
+    before, files = _current(spark, table)[0], _files(table)
+    one = lines.where("file_name = 'vip_20260315'").limit(1).checkpoint()
+    P.merge_member_day(spark, one, table)
+    after = _current(spark, table)[0]
+    assert sum(before.get(k) != after.get(k) for k in {*before, *after}) == 1
+    assert files.items() <= _files(table).items()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_history_is_the_same_in_any_order(spark, request, folder, scratch_dir):
+    from shoplens.operators.members import CLEAN_COLUMNS
+
+    tables = request.getfixturevalue(folder)
+    lines = spark.read.parquet(f"{tables}/member_lines.parquet")
+    whole = P.member_profile_history(spark, tables)
+    got = Counter(map(tuple, whole.collect()))
+    # brute force over the cleaned lines of each day
+    days = {}
+    for r in sorted(P._cleaned_with_day(lines).collect(), key=lambda r: r["_line"]):
+        if r.customer_id is not None and r.updated_day is not None:
+            days.setdefault(r.customer_id, {})[r.updated_day] = tuple(r[c] for c in CLEAN_COLUMNS)
+    want = Counter()
+    for seen in days.values():
+        changes = [(day, p) for k, (day, p) in enumerate(sorted(seen.items())) if k == 0 or p != sorted(seen.items())[k - 1][1]]
+        for (day, p), (end, _) in zip(changes, [*changes[1:], (None, None)]):
+            want[(*p, day, end)] += 1
+    assert got == want
+    current = {r.customer_id: r for r in P.current_profiles(lines).collect()}
+    assert {r.customer_id: tuple(r)[:16] for r in whole.where("valid_to is null").collect()} == {
+        k: tuple(r[c] for c in CLEAN_COLUMNS) for k, r in current.items() if r.updated_day}
+    if folder == "sf0001":
+        names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+        for part in (names[1::2], names[2:3], names[::2], names[1:2]):
+            late = P.merge_member_history(spark, lines.where(F.col("file_name").isin(part)), f"{scratch_dir}/history")
+        assert Counter(map(tuple, late.collect())) == want
+        text = str(spark.read.option("recursiveFileLookup", True).parquet(f"{scratch_dir}/history/data").collect())
+        ids = {f[9] for f in (r.value.split("\t") for r in lines.collect()) if len(f) == FIELDS and len(f[9]) > 4 and f[9] != "null"}
+        assert not any(i in text for i in ids)
