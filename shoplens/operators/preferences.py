@@ -67,10 +67,13 @@ def sigma_bounds(df: DataFrame, col: str = "score", k: float = 3.0,
     """
     by = list(by)
     ship_code(df.sparkSession)
-    x = F.col(col).cast("decimal(20,0)")
+    whole = isinstance(df.schema[col].dataType, T.IntegralType)
+    # other numbers count with six decimals
+    x, held = (F.col(col).cast("decimal(20,0)"), "decimal(38,0)") if whole else (F.col(col).cast("decimal(16,6)"), "decimal(38,12)")
     sums = (df.filter(F.col(col).isNotNull()).groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(x).cast("decimal(38,0)").alias("sx"),
-                 F.sum(x * x).cast("decimal(38,0)").alias("sxx")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(x).cast(held).alias("sx"),
+                 F.sum(x * x).cast(held).alias("sxx"))
+            .where("n > 0"))
     key_fields = [f for f in sums.schema.fields if f.name in by]
     schema = T.StructType(key_fields + [T.StructField(n, t) for n, t in BOUND_FIELDS])
 
@@ -113,7 +116,8 @@ def sigma_clip(df: DataFrame, col: str = "score", passes: int = 3, k: float = 3.
         kept = rows if running is None else _attach(rows, running, by, n_groups).filter(inside).select(*rows.columns)
         fitted = sigma_bounds(kept, col, k, by).select(*by, "lo", "hi")
         if running is not None:
-            fitted = (fitted.join(running.withColumnsRenamed({"lo": "_lo", "hi": "_hi"}), by)
+            before = running.withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
+            fitted = ((fitted.join(before, by) if by else fitted.crossJoin(before))
                       .select(*by, F.greatest("lo", "_lo").alias("lo"), F.least("hi", "_hi").alias("hi")))
         running = fitted.checkpoint()
         n_groups = running.count()
@@ -134,7 +138,7 @@ def filter_by_bounds(df: DataFrame, bounds: DataFrame, col: str = "score",
     """Keep rows strictly inside supplied per-group bounds, without refitting."""
     by = list(by)
     b = bounds.select(*by, "lo", "hi")
-    return (df.filter(F.col(col).isNotNull()).join(F.broadcast(b) if by else b, by)
+    return (_attach(df.filter(F.col(col).isNotNull()), b, by, b.count())
             .filter(_between(col, True)).select(*df.columns))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import logs as L
 from shoplens.session import load, run_folder
-from shoplens.sources.readers import day_stamp, index_source, select_index_messages
+from shoplens.sources.readers import day_stamp, index_source, read_daily_texts, select_index_messages
 from shoplens.sources.writers import overwrite_partition, overwrite_partitions, read_partition, write_delimited, write_parquet
 
 RUN_DAY = "2026-03-15"
@@ -53,6 +54,34 @@ def app_log_daily_load(spark: SparkSession, tables_dir: str, run_date: str = RUN
     return read_partition(spark, table_path, "dt", run_day)
 
 
+def app_log_catch_up(spark: SparkSession, prefix: str, run_date: str, offsets: Sequence[int] = range(-33, 0),
+                     table_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Load the app log files ``<prefix>yyyyMMdd.log`` of all days in a window before the run date, and report each day.
+
+    Only the partitions of days with lines are replaced.  Returns day, status
+    (``loaded`` or ``missing``), lines, loaded, rejected and late: rows whose
+    request date is before their file's day.
+    """
+    base = run_folder(spark, "app_log_days")
+    table_path, quarantine_path = table_path or os.path.join(base, "requests"), quarantine_path or os.path.join(base, "quarantine")
+    lines = read_daily_texts(spark, prefix, run_date, offsets)
+    ok = F.col("reason").isNull()
+    counts = L.classify_app_lines(lines).groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("rejected"),
+        F.count_if(ok & (F.get("_fields", 0) < F.col("day"))).alias("late"))
+    found = {r["day"]: r for r in counts.collect()}  # one row a day of the window
+    valid, rejected = L.parse_app_log(lines.withColumn("dt", F.col("day")), keep=("dt",))
+    for rows, path, kind in ((rejected.select(F.concat(F.regexp_replace("day", "-", ""), F.lit(".log")).alias("file_name"), "value", "reason", "dt"), quarantine_path, "rejected"),
+                             (valid, table_path, "loaded")):
+        if any(r[kind] for r in found.values()):
+            overwrite_partitions(rows, path, "dt")
+        for day in (day for day, r in found.items() if not r[kind]):
+            overwrite_partition(rows.where("false"), path, "dt", day)
+    days = [day_stamp(run_date, offset, "%Y-%m-%d") for offset in offsets]
+    report = [(d, "loaded" if d in found else "missing", *(found[d][c] if d in found else 0 for c in ("lines", "loaded", "rejected", "late"))) for d in days]
+    return spark.createDataFrame(report, "day string, status string, lines long, loaded long, rejected long, late long")
+
+
 def app_log_rejects(spark: SparkSession, tables_dir: str, run_date: str = RUN_DAY) -> DataFrame:
     """The run day's app log lines that fail validation, with the reason."""
     _, rejected = L.parse_app_log(app_day_lines(spark, tables_dir, run_date))
@@ -85,7 +114,7 @@ def gateway_request_daily_partition(spark: SparkSession, tables_dir: str, days:
     table_path = table_path or os.path.join(run_folder(spark, "gateway_days"), "requests")
     rows = gateway_requests(spark, tables_dir)
     overwrite_partitions(rows if days is None else rows.where(F.col("request_date").isin(days)), table_path, "request_date")
-    return read_partition(spark, table_path, "request_date")
+    return read_partition(spark, table_path, "request_date", schema=rows.schema)
 
 
 def store_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:

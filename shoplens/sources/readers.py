@@ -29,6 +29,18 @@ def read_daily_text(spark: SparkSession, prefix: str, run_date: str | None = Non
     return spark.read.text(path)
 
 
+def read_daily_texts(spark: SparkSession, prefix: str, run_date: str, offsets: Sequence[int], suffix: str = ".log") -> DataFrame:
+    """Lines of the files of several days, each with its ``day`` (yyyy-MM-dd); days without a file give none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(prefix + suffix).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = spark.createDataFrame([], "value string, day string")
+    for offset in offsets:
+        if files.exists(hadoop.Path(f"{prefix}{day_stamp(run_date, offset)}{suffix}")):
+            lines = read_daily_text(spark, prefix, run_date, offset, suffix)
+            found = found.union(lines.select("value", F.lit(day_stamp(run_date, offset, "%Y-%m-%d")).alias("day")))
+    return found
+
+
 def split_fields(line: Column, sep: str, n_fields: int) -> tuple[Column, Column]:
     """Split a line keeping trailing empty fields; also return the field-count test."""
     parts = F.split(line, sep, -1)
@@ -153,7 +165,10 @@ def parse_labeled_lines(lines: DataFrame, n_features: int, col: str = "value") -
     pairs = F.transform(F.slice(tokens, 2, F.size(tokens)),
                         lambda t: F.struct((F.substring_index(t, ":", 1).try_cast("int") - 1).alias("i"),
                                            F.substring_index(t, ":", -1).try_cast("double").alias("v")))
-    as_map = F.map_from_entries(F.filter(pairs, lambda p: p["i"].isNotNull()))
+    # of an index given twice the last value counts
+    placed = F.array_sort(F.transform(F.filter(pairs, lambda p: p["i"].isNotNull()), lambda p, k: F.struct(p["i"].alias("i"), k.alias("k"), p["v"].alias("v"))))
+    last = F.filter(placed, lambda p, k: ~F.coalesce(F.get(placed, k + 1)["i"] == p["i"], F.lit(False)))
+    as_map = F.map_from_entries(F.transform(last, lambda p: F.struct(p["i"], p["v"])))
     sparse_vals = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
                               lambda i: F.coalesce(F.element_at(as_map, i), F.lit(0.0)))
     return lines.filter(F.length(v) > 0).select(

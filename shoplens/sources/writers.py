@@ -121,9 +121,13 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
      .partitionBy(*columns).parquet(path))
 
 
-def read_partition(spark: SparkSession, path: str, column: str, value: str | None = None) -> DataFrame:
-    """Read a table written by ``overwrite_partition``; the partition column stays text."""
-    df = (spark.read.option("basePath", path).parquet(path)
+def read_partition(spark: SparkSession, path: str, column: str, value: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table written by ``overwrite_partition``; the partition column stays text.
+
+    With a schema, a table without any partition yet gives no rows.
+    """
+    reader = spark.read.option("basePath", path)
+    df = ((reader.schema(schema) if schema else reader).parquet(path)
           .withColumn(column, F.col(column).cast("string")))
     return df if value is None else df.filter(F.col(column) == F.lit(value))
 

@@ -28,6 +28,14 @@ def _batch_writer(outputs: dict[str, str], build: Callable[[DataFrame], dict[str
     return write
 
 
+def _begin_table(rows: DataFrame, path: str) -> None:
+    """Leave an empty batch in a table that no batch has written to, so that it can be read."""
+    hadoop = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(path).getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if not files.globStatus(hadoop.Path(f"{path}/dt=*")):
+        rows.limit(0).drop("dt").write.mode("overwrite").parquet(f"{path}/dt=none/batch=0")
+
+
 def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stream-written table: every committed batch, partition ``dt`` as text."""
     df = spark.read.option("basePath", path).parquet(path)
@@ -55,7 +63,7 @@ def app_log_stream(spark: SparkSession, source_dir: str, table_path: str, quaran
 
     Late lines stay in their file's partition with their own request date;
     rejected lines go to the quarantine table with the batch job's reasons, and
-    so do all lines of a file whose name has no day.
+    so do all lines of a file that isn't named ``yyyyMMdd.log``.
     """
     reader = spark.readStream.schema(APP_LINE_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
@@ -63,7 +71,7 @@ def app_log_stream(spark: SparkSession, source_dir: str, table_path: str, quaran
     lines = reader.parquet(source_dir)
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
-        day = F.date_format(F.try_to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd"), "yyyy-MM-dd")
+        day = F.date_format(F.try_to_date(F.regexp_extract("file_name", r"^(\d{8})\.log$", 1), "yyyyMMdd"), "yyyy-MM-dd")
         dated = batch.withColumn("dt", day)
         valid, rejected = L.parse_app_log(dated.where("dt is not null"), keep=("dt",))
         undated = dated.where("dt is null").select("file_name", "value", F.lit("undated_file").alias("reason"), F.lit("undated").alias("dt"))
@@ -113,8 +121,8 @@ def app_log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the app log line table into a day-partitioned request table; read it back."""
     base = run_folder(spark, "app_stream")
     table, quarantine = os.path.join(base, "requests"), os.path.join(base, "quarantine")
-    app_log_stream(spark, tables_dir, table, quarantine, os.path.join(base, "checkpoint"),
-                   glob="app_log_lines.parquet")
+    app_log_stream(spark, os.path.join(tables_dir, "app_log_lines.parquet"), table, quarantine, os.path.join(base, "checkpoint"))
+    _begin_table(L.parse_app_log(load(spark, tables_dir, "app_log_lines"))[0], table)
     return read_stream_table(spark, table)
 
 
@@ -122,6 +130,6 @@ def search_log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the search documents into the day-partitioned search table; read it back."""
     base = run_folder(spark, "search_stream")
     table = os.path.join(base, "searches")
-    search_log_stream(spark, tables_dir, load(spark, tables_dir, "products"), table,
-                      os.path.join(base, "checkpoint"), glob="search_docs.parquet")
+    search_log_stream(spark, os.path.join(tables_dir, "search_docs.parquet"), load(spark, tables_dir, "products"), table,
+                      os.path.join(base, "checkpoint"))
     return read_stream_table(spark, table)

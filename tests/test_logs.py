@@ -342,3 +342,26 @@ def test_gateway_lines_keep_spellings_platforms_and_need_a_time(spark):
     rows = L.parse_gateway_log(spark.createDataFrame(lines, "file_name string, value string")).collect()
     assert [(r.request_date, r.request_time, r.apptypeplatform, r.body) for r in rows] == [
         ("2024-01-05", "10:28:53", "wap", '{"a": 1.50, "b": ["}", {"c": 1e3}]}'), ("2024-01-05", "10:28:54", "android", "[ ]{}")]
+
+
+def test_catching_up_equals_the_daily_loads(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(f"{sf0001}/app_log_lines.parquet")
+    lines.write.partitionBy("file_name").text(f"{scratch_dir}/in")
+    # a made-up day whose lines are all invalid
+    spark.createDataFrame([("not a log line",), ("",)], "value string").write.text(f"{scratch_dir}/in/file_name=20260401.log")
+    paths = {"table_path": f"{scratch_dir}/t", "quarantine_path": f"{scratch_dir}/q"}
+    first = P.app_log_catch_up(spark, f"{scratch_dir}/in/file_name=", "2026-04-02", **paths).collect()
+    table = Counter(map(str, spark.read.parquet(f"{scratch_dir}/t").collect()))
+    assert P.app_log_catch_up(spark, f"{scratch_dir}/in/file_name=", "2026-04-02", **paths).collect() == first
+    assert Counter(map(str, spark.read.parquet(f"{scratch_dir}/t").collect())) == table
+    assert [r.day for r in first] == [str(dt.date(2026, 2, 28) + dt.timedelta(days=k)) for k in range(33)]
+    for r in (first[0], first[5], first[15], first[-1]):
+        want = _day_lines(spark, sf0001, r.day.replace("-", "") + ".log") if r.day < "2026-04" else ["not a log line", ""]
+        kinds = [app_line(line) for line in want]
+        loaded = [row for kind, row in kinds if kind == "ok"]
+        assert tuple(r)[1:] == ("loaded" if want else "missing", len(want), len(loaded), len(want) - len(loaded), sum(x[-1] < r.day for x in loaded))
+
+
+def test_empty_gateway_log_gives_an_empty_table(spark, sf0001, scratch_dir):
+    spark.read.parquet(f"{sf0001}/gateway_log_lines.parquet").limit(0).write.parquet(f"{scratch_dir}/gateway_log_lines.parquet")
+    assert P.gateway_request_daily_partition(spark, scratch_dir).count() == 0

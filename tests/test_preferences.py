@@ -72,3 +72,13 @@ def test_weights_text_and_staging(spark, sf0001, scratch_dir):
     assert text.count() == prefs.count()
     assert text.filter("size(split(value, '\t')) != 3").count() == 0
     assert P.parse_weights("a=1,b=0.5") == {"a": 1.0, "b": 0.5}
+
+
+def test_clipping_without_groups_and_with_fractions(spark):
+    from shoplens.operators import preferences as O
+
+    rows = spark.createDataFrame([("a", 1.4)] * 20 + [("b", 1.6)] * 20 + [("b", 90.0)], "action string, score double")
+    assert O.sigma_clip(rows, by=()).count() == 40
+    assert abs(O.sigma_bounds(rows.where("score < 2"), by=()).first()["mean"] - 1.5) < 1e-9
+    bounds = spark.createDataFrame([(1.5, 2.0)], "lo double, hi double")
+    assert O.filter_by_bounds(rows, bounds, by=()).count() == 20

@@ -125,3 +125,10 @@ def test_id_feature_rows_keep_their_gaps(spark, scratch_dir):
     spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch_dir}/in")
     got = {r.id: (r.features, r.label) for r in R.read_id_features(spark, f"{scratch_dir}/in", 2).collect()}
     assert got == {"a": ([1.5, None], 1.0), "b": ([None, 2.0], None)}
+
+
+def test_the_last_value_of_a_repeated_index_counts(spark):
+    from shoplens.sources.readers import parse_labeled_lines
+
+    rows = parse_labeled_lines(spark.createDataFrame([("1 2:5 1:3 2:7",), ("0 3:1",)], "value string"), 3).collect()
+    assert [r.features for r in rows] == [[3.0, 7.0, 0.0], [0.0, 0.0, 1.0]]

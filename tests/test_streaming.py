@@ -72,3 +72,14 @@ def test_days_of_a_stream_can_be_published(spark, sf0001, scratch_dir):
     want = rows.where(F.col("dt") == day)
     got = spark.read.parquet(f"{table}/dt={day}")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.drop("dt").collect()))
+
+
+def test_only_daily_files_are_loaded_and_an_empty_log_gives_no_rows(spark, scratch_dir):
+    from shoplens.streaming import ingest
+
+    line = "2026-03-15 10:00:00 1.1.1.1 s1 c1 android mac"  # made up
+    names = ["20260315.log", "copy_20260315.txt", "20260315.log.bak"]
+    spark.createDataFrame([(n, line) for n in names], "file_name string, value string").write.parquet(f"{scratch_dir}/a/app_log_lines.parquet")
+    spark.createDataFrame([], "file_name string, value string").write.parquet(f"{scratch_dir}/b/app_log_lines.parquet")
+    assert [r.dt for r in ingest.app_log_stream_ingest(spark, f"{scratch_dir}/a").collect()] == ["2026-03-15"]
+    assert ingest.app_log_stream_ingest(spark, f"{scratch_dir}/b").count() == 0
