@@ -118,10 +118,10 @@ def _with_day(docs: DataFrame, names: DataFrame, tz: str) -> DataFrame:
 
 
 def app_log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the app log line table into a day-partitioned request table; read it back."""
+    """Stream the app log line table, a file or a folder of files, into a day-partitioned request table; read it back."""
     base = run_folder(spark, "app_stream")
     table, quarantine = os.path.join(base, "requests"), os.path.join(base, "quarantine")
-    app_log_stream(spark, os.path.join(tables_dir, "app_log_lines.parquet"), table, quarantine, os.path.join(base, "checkpoint"))
+    app_log_stream(spark, os.path.join(tables_dir, "app_log_lines.parquet*"), table, quarantine, os.path.join(base, "checkpoint"))
     _begin_table(L.parse_app_log(load(spark, tables_dir, "app_log_lines"))[0], table)
     return read_stream_table(spark, table)
 
@@ -130,6 +130,6 @@ def search_log_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the search documents into the day-partitioned search table; read it back."""
     base = run_folder(spark, "search_stream")
     table = os.path.join(base, "searches")
-    search_log_stream(spark, os.path.join(tables_dir, "search_docs.parquet"), load(spark, tables_dir, "products"), table,
+    search_log_stream(spark, os.path.join(tables_dir, "search_docs.parquet*"), load(spark, tables_dir, "products"), table,
                       os.path.join(base, "checkpoint"))
     return read_stream_table(spark, table)

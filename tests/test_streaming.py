@@ -83,3 +83,14 @@ def test_only_daily_files_are_loaded_and_an_empty_log_gives_no_rows(spark, scrat
     spark.createDataFrame([], "file_name string, value string").write.parquet(f"{scratch_dir}/b/app_log_lines.parquet")
     assert [r.dt for r in ingest.app_log_stream_ingest(spark, f"{scratch_dir}/a").collect()] == ["2026-03-15"]
     assert ingest.app_log_stream_ingest(spark, f"{scratch_dir}/b").count() == 0
+
+
+def test_a_table_in_one_file_streams_too(spark, sf0001):
+    from shoplens.plans import logs
+    from shoplens.streaming import ingest
+
+    lines = spark.read.parquet(f"{sf0001}/app_log_lines.parquet").where("file_name = '20260315.log'").count()
+    want = logs.app_log_daily_load(spark, sf0001).count()
+    assert 0 < ingest.app_log_stream_ingest(spark, sf0001).where("dt = '2026-03-15'").count() == want <= lines
+    tag_days = ingest.search_log_stream_ingest(spark, sf0001).where("dt = '2026-03-15'")
+    assert tag_days.count() == logs.search_log_daily_load(spark, sf0001).count()
