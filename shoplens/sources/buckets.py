@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 BUCKETS = 64
 
 
@@ -59,11 +61,13 @@ def merge_buckets(spark: SparkSession, path: str, incoming: DataFrame, key: str
     that a bucket is a few hundred megabytes.
     """
     key = [key] if isinstance(key, str) else list(key)
+    ensure_checkpoint_dir(spark)
+    incoming = incoming.checkpoint()
     versions, held = _current(spark, path)
     buckets = held or buckets
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
-    if not held:
+    if not held and not touched:
         # an empty file keeps the columns of a table without rows
         incoming.limit(0).write.mode("overwrite").parquet(f"{path}/data/version=0")
     before = _read(spark, path, {k: v for k, v in versions.items() if k in touched}, incoming.schema)
@@ -75,4 +79,4 @@ def merge_buckets(spark: SparkSession, path: str, incoming: DataFrame, key: str
     now = {**versions, **dict.fromkeys(touched, version)}
     rows = [(k, now.get(k, 0), buckets) for k in range(buckets)]
     spark.createDataFrame(rows, "bucket int, version int, of int").coalesce(1).write.parquet(f"{path}/buckets/version={version}")
-    return read_buckets(spark, path)
+    return _read(spark, path, {k: v for k, v in now.items() if v}, incoming.schema)
