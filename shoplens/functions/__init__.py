@@ -1,11 +1,5 @@
-"""Column-level building blocks shared by the operators."""
+"""Column functions shared by the operators."""
 
-from shoplens.functions.columns import (
-    blank_to_null,
-    null_text_to_null,
-    round_half_up,
-    split_keep_trailing,
-)
+from shoplens.functions.columns import null_text_to_null
 
-__all__ = ["blank_to_null", "null_text_to_null", "round_half_up",
-           "split_keep_trailing"]
+__all__ = ["null_text_to_null"]

@@ -1,4 +1,4 @@
-"""Generic column expressions: null markers, exact rounding, splitting."""
+"""Generic column expressions."""
 
 from __future__ import annotations
 
@@ -10,25 +10,3 @@ def null_text_to_null(col: Column | str) -> Column:
     """The text ``null`` (a whole field) becomes SQL NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c == F.lit("null"), F.lit(None).cast("string")).otherwise(c)
-
-
-def blank_to_null(col: Column | str) -> Column:
-    """Empty strings and the text ``null`` become SQL NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when((c == F.lit("")) | (c == F.lit("null")),
-                  F.lit(None).cast("string")).otherwise(c)
-
-
-def round_half_up(col: Column, scale: int, work_scale: int = 18) -> Column:
-    """Round a double half-up on its exact decimal value.
-
-    The value is first widened to a decimal with more places than needed, so
-    the result does not depend on binary representation noise beyond
-    ``work_scale`` digits, then rounded half-up and returned as a double.
-    """
-    return F.round(col.cast(f"decimal(38,{work_scale})"), scale).cast("double")
-
-
-def split_keep_trailing(col: Column, sep_regex: str) -> Column:
-    """Split on a regex keeping trailing empty fields (limit -1)."""
-    return F.split(col, sep_regex, -1)

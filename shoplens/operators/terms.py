@@ -233,9 +233,3 @@ def product_catalogue(products: DataFrame, stores: DataFrame) -> DataFrame:
     return (products.join(stores.select("store_id", "store_name"), "store_id", "left")
             .filter(F.col("channel_id").isNotNull() & F.col("store_name").isNotNull())
             .select("id", "content_name", "channel_id", "store_name").distinct())
-
-
-def word_counts(df: DataFrame, col: str) -> DataFrame:
-    """Words split on spaces, counted, most frequent first."""
-    words = df.select(F.explode(F.split(F.col(col), " ")).alias("word")).filter(F.col("word") != "")
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "word")
