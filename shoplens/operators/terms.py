@@ -1,20 +1,21 @@
 """Category terms: title cleaning, dictionary segmentation and term weights.
 
-Segmentation works on distinct cleaned titles: every substring of a CJK run
-up to the longest dictionary term is joined to the dictionary, the longest
-match per position is kept, and a left-to-right walk (a JVM-side
-``aggregate``) takes the longest match at each position and gathers the
-uncovered characters into runs.
+Segmentation walks each title once through a trie of the dictionary, in Arrow
+batches and without a shuffle.  Dictionaries too large for every worker are
+joined instead: every substring of a CJK run up to the longest term, the
+longest match per position, then the same walk from left to right.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import ensure_checkpoint_dir, ship_code
 
 #: Promotional phrases removed from titles.
 PROMO_PHRASES = ["包邮", "特价", "买一送一", "买二送一", "第二件半价", "限时抢购", "热卖", "促销装", "新品", "预售"]
@@ -28,6 +29,12 @@ BRACKETS = [("【", "】"), ("[", "]"), ("(", ")"), ("（", "）"), ("「", "」
 #: Dictionaries up to this many terms are broadcast to the substring join.
 BROADCAST_TERMS = 200_000
 
+#: Dictionaries up to this many characters in all become a trie in every Python worker (about 100 MB).
+TRIE_CHARACTERS = 500_000
+
+#: Blocks of Latin letters: those before the CJK blocks, two extensions, and full-width letters.
+LATIN_BLOCKS = [("A", "\u2e7f"), ("\ua720", "\uab6f"), ("\uff21", "\uff5a")]
+
 
 def _bracket_regex() -> str:
     return "|".join(f"{re.escape(o)}.*?{re.escape(c)}" for o, c in BRACKETS)
@@ -77,12 +84,79 @@ def _greedy_walk(run: Column, lens: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, flush)
 
 
+def build_trie(terms: Iterable[str]) -> dict:
+    """Nested dictionaries by character; an empty key marks the end of a term."""
+    trie: dict = {}
+    for term in terms:
+        node = trie
+        for char in term:
+            node = node.setdefault(char, {})
+        node[""] = {}
+    return trie
+
+
+def scan_run(run: str, trie: dict) -> list[str]:
+    """Terms of a run: the longest one at each place, and what lies between them."""
+    found, open_from, at = [], 0, 0
+    while at < len(run):
+        node, end = trie, at
+        for i in range(at, len(run)):
+            node = node.get(run[i])
+            if node is None:
+                break
+            if "" in node:
+                end = i + 1
+        if end == at:
+            at += 1
+            continue
+        if open_from < at:
+            found.append(run[open_from:at])
+        found.append(run[at:end])
+        open_from = at = end
+    return found + [run[open_from:]] if open_from < len(run) else found
+
+
+def _terms_of(dictionary: DataFrame) -> DataFrame:
+    return dictionary.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+
+
+def term_scanner(dictionary: DataFrame) -> Callable[[Column], Column] | None:
+    """A function from a column of clean texts to their distinct terms; None if the dictionary is too large for a trie."""
+    terms = _terms_of(dictionary)
+    if (terms.agg(F.sum(F.length("term"))).first()[0] or 0) > TRIE_CHARACTERS:
+        return None
+    spark = dictionary.sparkSession
+    ship_code(spark)
+    held = spark.sparkContext.broadcast(build_trie(r["term"] for r in terms.collect()))
+
+    @F.pandas_udf("array<string>")
+    def scan(runs: pd.Series) -> pd.Series:
+        trie = held.value
+
+        def terms_in(text: str) -> list[str]:
+            parts = ([run] if any(a <= run[0] <= b for a, b in LATIN_BLOCKS) else scan_run(run, trie) for run in text.split())
+            return list(dict.fromkeys(term for part in parts for term in part))
+
+        return runs.map(terms_in)
+
+    runs = lambda text: F.array_join(F.regexp_extract_all(text, F.lit(r"(\p{IsHan}+|\p{IsLatin}+)"), 1), " ")
+    return lambda text: scan(F.coalesce(runs(text), F.lit("")))
+
+
 def segment_texts(texts: DataFrame, dictionary: DataFrame, col: str = "clean") -> DataFrame:
     """Terms of each distinct text: Latin runs whole, CJK runs by longest match.
 
     Returns ``col`` and ``terms`` (distinct, first-occurrence order).
     """
-    terms = dictionary.select(F.col("term")).filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+    scan = term_scanner(dictionary)
+    if scan is None:
+        return join_segments(texts, dictionary, col)
+    return texts.select(col).distinct().select(col, scan(F.col(col)).alias("terms"))
+
+
+def join_segments(texts: DataFrame, dictionary: DataFrame, col: str = "clean") -> DataFrame:
+    """``segment_texts`` for a dictionary of any size, by joining substrings to it."""
+    terms = _terms_of(dictionary)
     stats = terms.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("term")).alias("longest")).first()
     longest = int(stats["longest"] or 1)
     dict_side = F.broadcast(terms) if stats["n"] <= BROADCAST_TERMS else terms
@@ -114,7 +188,10 @@ def segment_texts(texts: DataFrame, dictionary: DataFrame, col: str = "clean") -
 def segment_titles(products: DataFrame, dictionary: DataFrame, col: str = "content_name") -> DataFrame:
     """One row per product row with a title: id and its distinct terms."""
     cleaned = clean_titles(products, col)
-    return cleaned.join(segment_texts(cleaned, dictionary), "clean").select("id", "terms")
+    scan = term_scanner(dictionary)
+    if scan is not None:
+        return cleaned.select("id", scan(F.col("clean")).alias("terms"))
+    return cleaned.join(join_segments(cleaned, dictionary), "clean").select("id", "terms")
 
 
 def segment_titles_with_splits(products: DataFrame, dictionary: DataFrame, splits: DataFrame,

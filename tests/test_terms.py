@@ -142,3 +142,20 @@ def test_texts_get_the_category_that_weighs_most(spark):
     weights = spark.createDataFrame([("c2", "苏打", 1.5), ("c1", "牛奶", 1.0), ("c2", "牛奶", 1.0)], "channelid string, tag string, i double")
     got = {r.n: (r.channel_id, r.score) for r in T.tag_texts(texts, words, weights, "k").collect()}
     assert got == {1: ("c2", 2.5), 2: ("c1", 1.0), 3: (None, None)}
+
+
+def test_trie_scan_and_substring_join_agree(spark, sf001):
+    words = spark.read.parquet(f"{sf001}/title_words.parquet")
+    # invented titles: overlapping terms, full-width and accented letters, rare ideographs, an empty text
+    odd = spark.createDataFrame([("原味豆浆ＡＢc溪山原",), ("éa々豆浆",), ("",), ("𠀀豆𠀀浆",)], "clean string")
+    texts = P.title_cleaning(spark, sf001).select("clean").union(odd)
+    scanned = {r.clean: r.terms for r in T.segment_texts(texts, words).collect()}
+    assert scanned == {r.clean: r.terms for r in T.join_segments(texts, words).collect()}
+    plan = T.segment_titles(spark.read.parquet(f"{sf001}/products.parquet"), words)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_trie_takes_the_longest_term():
+    trie = T.build_trie(["ab", "abcd", "c", "de"])
+    assert T.scan_run("xabcdeabcab", trie) == ["x", "abcd", "e", "ab", "c", "ab"]
+    assert T.scan_run("", trie) == [] and T.scan_run("zz", {}) == ["zz"]
