@@ -46,7 +46,7 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put all documents into 40 shards of equal row counts along source, language and size."""
-    dimensions = {"source_order": sharding.text_order(F.col("source")), "lang_order": sharding.text_order(F.col("lang")), "bytes": F.octet_length("text")}
+    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "bytes": F.octet_length("text")}
     placed = sharding.assign_shards(load(spark, tables_dir, "documents"), dimensions)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
 

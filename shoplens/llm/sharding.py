@@ -19,9 +19,14 @@ from shoplens.llm.tables import NUMBERED_TOGETHER, number_within, settle
 BITS = 5
 
 
-def text_order(value: Column) -> Column:
-    """A number that sorts like the first six bytes of a string."""
-    return F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("long")
+def _ranked(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the strings of a column replaced by numbers that sort like them.
+
+    The distinct values are sorted over all tasks; numbers grow from task to task, with gaps.
+    """
+    values = rows.select(name).where(F.col(name).isNotNull()).distinct().orderBy(name)
+    order = settle(values.withColumn("order", F.monotonically_increasing_id().cast("double")), "value-order")
+    return rows.join(order, name, "left").drop(name).withColumnRenamed("order", name)
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,33 +78,45 @@ def _above(value: Column, cuts: list[float]) -> Column:
 def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = 40) -> DataFrame:
     """Put every document into one of ``shards`` runs of the curve, whose row counts differ by one at most.
 
-    ``dimensions`` are numeric expressions over ``docs``; each is cut at its
-    quantiles, and a null value counts as the lowest.  Within a cell, rows of equal
-    texts lie together.  Returns doc_id, size long (UTF-8 bytes of the text
-    plus 16), text_crc32 long (a null text counts as empty), the dimensions,
+    ``dimensions`` are numeric or string expressions over ``docs``; strings count
+    by their rank among the distinct ones.  Each dimension is cut at its
+    quantiles, and a null value counts as the lowest.  Rows of equal texts lie
+    together, at the first of their places on the curve, so a group is split
+    only where a shard ends inside it.  Returns doc_id, size long (UTF-8 bytes of the text
+    plus 16), text_crc32 long (a null text counts as empty), the dimensions as numbers,
     curve long, shard int and slot long (gapless from 0 in its shard).
     Repeated rows each get a slot; an empty table gives no rows.
     """
     names = [f"axis_{k}" for k in dimensions]
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = settle(docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-                              *[c.cast("double").alias(n) for n, c in zip(names, dimensions.values())])
-                  .withColumn("row", F.monotonically_increasing_id()), "shard-rows")
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                       F.struct(F.xxhash64(text).alias("a"), F.crc32(text.cast("binary")).alias("b")).alias("same"),
+                       *[c.alias(n) for n, c in zip(names, dimensions.values())])
+    strings = [n for n in names if rows.schema[n].dataType.typeName() == "string"]
+    rows = settle(rows.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
+    for name in strings:
+        rows = _ranked(rows, name)
+    if strings:
+        rows = settle(rows, "ranked-rows")
     marks = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     cuts = rows.agg(*[F.percentile_approx(n, marks, 2000).alias(n) for n in names]).first()
-    axes = F.array(*[_above(F.col(n), cuts[n] or []) for n in names])
-    placed = rows.withColumn("cell", axes)
+    placed = rows.withColumn("cell", F.array(*[_above(F.col(n), cuts[n] or []) for n in names]))
     # one row for each cell of the grid, so at most 2 ** (BITS * dimensions)
-    along = Window.orderBy("curve", "cell")
-    cells = placed.groupBy("cell").agg(F.count("*").alias("n")).withColumn("curve", hilbert_index(F.col("cell"), len(names)))
-    cells = cells.select("cell", "curve", "n", (F.sum("n").over(along) - F.col("n")).alias("cell_start"),
-                         F.sum("n").over(Window.partitionBy()).alias("total"))
-    grouped = placed.join(F.broadcast(cells), "cell").withColumn(
-        "texts", F.pmod(F.col("text_crc32"), F.ceil(F.col("n") / NUMBERED_TOGETHER))).drop("cell", "n")
-    starts = grouped.groupBy("curve", "texts").agg(F.count("*").alias("n")).select(
-        "curve", "texts", (F.sum("n").over(Window.partitionBy("curve").orderBy("texts")) - F.col("n")).alias("text_start"))
-    place = F.col("rank") + F.col("text_start") + F.col("cell_start")
-    ranked = number_within(grouped, ["curve", "texts"], "row").join(starts, ["curve", "texts"]).withColumn("place", place)
+    cells = placed.select("cell").distinct().withColumn("curve", hilbert_index(F.col("cell"), len(names)))
+    groups = settle(placed.join(F.broadcast(cells), "cell").groupBy("same").agg(F.count("*").alias("copies"), F.min("curve").alias("curve")), "text-groups")
+    along = groups.groupBy("curve").agg(F.sum("copies").alias("n"))
+    along = along.select("curve", "n", (F.sum("n").over(Window.orderBy("curve")) - F.col("n")).alias("curve_start"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    # the texts of a cell are numbered in buckets; groups come first, so that most shards end between single texts
+    dealt = groups.join(F.broadcast(along), "curve").withColumn("bucket", F.struct(
+        (F.col("copies") == 1).alias("single"), F.pmod(F.col("same.a"), F.ceil(F.col("n") / NUMBERED_TOGETHER)).alias("part"))).drop("n")
+    buckets = dealt.groupBy("curve", "bucket").agg(F.sum("copies").alias("n")).select(
+        "curve", "bucket", (F.sum("n").over(Window.partitionBy("curve").orderBy("bucket")) - F.col("n")).alias("bucket_start"))
+    within = F.sum("copies").over(Window.partitionBy("curve", "bucket").orderBy("same").rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
+    starts = settle(dealt.withColumn("within", within).join(buckets, ["curve", "bucket"]).select(
+        "same", "curve", "copies", "total", (F.col("curve_start") + F.col("bucket_start") + F.col("within")).alias("start")), "text-starts")
+    found = rows.join(starts, "same")
+    copies = number_within(found.where("copies > 1"), ["same"], "row")
+    ranked = found.where("copies = 1").withColumn("rank", F.lit(0).cast("long")).unionByName(copies).withColumn("place", F.col("start") + F.col("rank"))
     return (ranked.withColumn("shard", F.expr(f"cast(place * {shards} div total as int)"))
             .withColumn("slot", F.expr(f"place - (shard * total + {shards - 1}) div {shards}"))
             .select("doc_id", "size", "text_crc32", *[F.col(n).alias(k) for n, k in zip(names, dimensions)], "curve", "shard", "slot"))

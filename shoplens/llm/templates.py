@@ -47,13 +47,58 @@ def template(words: Column) -> Column:
     return F.split(text, " ")
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Every window of every text: at (its first word, from 0), key (hash) and words as written."""
+def _shaped(texts: DataFrame) -> DataFrame:
+    """Texts as words (as written) and shape (their template)."""
     split = texts.withColumn("words", tokens(F.coalesce("text", F.lit("")))).drop("text")
-    shaped = split.withColumn("shape", template(F.col("words")))
-    last = F.size("shape") - WINDOW
-    return shaped.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))).withColumn(
-        "key", F.xxhash64(F.slice("shape", F.col("at") + 1, WINDOW)))
+    return split.withColumn("shape", template(F.col("words")))
+
+
+def _part(words: str, at: Column, width: Column | int) -> Column:
+    return F.slice(words, at + 1, width)
+
+
+def _key(form: str, at: Column, width: Column | int) -> Column:
+    """The hash by which windows of a form are joined."""
+    if form == "written":
+        return F.xxhash64(F.lit(form), F.lower(F.translate(F.array_join(_part("words", at, width), " "), _MARK, "")))
+    return F.xxhash64(_part("shape", at, width)) if form == "template" else F.xxhash64(F.lit(form), "shape")
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows that stand for each item: item_id, item_at, width, form, key and their words and shape.
+
+    Templates with enough literal words are used where an item has any.  Other
+    items of full length are looked up as written, and other short ones only as a whole text.
+    """
+    own = _shaped(benchmark.select("item_id", "text").distinct()).where("array_join(shape, '') != ''")
+    size = F.size("shape")
+    own = own.withColumn("width", F.least(size, F.lit(WINDOW)))
+    places = F.sequence(F.lit(0), size - F.col("width"))
+    literal = lambda at: F.size(F.filter(_part("shape", at, F.col("width")), lambda w: ~w.startswith("<"))) >= LITERALS
+    own = own.withColumn("telling", F.filter(places, literal)).withColumn(
+        "form", F.when(F.size("telling") > 0, "template").when(size >= WINDOW, "written").otherwise("whole"))
+    at, width = F.col("item_at"), F.col("width")
+    keys = F.when(F.col("form") == "template", _key("template", at, width)).when(F.col("form") == "written", _key("written", at, width)).otherwise(_key("whole", at, width))
+    return own.withColumn("item_at", F.explode(F.when(F.col("form") == "template", F.col("telling")).otherwise(places))).select(
+        "item_id", "item_at", "width", "form", keys.alias("key"), _part("words", at, width).alias("item_words"), _part("shape", at, width).alias("item_shape"))
+
+
+def _windows(texts: DataFrame, forms: list[tuple[str, int]]) -> DataFrame:
+    """Every window of every text in each of the (form, width) that items have: at (its first word, from 0), width, key and shaped words."""
+    size = F.size("shape")
+
+    def starts(number: int, form: str, width: int) -> Column:
+        fits = size == width if form == "whole" else size >= width
+        return F.when(fits, F.transform(F.sequence(F.lit(0), F.greatest(size - width, F.lit(0))), lambda at: F.struct(at.alias("at"), F.lit(number).alias("form"))))
+
+    none = F.array().cast("array<struct<at:int,form:int>>")
+    spots = _shaped(texts).withColumn("spot", F.explode(F.concat(none, *[F.coalesce(starts(i, *form), none) for i, form in enumerate(forms)])))
+    at = F.col("spot.at")
+    key = width_of = F.lit(None)
+    for i, (form, width) in enumerate(forms):
+        chosen = F.col("spot.form") == i
+        key, width_of = F.when(chosen, _key(form, at, width)).otherwise(key), F.when(chosen, width).otherwise(width_of)
+    return spots.withColumn("at", at).withColumn("width", width_of.cast("int")).withColumn("key", key.cast("long"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_share: float = 0.3) -> DataFrame:
@@ -66,19 +111,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     where words were put in or left out between them, if each has consistent
     values.  A pair counts if they hold at least ``least_share`` of the item's
     windows, or if one match has ``LONG_RUN`` windows.
-    Clean documents give no row; items under eight words and null texts match nothing.
+    Items under eight words are matched in one piece; those with fewer than
+    ``LITERALS`` literal words only by a document that holds nothing else, and
+    longer items of numbers and names alone only as written.
+    Clean documents give no row; null and empty texts match nothing.
     """
-    own = _windows(benchmark.select("item_id", "text").distinct())
-    literal = F.size(F.filter(F.slice("shape", F.col("at") + 1, WINDOW), lambda w: ~w.startswith("<")))
-    items = settle(own.where(literal >= LITERALS).select("item_id", F.col("at").alias("item_at"), "key", F.slice("words", F.col("at") + 1, WINDOW).alias("item_words"),
-                              F.slice("shape", F.col("at") + 1, WINDOW).alias("item_shape")), "benchmark-windows")
+    items = settle(_item_windows(benchmark), "benchmark-windows")
+    # a width up to WINDOW for each form
+    forms = sorted((r["form"], r["width"]) for r in items.select("form", "width").distinct().collect())
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     small = items.count() <= BROADCAST_WINDOWS
     hint = F.broadcast if small else lambda df: df
     keys = hint(items.select("key").distinct())
     # only windows with a known key leave the scan, so texts are never shuffled
-    found = _windows(docs.select(key, "text")).join(keys, "key", "left_semi").select(
-        key, "at", "key", F.slice("words", F.col("at") + 1, WINDOW).alias("words"))
+    found = _windows(docs.select(F.col(key).alias("id"), "text"), forms).join(keys, "key", "left_semi").select(
+        F.col("id").alias(key), "at", "key", _part("words", F.col("at"), F.col("width")).alias("words"))
     pairs = found.join(hint(items), "key").withColumn("shift", F.col("at") - F.col("item_at"))
     slots = F.filter(F.zip_with("item_shape", F.arrays_zip("item_words", "words"), lambda s, w: F.when(
         s.startswith("<"), F.struct(s.alias("kind"), w["item_words"].alias("was"), w["words"].alias("now")))), lambda x: x.isNotNull())

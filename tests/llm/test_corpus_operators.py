@@ -102,7 +102,7 @@ def test_curve_visits_neighbouring_cells(spark):
 
 
 def test_shards_differ_by_one_row(odd_docs, no_docs):
-    dimensions = {"source_order": sharding.text_order(F.col("source")), "bytes": F.octet_length("text")}
+    dimensions = {"source": F.col("source"), "bytes": F.octet_length("text")}
     slots = defaultdict(list)
     for r in sharding.assign_shards(odd_docs, dimensions, 4).collect():
         slots[r["shard"]].append(r["slot"])
@@ -216,3 +216,54 @@ def test_later_mentions_get_the_same_stand_in(spark):
                               f"Herr Dr. {weber} met Prof. {words[19]} {stone}. {stone} and {weber} agreed.")
     assert not {"John", "Smith", "Weber", "Stone"} & {given, surname, weber, stone} and got[1]["n_replaced"] == 8
     assert got[2]["text"].startswith("Smith and ") and got[2]["n_replaced"] == 1
+
+
+def test_whole_names_are_replaced_and_people_stay_one(spark):
+    # made-up people
+    texts = ["Mr. John Peter Smith came.", "Mr. McDonald came.", "Mr. Jean-Luc Picard and Mrs. O'Neill came.", "Frau Anna Berg came. Dr. Anna Berg left.",
+             "Herr von Trapp met Mr. J. Weber and Mrs. SMITH.", "Mr. Kurt Weber's dog"]
+    got = [r["text"] for r in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()]
+    for part in "John Peter Smith Mc Donald Jean Luc Picard Neill Anna Berg Trapp Weber SMITH Kurt".split():
+        assert not any(part in text.replace(".", " ").split() for text in got), (part, got)
+    assert len(got[0].split()) == 5 and "-" in got[2] and got[4].startswith("Herr von ") and got[5].endswith("'s dog")
+    frau, doctor = got[3].split(" came. ")
+    assert frau.removeprefix("Frau ") == doctor.removeprefix("Dr. ").removesuffix(" left.")
+    women = {n for (_, gender), own in surrogates.GIVEN.items() if gender == "female" for n in own}
+    assert frau.split()[1] in women or frau.split()[1].endswith("na")
+    smith = got[0].split()[3]
+    assert smith.upper() in got[4]
+
+
+def test_spellings_of_a_number_share_a_stand_in(spark):
+    # made-up numbers; the card number has a valid check digit
+    text = "+1 (136) 555-7479|136-555-7479|+11365557479|4000 1234 1234 1234|4000123412341234|078-05-1120"
+    docs = spark.createDataFrame([(i, text) for i in range(30)] + [(99, None)], "doc_id int, text string")
+    rows = surrogates.replace_personal_data(docs, "key").where("doc_id < 99").collect()
+    assert len(rows) == 30 and len({r["text"] for r in rows}) == 1 and rows[0]["n_replaced"] == 6
+    new = rows[0]["text"].split("|")
+    digits = ["".join(filter(str.isdigit, x)) for x in new]
+    assert digits[0] == "1" + digits[1] == digits[2] and digits[3] == digits[4] and new[0].startswith("+1 (") and new[3][4] == " "
+    luhn = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits[3])))
+    assert luhn % 10 == 0 and not set(new) & set(text.split("|"))
+
+
+def test_short_and_wordless_items_are_found(spark):
+    # made-up items: a short question, one of two words, and one of names and numbers alone
+    items = spark.createDataFrame([(1, "How many legs has a garden spider?"), (2, "Say 7"), (3, "1 2 3 5 8 13 21 34 55 89")], "item_id long, text string")
+    texts = ["He asked: how many legs has a garden spider? Eight.", "Say 7", "They say 7 is lucky", "so 1 2 3 5 8 13 21 34 55 89 go on", "1 2 3 4 5 6 7 8 9 10 11", "how many legs has a table", None, ""]
+    found = templates.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_equal_texts_share_a_shard(spark):
+    # texts in groups of 1 to 5 copies, whose copies differ in source
+    rows = [(i, f"text {g}", f"https://site-{(i * 7) % 50:02}.org") for i, g in enumerate(g for g in range(300) for _ in range(1 + g % 5 * (g % 3 == 0)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    placed = sharding.assign_shards(docs, {"source": F.col("source"), "bytes": F.octet_length("text")}, 8).join(docs.select("doc_id", "text"), "doc_id").collect()
+    sizes, homes, slots = Counter(r["shard"] for r in placed), defaultdict(set), defaultdict(list)
+    for r in placed:
+        homes[r["text"]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert max(sizes.values()) - min(sizes.values()) <= 1 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sum(len(h) > 1 for h in homes.values()) <= 7
+    assert len({r["source"] for r in placed}) == 50
