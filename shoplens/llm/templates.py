@@ -19,6 +19,8 @@ LITERALS = 4
 LONG_RUN = 13
 #: Benchmark windows that a join may broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
+#: More than the words of any text.
+_FORM_STEP = 1 << 32
 #: Marks a name between rewriting steps; control characters don't occur inside words.
 _MARK = "\x01"
 #: What may stand between the digits of one number: 1,000 or 3.5.
@@ -88,17 +90,19 @@ def _windows(texts: DataFrame, forms: list[tuple[str, int]]) -> DataFrame:
     size = F.size("shape")
 
     def starts(number: int, form: str, width: int) -> Column:
-        fits = size == width if form == "whole" else size >= width
-        return F.when(fits, F.transform(F.sequence(F.lit(0), F.greatest(size - width, F.lit(0))), lambda at: F.struct(at.alias("at"), F.lit(number).alias("form"))))
-
-    none = F.array().cast("array<struct<at:int,form:int>>")
-    spots = _shaped(texts).withColumn("spot", F.explode(F.concat(none, *[F.coalesce(starts(i, *form), none) for i, form in enumerate(forms)])))
-    at = F.col("spot.at")
-    key = width_of = F.lit(None)
+        # places of one form are numbered on from a multiple of _FORM_STEP
+        first = F.lit(number * _FORM_STEP).cast("long")
+        return F.when(size == width if form == "whole" else size >= width, F.sequence(first, first + size - width))
+
+    spots = [starts(i, *form) for i, form in enumerate(forms)]
+    none = F.array().cast("array<long>")
+    every = spots[0] if len(spots) == 1 else F.concat(none, *[F.coalesce(s, none) for s in spots])
+    shaped = _shaped(texts).withColumn("spot", F.explode(every)).withColumn("at", F.pmod("spot", F.lit(_FORM_STEP)).cast("int"))
+    key = width_of = None
     for i, (form, width) in enumerate(forms):
-        chosen = F.col("spot.form") == i
-        key, width_of = F.when(chosen, _key(form, at, width)).otherwise(key), F.when(chosen, width).otherwise(width_of)
-    return spots.withColumn("at", at).withColumn("width", width_of.cast("int")).withColumn("key", key.cast("long"))
+        own, chosen = _key(form, F.col("at"), width), F.col("spot") >= i * _FORM_STEP
+        key, width_of = (own, F.lit(width)) if key is None else (F.when(chosen, own).otherwise(key), F.when(chosen, width).otherwise(width_of))
+    return shaped.withColumn("width", F.lit(WINDOW) if width_of is None else width_of).withColumn("key", F.xxhash64("at") if key is None else key)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_share: float = 0.3) -> DataFrame:
