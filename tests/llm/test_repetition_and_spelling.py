@@ -136,6 +136,12 @@ def test_spelling_forms_match_brute_force(spark):
     assert spelling.spelling_forms(words.where("false")).count() == 0
 
 
+def test_near_words_are_paired_once(spark):
+    # made up: alike forwards and backwards, and d and g differ by as much as small numbers do
+    words = spark.createDataFrame([("ddddde", 8), ("dddddg", 3)], "word string, n long")
+    assert sorted(map(tuple, spelling.near_words(words).collect())) == [("ddddde", "dddddg"), ("dddddg", "ddddde")]
+
+
 def test_words_are_counted_in_whole_texts(docs):
     want = Counter()
     for r in docs.collect():
