@@ -280,33 +280,32 @@ def score_candidates(prefs: DataFrame, used: DataFrame, neighbours: DataFrame,
 
     score = sum(sim * pref) / sum(|sim|) over the user's used items that are
     neighbours of the candidate, with at least ``min_contrib`` of them; with
-    boolean data the score is sum(sim).  Items the user already holds are
-    removed with an anti-join on the full preferences.  The neighbour table
-    holds at most ``items x k`` rows; it is materialised and broadcast when
-    its counted size allows, so the user side is not shuffled for the join.
+    boolean data the score is sum(sim).  The neighbour table holds at most
+    ``items x k`` rows; it is materialised and broadcast when its counted size
+    allows.  Used and held items are then dealt out by user before they are
+    joined, so the candidates, which are many times as many, are summed, freed
+    of held items and ranked where they arise, without a shuffle.
     """
     ensure_checkpoint_dir(prefs.sparkSession)
     nb = neighbours.select("item", "neighbour", "similarity").checkpoint()
-    side = F.broadcast(nb) if nb.count() <= BROADCAST_NEIGHBOURS else nb
-    users = used.select("user", F.col("item").alias("neighbour"), "score")
-    if side is not nb:
-        # The joined rows multiply each used preference by the items it neighbours.
-        # A fixed-count shuffle on (user, neighbour) spreads that growth over the
-        # configured partitions; a small used table would otherwise be coalesced
-        # into a few tasks, and a shuffle on user alone would be dropped as
-        # redundant with the ranking window's own.
-        parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        users = users.repartition(parts, "user", "neighbour")
-    contrib = users.join(side, "neighbour")
-    agg = (contrib.groupBy("user", "item")
+    small = nb.count() <= BROADCAST_NEIGHBOURS
+    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # a held item passes the join as a row of its own, which strikes the candidate of that name
+    rows = used.select("user", F.col("item").alias("neighbour"), "score", F.lit(None).cast(prefs.schema["item"].dataType).alias("held")).union(
+        prefs.where("user is not null and item is not null").select(
+            "user", F.lit(None).cast(prefs.schema["item"].dataType), F.lit(None).cast("double"), "item"))
+    # a given number of parts, as the joined rows outgrow the sizes by which Spark would merge small ones
+    rows = rows.repartition(parts, "user") if small else rows.repartition(parts, "user", "neighbour")
+    joined = rows.join(F.broadcast(nb) if small else nb, "neighbour", "left").withColumn("item", F.coalesce("held", "item"))
+    agg = (joined.where("item is not null").groupBy("user", "item")
            .agg(F.sum(F.col("similarity") * F.col("score")).alias("_num"),
                 F.sum(F.abs("similarity")).alias("_den"),
                 F.sum("similarity").alias("_sum"),
+                F.count("held").alias("_held"),
                 F.count(F.lit(1)).alias("n_contrib"))
-           .filter((F.col("n_contrib") >= min_contrib) & (F.lit(boolean) | (F.col("_den") > 0))))
+           .filter((F.col("_held") == 0) & (F.col("n_contrib") >= min_contrib) & (F.lit(boolean) | (F.col("_den") > 0))))
     score = F.col("_sum") if boolean else F.col("_num") / F.col("_den")
-    return (agg.select("user", "item", score.alias("score"), F.col("n_contrib").cast("int"))
-            .join(prefs.select("user", "item"), ["user", "item"], "left_anti"))
+    return agg.select("user", "item", score.alias("score"), F.col("n_contrib").cast("int"))
 
 
 def restrict_candidates(df: DataFrame, users: DataFrame | None = None, items: DataFrame | None = None,

@@ -48,6 +48,18 @@ def test_cooccurrence_recommendations(ratings):
     assert {(r.user, r.item): r.score for r in boolean.collect()} == {("u1", "C"): 3.0, ("u3", "A"): 3.0}
 
 
+def test_candidates_are_ranked_without_a_shuffle(spark, ratings, request):
+    # only what is broadcast on purpose, as with large tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    near = R.item_neighbours(R.item_similarity(ratings, "cooccurrence"))
+    top = R.top_recommendations(R.score_candidates(ratings, R.top_preferences(ratings), near))
+    assert {(r.user, r.item): r.n_contrib for r in top.collect()} == {("u1", "C"): 2, ("u3", "A"): 2}
+    plan = top._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    joined = plan[:plan.index("BroadcastHashJoin")]
+    assert "Exchange" not in joined
+
+
 def test_measure_is_checked(ratings):
     with pytest.raises(ValueError):
         R.item_similarity(ratings, "jaccardish")
