@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.pairs import pairs_within_groups
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.operators.pairs import pairs_of_lists, pairs_within_groups
+from shoplens.session import settle
 
 #: Decimal places kept when scores are compared for ranking.
 RANK_DIGITS = 12
@@ -24,6 +24,9 @@ RANK_DIGITS = 12
 #: Neighbour tables (at most items x k rows) up to this many rows are broadcast.
 BROADCAST_NEIGHBOURS = 2_000_000
 
+#: Candidates that one task sums up; so many fit in its memory.
+CANDIDATES_TOGETHER = 1_000_000
+
 
 def as_prefs(df: DataFrame, user: str, item: str, score: str = "score") -> DataFrame:
     """Rename to the canonical ``user, item, score`` columns."""
@@ -55,6 +58,19 @@ def encode_ids(prefs: DataFrame, buckets: int = 4096) -> tuple[DataFrame, DataFr
     return encoded, users, items
 
 
+def gather(prefs: DataFrame) -> DataFrame:
+    """One row per user with all items held: ``user, held`` (an array of ``item, score``), written once.
+
+    A user's name, which is most of a preference's size, is stored once.
+    """
+    return settle(prefs.groupBy("user").agg(F.collect_list(F.struct("item", "score")).alias("held")), "held")
+
+
+def spread(held: DataFrame) -> DataFrame:
+    """The preferences ``user, item, score`` behind the rows of ``gather``."""
+    return held.select("user", F.inline("held"))
+
+
 def prepare_preferences(prefs: DataFrame, boolean: bool = False, min_per_user: int = 1) -> DataFrame:
     """Optionally make scores 1.0 and drop users with too few preferences."""
     out = prefs
@@ -200,12 +216,13 @@ def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: fl
     are restored on the (much smaller) pair table.  With a threshold (above 0)
     and one measure that bounds it, pairs that can't reach it aren't formed.
     """
-    names = id_dictionary(prefs, "item", "iid")
-    p = prefs.select("user", "item", "score").join(names, "item").select("user", "iid", "score")
+    names = settle(id_dictionary(prefs, "item", "iid"), "items")
+    few = F.broadcast if names.count() <= BROADCAST_NEIGHBOURS else lambda df: df
+    p = prefs.select("user", "item", "score").join(few(names), "item").select("user", "iid", "score")
     values = sorted({m.values for m in measures if m.values})
     if "centred" in values:
         means = p.groupBy("iid").agg(F.avg("score").alias("_mean"))
-        p = p.join(means, "iid").withColumn("centred", F.col("score") - F.col("_mean")).drop("_mean")
+        p = p.join(few(means), "iid").withColumn("centred", F.col("score") - F.col("_mean")).drop("_mean")
     stats = p.groupBy("iid").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("_lo"), F.max("score").alias("_hi"),
                                  *[F.sum(F.col(v) * F.col(v)).alias(f"norm2_{v}") for v in values])
     if "centred" in values:
@@ -222,7 +239,7 @@ def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: fl
         second = p.select(F.col("iid").alias("item_b"), "user", *[F.col(v).alias(f"{v}_b") for v in values])
         shared = promising.join(first, "item_a").join(second, ["item_b", "user"])
     else:
-        shared = pairs_within_groups(p, ["user"], "iid", values)
+        shared = pairs_of_lists(p.where("user is not null").groupBy("user").agg(F.collect_list(F.struct("iid", *values)).alias("held")), "held", "iid")
     pairs = shared.groupBy("item_a", "item_b").agg(*totals, *[F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias(f"dot_{v}") for v in values])
     for side in ("a", "b"):
         known = stats.join(names, "iid").select(F.col("iid").alias(f"item_{side}"), F.col("item").alias(f"name_{side}"), F.col("n").alias(f"n_{side}"),
@@ -280,22 +297,35 @@ def score_candidates(prefs: DataFrame, used: DataFrame, neighbours: DataFrame,
 
     score = sum(sim * pref) / sum(|sim|) over the user's used items that are
     neighbours of the candidate, with at least ``min_contrib`` of them; with
-    boolean data the score is sum(sim).  The neighbour table holds at most
-    ``items x k`` rows; it is materialised and broadcast when its counted size
-    allows.  Used and held items are then dealt out by user before they are
-    joined, so the candidates, which are many times as many, are summed, freed
-    of held items and ranked where they arise, without a shuffle.
+    boolean data the score is sum(sim).
+    """
+    kind = prefs.schema["item"].dataType
+    rows = used.select("user", F.struct("item", "score").alias("used"), F.lit(None).cast(kind).alias("held")).union(
+        prefs.select("user", F.lit(None).cast(used.select(F.struct("item", "score").alias("x")).schema["x"].dataType), "item"))
+    users = rows.groupBy("user").agg(F.collect_list("used").alias("used"), F.collect_list("held").alias("held"))
+    return _score(users, F.col("used"), F.col("held"), neighbours, boolean, min_contrib)
+
+
+def _score(users: DataFrame, used: Column, held: Column, neighbours: DataFrame, boolean: bool, min_contrib: int) -> DataFrame:
+    """Candidates of users with one row each, from arrays of used items with scores and of held items.
+
+    The neighbour table holds at most ``items x k`` rows; it is materialised
+    and broadcast when its counted size allows.  Users are dealt out with one
+    row each, in as many parts as keep the candidates of a part in memory.  So
+    the candidates, which are many times as many as the preferences, are
+    summed, freed of held items and ranked where they arise, without a shuffle.
     """
-    ensure_checkpoint_dir(prefs.sparkSession)
-    nb = neighbours.select("item", "neighbour", "similarity").checkpoint()
-    small = nb.count() <= BROADCAST_NEIGHBOURS
-    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    nb = settle(neighbours.select("item", "neighbour", "similarity"), "neighbours")
+    size, items = nb.agg(F.count(F.lit(1)), F.count_distinct("item")).first()
+    small = size <= BROADCAST_NEIGHBOURS
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = max(parts, -(-users.count() * min(items, 1000) // CANDIDATES_TOGETHER))
+    kind = neighbours.schema["item"].dataType
     # a held item passes the join as a row of its own, which strikes the candidate of that name
-    rows = used.select("user", F.col("item").alias("neighbour"), "score", F.lit(None).cast(prefs.schema["item"].dataType).alias("held")).union(
-        prefs.where("user is not null and item is not null").select(
-            "user", F.lit(None).cast(prefs.schema["item"].dataType), F.lit(None).cast("double"), "item"))
-    # a given number of parts, as the joined rows outgrow the sizes by which Spark would merge small ones
-    rows = rows.repartition(parts, "user") if small else rows.repartition(parts, "user", "neighbour")
+    cells = F.concat(
+        F.transform(used, lambda x: F.struct(x["item"].alias("neighbour"), x["score"].alias("score"), F.lit(None).cast(kind).alias("held"))),
+        F.transform(held, lambda x: F.struct(F.lit(None).cast(kind).alias("neighbour"), F.lit(None).cast("double").alias("score"), x.alias("held"))))
+    rows = users.repartition(parts, "user").select("user", F.inline(cells))
     joined = rows.join(F.broadcast(nb) if small else nb, "neighbour", "left").withColumn("item", F.coalesce("held", "item"))
     agg = (joined.where("item is not null").groupBy("user", "item")
            .agg(F.sum(F.col("similarity") * F.col("score")).alias("_num"),
@@ -345,32 +375,44 @@ def recommendation_lists(top: DataFrame, run_date: str, with_scores: bool = Fals
             .select("user", F.transform("_l", lambda x: x["v"]).alias("items"), F.lit(run_date).alias("dt")))
 
 
-def recommend(prefs: DataFrame, measure: str | Measure | Callable[[PairStats], Column], k_prefs: int = 10, k_neighbours: int = 100,
-              n_results: int = 10, boolean: bool = False, min_per_user: int = 1,
-              max_prefs: int | None = None, threshold: float | None = None, seed: int = 0,
-              users: DataFrame | None = None, items: DataFrame | None = None,
-              exclude: DataFrame | None = None, allow: DataFrame | None = None, min_contrib: int = 2,
-              on_similarities: Callable[[DataFrame], None] | None = None,
-              pairs: DataFrame | None = None) -> DataFrame:
-    """The whole recommender: ranked candidates (before the list step).
+def candidates(prefs: DataFrame, measure: str | Measure | Callable[[PairStats], Column], k_prefs: int = 10, k_neighbours: int = 100,
+               boolean: bool = False, min_per_user: int = 1, max_prefs: int | None = None, threshold: float | None = None,
+               seed: int = 0, min_contrib: int = 2, on_similarities: Callable[[DataFrame], None] | None = None,
+               pairs: DataFrame | None = None) -> DataFrame:
+    """Scores of all unseen items that each user may be offered.
 
-    The preferences feed every step, so they are materialised once.
-    ``on_similarities`` gets the whole similarity table, for instance to export it.
-    ``pairs`` are pair statistics of the same preferences, where they are at hand.
+    The preferences feed every step, so they are gathered once; ``prefs`` may
+    also be the rows of ``gather``.
     """
-    ensure_checkpoint_dir(prefs.sparkSession)
-    prefs = prefs.checkpoint()
-    p = prepare_preferences(prefs, boolean=boolean, min_per_user=min_per_user)
-    sim_input = p if max_prefs is None else sample_preferences(p, max_prefs, seed)
+    held = prefs if "held" in prefs.columns else gather(prefs)
+    if min_per_user > 1:
+        held = held.where(F.size(F.array_compact(F.array_distinct("held.item"))) >= min_per_user)
+    if boolean:
+        held = held.withColumn("held", F.transform("held", lambda x: x.withField("score", F.lit(1.0))))
     if pairs is not None:
         sims = similarities(pairs, as_measure(measure))
     else:
-        sims = item_similarity(sim_input, measure, threshold if on_similarities is None else None)
+        p = spread(held)
+        sims = item_similarity(p if max_prefs is None else sample_preferences(p, max_prefs, seed), measure,
+                               threshold if on_similarities is None else None)
     if on_similarities is not None:
-        sims = sims.checkpoint()
+        sims = settle(sims, "similarities")
         on_similarities(sims)
-    neighbours = item_neighbours(sims, k_neighbours, threshold)
-    used = top_preferences(p, k_prefs)
-    cands = score_candidates(p, used, neighbours, boolean=boolean, min_contrib=min_contrib)
-    cands = restrict_candidates(cands, users, items, exclude, allow)
-    return top_recommendations(cands, n_results)
+    # the items that top_preferences keeps: those not below the k-th strongest, if there are as many
+    least = F.get(F.sort_array(F.transform("held", lambda x: significant(x["score"])), asc=False), F.lit(k_prefs - 1))
+    used = F.filter("held", lambda x: F.col("least").isNull() | (significant(x["score"]) >= F.col("least")))
+    return _score(held.withColumn("least", least), used, F.array_compact("held.item"),
+                  item_neighbours(sims, k_neighbours, threshold), boolean, min_contrib)
+
+
+def recommend(prefs: DataFrame, measure: str | Measure | Callable[[PairStats], Column], n_results: int = 10,
+              users: DataFrame | None = None, items: DataFrame | None = None,
+              exclude: DataFrame | None = None, allow: DataFrame | None = None, **options) -> DataFrame:
+    """The whole recommender: ranked candidates (before the list step).
+
+    ``options`` are those of ``candidates``.  ``on_similarities`` gets the whole
+    similarity table, for instance to export it.  ``pairs`` are pair statistics
+    of the same preferences, where they are at hand.
+    """
+    found = restrict_candidates(candidates(prefs, measure, **options), users, items, exclude, allow)
+    return top_recommendations(found, n_results)

@@ -56,7 +56,7 @@ def recommend_job(spark: SparkSession, prefs: DataFrame, measure: str, run_date:
                   exclude_file: str | None = None, allow_file: str | None = None,
                   matrix_output: str | None = None,
                   **options) -> DataFrame:
-    """Recommend from ``user, item, score`` preferences with a required measure.
+    """Recommend from ``user, item, score`` preferences, or gathered ones, with a required measure.
 
     Limits (``k_prefs``, ``k_neighbours``, ``n_results``, ``max_prefs``,
     ``min_per_user``, ``threshold``, ``boolean``) are options; filter files
@@ -130,10 +130,7 @@ def user_top_preferences(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def candidate_scores(spark: SparkSession, tables_dir: str, measure: str = "cooccurrence") -> DataFrame:
     """Predicted scores of every unseen tag reachable from a customer's top tags."""
-    prefs = customer_prefs(spark, tables_dir)
-    neighbours = R.item_neighbours(R.item_similarity(prefs, measure), 100)
-    cands = R.score_candidates(prefs, R.top_preferences(prefs, 10), neighbours)
-    return _customer_cols(cands).select("customer_id", "tag_level4_id", "score", "n_contrib")
+    return _customer_cols(R.candidates(customer_prefs(spark, tables_dir), measure)).select("customer_id", "tag_level4_id", "score", "n_contrib")
 
 
 def _similarity(spark: SparkSession, tables_dir: str, measure: str) -> DataFrame:

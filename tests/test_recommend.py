@@ -60,6 +60,30 @@ def test_candidates_are_ranked_without_a_shuffle(spark, ratings, request):
     assert "Exchange" not in joined
 
 
+def test_candidates_are_dealt_out_in_parts_that_fit(ratings, monkeypatch):
+    monkeypatch.setattr(R, "CANDIDATES_TOGETHER", 1)
+    found = R.candidates(ratings, "cooccurrence")
+    assert found.rdd.getNumPartitions() == 9  # three users with up to three candidates
+    assert {(r.user, r.item): r.n_contrib for r in found.collect()} == {("u1", "C"): 2, ("u3", "A"): 2}
+
+
+def test_preferences_of_a_customer_are_shuffled_once(spark, sf0001):
+    held = P.customer_prefs(spark, sf0001).groupBy("user").agg(F.collect_list("item"))
+    assert held._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_long_lists_give_the_pairs_of_short_ones(spark):
+    from itertools import combinations
+
+    from shoplens.operators.pairs import pairs_of_lists
+
+    lists = {n: [(i * 7 % 31, float(i * n)) for i in range(n)] for n in (1, 2, 10, 31)}
+    df = spark.createDataFrame([(v,) for v in lists.values()], "held array<struct<i:int,v:double>>")
+    want = sorted((*a, *b) for v in lists.values() for a, b in combinations(sorted(v), 2))
+    for chunk in (3, 10, 1024):
+        assert sorted((r.item_a, r.v_a, r.item_b, r.v_b) for r in pairs_of_lists(df, "held", "i", chunk).collect()) == want
+
+
 def test_measure_is_checked(ratings):
     with pytest.raises(ValueError):
         R.item_similarity(ratings, "jaccardish")
