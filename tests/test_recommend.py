@@ -207,6 +207,11 @@ def test_hopeless_pairs_are_not_formed(spark):
     assert R.item_similarity(prefs, "tanimoto", 0.5).count() == 200
 
 
+def test_later_tags_come_in_one_row_a_customer(spark, sf0001):
+    for rows in P._holdout(spark, sf0001, "2026-03-25"):
+        assert rows.count() == rows.select("user").distinct().count()
+
+
 def test_own_formulas_give_what_the_built_in_ones_give(spark, ratings):
     own = {"tanimoto": lambda s: s.c / (s.n_a + s.n_b - s.c), "cosine": lambda s: s.dot / F.sqrt(s.norm2_a * s.norm2_b),
            "euclidean": lambda s: 1 / (1 + F.sqrt(s.norm2_a + s.norm2_b - 2 * s.dot)),
