@@ -212,6 +212,12 @@ def test_later_tags_come_in_one_row_a_customer(spark, sf0001):
         assert rows.count() == rows.select("user").distinct().count()
 
 
+def test_gathered_preferences_give_the_same_lists(spark, ratings):
+    want = {("u1", ("C:3.666667",)), ("u3", ("A:4.333333",))}
+    for prefs in (ratings, R.gather(ratings)):
+        assert {(r.user, tuple(r["items"])) for r in P.recommend_job(spark, prefs, "cooccurrence", with_scores=True).collect()} == want
+
+
 def test_own_formulas_give_what_the_built_in_ones_give(spark, ratings):
     own = {"tanimoto": lambda s: s.c / (s.n_a + s.n_b - s.c), "cosine": lambda s: s.dot / F.sqrt(s.norm2_a * s.norm2_b),
            "euclidean": lambda s: 1 / (1 + F.sqrt(s.norm2_a + s.norm2_b - 2 * s.dot)),
