@@ -218,6 +218,13 @@ def test_gathered_preferences_give_the_same_lists(spark, ratings):
         assert {(r.user, tuple(r["items"])) for r in P.recommend_job(spark, prefs, "cooccurrence", with_scores=True).collect()} == want
 
 
+def test_users_with_few_gathered_items_count_nowhere(ratings):
+    top = R.recommend(R.gather(ratings), "cooccurrence", boolean=True, min_per_user=3, min_contrib=1)
+    assert top.count() == 0
+    top = R.recommend(R.gather(ratings), "cooccurrence", boolean=True, min_per_user=2, min_contrib=1)
+    assert {(r.user, r.item): r.score for r in top.collect()} == {("u1", "C"): 3.0, ("u3", "A"): 3.0}
+
+
 def test_own_formulas_give_what_the_built_in_ones_give(spark, ratings):
     own = {"tanimoto": lambda s: s.c / (s.n_a + s.n_b - s.c), "cosine": lambda s: s.dot / F.sqrt(s.norm2_a * s.norm2_b),
            "euclidean": lambda s: 1 / (1 + F.sqrt(s.norm2_a + s.norm2_b - 2 * s.dot)),
