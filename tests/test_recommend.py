@@ -225,6 +225,12 @@ def test_users_with_few_gathered_items_count_nowhere(ratings):
     assert {(r.user, r.item): r.score for r in top.collect()} == {("u1", "C"): 3.0, ("u3", "A"): 3.0}
 
 
+def test_all_measures_share_one_gathering(spark, sf0001, monkeypatch):
+    gathered, gather = [], R.gather
+    monkeypatch.setattr(R, "gather", lambda prefs: gathered.append(gather(prefs)) or gathered[-1])
+    assert P.similarity_measure_selection(spark, sf0001).count() == 8 and len(gathered) == 1
+
+
 def test_own_formulas_give_what_the_built_in_ones_give(spark, ratings):
     own = {"tanimoto": lambda s: s.c / (s.n_a + s.n_b - s.c), "cosine": lambda s: s.dot / F.sqrt(s.norm2_a * s.norm2_b),
            "euclidean": lambda s: 1 / (1 + F.sqrt(s.norm2_a + s.norm2_b - 2 * s.dot)),
