@@ -365,3 +365,9 @@ def test_catching_up_equals_the_daily_loads(spark, sf0001, scratch_dir):
 def test_empty_gateway_log_gives_an_empty_table(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{sf0001}/gateway_log_lines.parquet").limit(0).write.parquet(f"{scratch_dir}/gateway_log_lines.parquet")
     assert P.gateway_request_daily_partition(spark, scratch_dir).count() == 0
+
+
+def test_classified_lines_parse_like_plain_ones(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/app_log_lines.parquet").limit(200)
+    for plain, classified in zip(L.parse_app_log(lines), L.parse_app_log(L.classify_app_lines(lines))):
+        assert plain.columns == classified.columns and sorted(map(str, plain.collect())) == sorted(map(str, classified.collect()))
