@@ -24,6 +24,9 @@ RANK_DIGITS = 12
 #: Neighbour tables (at most items x k rows) up to this many rows are broadcast.
 BROADCAST_NEIGHBOURS = 2_000_000
 
+#: Pairs for each item held, up to which all pairs are formed even if a threshold could rule some out beforehand.
+PAIRS_AN_ITEM = 64
+
 #: Candidates that one task sums up; so many fit in its memory.
 CANDIDATES_TOGETHER = 1_000_000
 
@@ -214,7 +217,8 @@ def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: fl
     Items are numbered densely first, so the quadratic pair step and its
     aggregation shuffle and hash 64-bit numbers rather than item strings; names
     are restored on the (much smaller) pair table.  With a threshold (above 0)
-    and one measure that bounds it, pairs that can't reach it aren't formed.
+    and one measure that bounds it, pairs that can't reach it aren't formed, if
+    users hold so many items that their pairs outnumber the search for them.
     """
     names = settle(id_dictionary(prefs, "item", "iid"), "items")
     few = F.broadcast if names.count() <= BROADCAST_NEIGHBOURS else lambda df: df
@@ -231,6 +235,10 @@ def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: fl
         stats = stats.withColumn("norm2_centred", F.when(spread <= F.lit(1e-9) * scale, F.lit(0.0)).otherwise(F.col("norm2_centred")))
     bounded = threshold is not None and threshold > 0 and len(measures) == 1 and measures[0].least_shared is not None
     totals = [F.count(F.lit(1)).alias("c")]
+    lists = p.where("user is not null").groupBy("user").agg(F.collect_list(F.struct("iid", *values)).alias("held")).select("held")
+    if bounded:
+        lists, n = settle(lists, "lists"), F.size("held").cast("double")
+        bounded = lists.agg(F.sum(n * (n - 1) / 2) > PAIRS_AN_ITEM * F.sum(n)).first()[0]
     if bounded:
         # each promising pair meets the users of its first item, and those that hold the second too
         norm2 = F.col(f"norm2_{measures[0].values}") if measures[0].values else F.lit(None).cast("double")
@@ -239,12 +247,12 @@ def pair_statistics(prefs: DataFrame, measures: Sequence[Measure], threshold: fl
         second = p.select(F.col("iid").alias("item_b"), "user", *[F.col(v).alias(f"{v}_b") for v in values])
         shared = promising.join(first, "item_a").join(second, ["item_b", "user"])
     else:
-        shared = pairs_of_lists(p.where("user is not null").groupBy("user").agg(F.collect_list(F.struct("iid", *values)).alias("held")), "held", "iid")
+        shared = pairs_of_lists(lists, "held", "iid")
     pairs = shared.groupBy("item_a", "item_b").agg(*totals, *[F.sum(F.col(f"{v}_a") * F.col(f"{v}_b")).alias(f"dot_{v}") for v in values])
     for side in ("a", "b"):
         known = stats.join(names, "iid").select(F.col("iid").alias(f"item_{side}"), F.col("item").alias(f"name_{side}"), F.col("n").alias(f"n_{side}"),
                                                 *[F.col(f"norm2_{v}").alias(f"norm2_{v}_{side}") for v in values])
-        pairs = pairs.join(known, f"item_{side}")
+        pairs = pairs.join(few(known), f"item_{side}")
     if any(m.population for m in measures):
         pairs = pairs.crossJoin(F.broadcast(prefs.agg(F.count_distinct("user").alias("users"))))
     return pairs.drop("item_a", "item_b")

@@ -244,8 +244,9 @@ def similarity_measure_selection(spark: SparkSession, tables_dir: str, cutoff: s
 def product_substitutes(spark: SparkSession, tables_dir: str, threshold: float = 0.05, k: int = 5) -> DataFrame:
     """Up to ``k`` products of the same category that searches most often return along with a product."""
     products = load(spark, tables_dir, "products").where("channel_id is not null").select(F.col("id").alias("item"), "channel_id").distinct()
+    products = F.broadcast(products) if products.count() <= R.BROADCAST_NEIGHBOURS else products
     returned = L.parse_search_lines(L.explode_messages(load(spark, tables_dir, "search_docs"))).select(
-        "doc_id", "line_no", F.explode(F.split("product_ids", ",")).alias("item")).distinct()
+        "doc_id", "line_no", F.explode(F.array_distinct(F.split("product_ids", ","))).alias("item"))
     # a search counts once in each category, so only products of the same one make pairs
     prefs = returned.join(products, "item").select(F.struct("doc_id", "line_no", "channel_id").alias("user"), "item", F.lit(1.0).alias("score"))
     near = R.item_neighbours(R.item_similarity(prefs, "tanimoto", threshold), k)

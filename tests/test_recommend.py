@@ -196,6 +196,20 @@ def test_a_threshold_gives_the_rows_that_filtering_gives(spark, sf0001, measure)
         assert all(abs(v - threshold) < 1e-9 for _, v in set(got.items()) ^ set(want.items()))
 
 
+@pytest.mark.parametrize("measure", ["tanimoto", "cosine"])
+def test_searching_for_pairs_first_gives_the_same_rows(spark, ratings, monkeypatch, measure):
+    want = {(r.item_a, r.item_b): round(r.similarity, 9) for r in R.item_similarity(ratings, measure, 0.3).collect()}
+    monkeypatch.setattr(R, "PAIRS_AN_ITEM", 0)
+    assert want and {(r.item_a, r.item_b): round(r.similarity, 9) for r in R.item_similarity(ratings, measure, 0.3).collect()} == want
+
+
+def test_short_lists_are_not_searched_for_pairs(spark, monkeypatch):
+    # made up: two items in each of 50 users, of which one is the same everywhere
+    prefs = spark.createDataFrame([(f"u{u}", item, 1.0) for u in range(50) for item in ("all", f"i{u % 5}")], "user string, item string, score double")
+    monkeypatch.setattr(R, "_promising_pairs", None)
+    assert {(r.item_a, r.item_b, r.similarity) for r in R.item_similarity(prefs, "tanimoto", 0.05).collect()} == {("all", f"i{k}", 0.2) for k in range(5)}
+
+
 def test_hopeless_pairs_are_not_formed(spark):
     # made up: one user holds everything, and pairs of items share three more users
     rows = [("all", f"i{i:03}") for i in range(400)] + [(f"u{i // 2}-{k}", f"i{i:03}") for i in range(400) for k in range(3)]
