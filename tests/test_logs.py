@@ -371,3 +371,10 @@ def test_classified_lines_parse_like_plain_ones(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/app_log_lines.parquet").limit(200)
     for plain, classified in zip(L.parse_app_log(lines), L.parse_app_log(L.classify_app_lines(lines))):
         assert plain.columns == classified.columns and sorted(map(str, plain.collect())) == sorted(map(str, classified.collect()))
+
+
+def test_a_filter_does_not_repeat_the_parsing(spark):
+    lines = spark.createDataFrame([("20260315.log", "a")], "file_name string, value string")
+    for rows in L.parse_app_log(lines):
+        plan = rows.select(rows.columns[0])._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
