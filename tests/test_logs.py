@@ -378,3 +378,9 @@ def test_a_filter_does_not_repeat_the_parsing(spark):
     for rows in L.parse_app_log(lines):
         plan = rows.select(rows.columns[0])._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_a_body_parses_its_payload_once_whatever_its_keys(spark):
+    plan = spark.range(1).select(L.strip_keys(F.concat(F.lit('{"a":1,"b":'), "id", F.lit("}"))).alias("body"))
+    # once to tell whether it is valid, and once for the values
+    assert plan.first().body == '{"a":1,"b":0}' and plan._jdf.queryExecution().analyzed().toString().count("try_parse_json") <= 4
