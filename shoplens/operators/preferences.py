@@ -177,14 +177,15 @@ def build_preferences(actions: DataFrame, weights: Mapping[str, float] = DEFAULT
     """The whole preference job: clean, clip per action, weight and merge.
 
     Few actions of a customer lie together, so summing them before the shuffle
-    saves little; dealt out by customer, the result needs no further shuffle
-    where all preferences of a customer are used together.
+    saves little, but sorted by customer they compress better.  Dealt out by
+    customer, the result needs no further shuffle where all preferences of a
+    customer are used together.
     """
     rows = clean_actions(actions)
     if clean:
         rows = sigma_clip(rows)
     return (rows.select("customer_id", "tag_level4_id", weighted_score(weights).alias("_w")).filter(F.col("_w").isNotNull())
-            .repartition("customer_id")
+            .sortWithinPartitions("customer_id").repartition("customer_id")
             .groupBy("customer_id", "tag_level4_id").agg(F.sum("_w").alias("score")))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +75,20 @@ def test_preferences_of_a_customer_are_shuffled_once(spark, sf0001):
     assert held._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_gathering_leaves_nothing_shuffled_on_disk(spark, ratings):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {path for path in disk.getAllFiles().mkString("\n").split("\n") if os.path.basename(path).startswith("shuffle_")}
+
+    before = shuffled()
+    R.gather(ratings)
+    end = time.monotonic() + 5  # files are deleted in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_long_lists_give_the_pairs_of_short_ones(spark):
     from itertools import combinations
 
