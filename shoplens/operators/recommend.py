@@ -348,18 +348,26 @@ def _score(users: DataFrame, used: Column, held: Column, neighbours: DataFrame,
 
 def restrict_candidates(df: DataFrame, users: DataFrame | None = None, items: DataFrame | None = None,
                         exclude: DataFrame | None = None, allow: DataFrame | None = None) -> DataFrame:
-    """Keep listed users and items, drop excluded pairs, or keep only allowed pairs."""
+    """Keep listed users and items, drop excluded pairs, or keep only allowed pairs.
+
+    Listed pairs are gathered by user, so that candidates which lie together by
+    user, as ``candidates`` gives them, stay where they are.
+    """
     if allow is not None and (users is not None or items is not None):
         raise ValueError("an allow-list of pairs cannot be combined with user or item lists")
+    def in_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        listed = pairs.groupBy("user").agg(F.collect_set("item").alias("_items"))
+        return rows.join(listed, "user", "left").withColumn("_in", F.coalesce(F.array_contains("_items", F.col("item")), F.lit(False)))
+
     out = df
     if users is not None:
         out = out.join(users.select("user").distinct(), "user", "left_semi")
     if items is not None:
         out = out.join(items.select("item").distinct(), "item", "left_semi")
     if allow is not None:
-        out = out.join(allow.select("user", "item").distinct(), ["user", "item"], "left_semi")
+        out = in_pairs(out, allow).where("_in").select(df.columns)
     if exclude is not None:
-        out = out.join(exclude.select("user", "item").distinct(), ["user", "item"], "left_anti")
+        out = in_pairs(out, exclude).where("not _in").select(df.columns)
     return out
 
 

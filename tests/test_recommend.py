@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pytest
@@ -149,6 +150,17 @@ def test_restriction_rules(ratings, spark):
         R.restrict_candidates(cands, users=users, allow=exclude)
 
 
+def test_excluded_pairs_do_not_move_the_candidates(spark, ratings, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    found = R.candidates(ratings, "cooccurrence")
+    for option, want in (("exclude", {("u3", "A")}), ("allow", {("u1", "C")})):
+        pairs = spark.createDataFrame([("u1", "C"), ("u1", None), ("u3", "B"), (None, "A")], "user string, item string")
+        left = R.restrict_candidates(found, **{option: pairs})
+        assert left.columns == found.columns and {(r.user, r.item) for r in left.collect()} == want
+        assert "hashpartitioning(user, item" not in re.sub(r"#\d+", "", left._jdf.queryExecution().executedPlan().toString())
+
+
 def test_score_text():
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
